@@ -261,3 +261,175 @@ def questionnaire_activity_search(spark: SparkSession, source_dir: str, scope: S
                                   text: str = "", page: int = 0, size: int = 25) -> DataFrame:
     activity = questionnaires.questionnaire_activity(sources(spark, source_dir), scope)
     return table_search(activity, text, ["created_date"], page, size)
+
+
+# Jobs that write: catalog loads, refreshes, stored copies, merges and streams.
+# Each takes its work folder from the session's shared checkpoint folder
+# unless one is given.
+
+def _work(spark: SparkSession, purpose: str, work: str | None) -> str:
+    from teamusage.sources.store import work_folder
+
+    return work or work_folder(spark, purpose)
+
+
+def _run_name(prefix: str) -> str:
+    import uuid
+
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def source_tables_load(spark: SparkSession, source_dir: str, database: str | None = None,
+                       work: str | None = None) -> DataFrame:
+    """Land the source files as typed catalog tables; one row per table."""
+    from teamusage.sources.catalog import load_source_tables
+
+    root = _work(spark, "source_tables_load", work)
+    return load_source_tables(spark, source_dir, database or _run_name("usage_sources"), f"{root}/tables",
+                              database_location=f"{root}/catalog")
+
+
+def list_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source tables present in ``source_dir``."""
+    from teamusage.sources.catalog import list_source_tables as listing
+
+    return listing(spark, folder=source_dir)
+
+
+def usage_datasets_refresh(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                           database: str | None = None, work: str | None = None) -> DataFrame:
+    """Rebuild and publish every reporting dataset; one row per dataset."""
+    from teamusage.plans.refresh import usage_datasets_refresh as refresh
+
+    root = _work(spark, "usage_datasets_refresh", work)
+    return refresh(spark, sources(spark, source_dir), database or _run_name("usage_reports"),
+                   f"{root}/tables", scope, database_location=f"{root}/catalog")
+
+
+def dataset_materialize(spark: SparkSession, source_dir: str, folder: str | None = None,
+                        scope: Scope = Scope()) -> DataFrame:
+    """Store the daily recruits dataset in a folder and read it back."""
+    from teamusage.sources.store import materialize
+
+    target = folder or f"{_work(spark, 'dataset_materialize', None)}/recruits_daily"
+    return materialize(recruits.recruits_daily(sources(spark, source_dir), scope), target)
+
+
+def _median_id(df: DataFrame) -> int:
+    q = df.approxQuantile("id", [0.5], 0.001)
+    return int(q[0]) if q else 0
+
+
+def _catch_up_job(spark, source_dir, purpose, table, merge, scope, cutoff, work):
+    from teamusage.plans.incremental import catch_up
+    from teamusage.sources.store import VersionedStore
+
+    src = sources(spark, source_dir)
+    rows = src.table(table)
+    store = VersionedStore(spark, _run_name(purpose), f"{_work(spark, purpose, work)}/store")
+    mark = cutoff if cutoff is not None else _median_id(rows)
+    return catch_up(store, merge, rows, src, mark, scope)
+
+
+def recruits_daily_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                          cutoff: int | None = None, work: str | None = None) -> DataFrame:
+    """Daily recruits stored up to an id mark, then brought current by merging."""
+    from teamusage.plans.incremental import merge_recruits
+
+    return _catch_up_job(spark, source_dir, "recruits_daily_upsert", "prospective_student_athlete",
+                         merge_recruits, scope, cutoff, work)
+
+
+def paperwork_status_monthly_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                                    cutoff: int | None = None, work: str | None = None) -> DataFrame:
+    """Monthly paperwork stored up to an id mark, then brought current by merging."""
+    from teamusage.plans.incremental import merge_paperwork
+
+    return _catch_up_job(spark, source_dir, "paperwork_status_monthly_upsert", "paperwork_form",
+                         merge_paperwork, scope, cutoff, work)
+
+
+def questionnaire_activity_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                                  cutoff: int | None = None, work: str | None = None) -> DataFrame:
+    """Questionnaire activity stored up to a response id mark, then merged."""
+    from teamusage.plans.incremental import merge_responses
+
+    return _catch_up_job(spark, source_dir, "questionnaire_activity_upsert",
+                         "psa_questionnaire_response", merge_responses, scope, cutoff, work)
+
+
+def recruiting_forms_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                            cutoff: int | None = None, work: str | None = None) -> DataFrame:
+    """Recruiting forms stored up to an id mark, then upserted by id."""
+    from teamusage.plans.incremental import upsert_recruiting_forms
+
+    return _catch_up_job(spark, source_dir, "recruiting_forms_upsert", "recruiting_form",
+                         upsert_recruiting_forms, scope, cutoff, work)
+
+
+def _stream_job(spark, source_dir, purpose, table, start, scope, work, trigger):
+    from teamusage.sources.store import VersionedStore
+    from teamusage.streaming import live_tables as live
+
+    root = _work(spark, purpose, work)
+    src = sources(spark, source_dir)
+    store = VersionedStore(spark, _run_name(purpose), f"{root}/store")
+    live.use_rocksdb_state(spark)
+    query = start(live.stream_table_file(spark, source_dir, table), src, store,
+                  f"{root}/checkpoint", scope, trigger)
+    query.awaitTermination()
+    return store
+
+
+def recruits_daily_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                          work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Daily recruits kept by a stream over the recruits table."""
+    from teamusage.streaming import live_tables as live
+
+    return _stream_job(spark, source_dir, "recruits_daily_stream", "prospective_student_athlete",
+                       live.recruits_daily_stream, scope, work, trigger).read()
+
+
+def paperwork_status_monthly_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                                    work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Monthly paperwork kept by a stream over the paperwork forms."""
+    from teamusage.plans.incremental import read_paperwork
+    from teamusage.streaming import live_tables as live
+
+    store = _stream_job(spark, source_dir, "paperwork_status_monthly_stream", "paperwork_form",
+                        live.paperwork_status_monthly_stream, scope, work, trigger)
+    return read_paperwork(store, scope)
+
+
+def questionnaire_activity_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                                  work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Questionnaire activity kept by a stream over the responses."""
+    from teamusage.streaming import live_tables as live
+
+    return _stream_job(spark, source_dir, "questionnaire_activity_stream",
+                       "psa_questionnaire_response", live.questionnaire_activity_stream, scope,
+                       work, trigger).read()
+
+
+def recruiting_materials_daily_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                                      work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Daily materials kept by a stream over the uploads."""
+    from teamusage.streaming import live_tables as live
+
+    return _stream_job(spark, source_dir, "recruiting_materials_daily_stream", "recruiting_material",
+                       live.recruiting_materials_daily_stream, scope, work, trigger).read()
+
+
+def recruiting_forms_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                            work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Recruiting forms appended by a stream over the forms table."""
+    from teamusage.streaming import live_tables as live
+
+    root = _work(spark, "recruiting_forms_stream", work)
+    live.use_rocksdb_state(spark)
+    query = live.recruiting_forms_stream(
+        live.stream_table_file(spark, source_dir, "recruiting_form"), sources(spark, source_dir),
+        f"{root}/table", f"{root}/checkpoint", scope, trigger,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table")

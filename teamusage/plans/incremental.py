@@ -1,0 +1,109 @@
+"""Incremental upkeep of stored datasets from newly extracted rows.
+
+Each stored dataset is a ``VersionedStore`` whose version holds the
+dataset and, for datasets made of counts, a ledger of the source ids
+already counted. A merge counts only rows whose id is not in
+the ledger, so rows repeated within or across increments count once and
+merging the same increment twice changes nothing. The new counts are
+added to the stored groups they touch, including groups of earlier days or
+months (late rows). Data and ledger are switched together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from teamusage.operators.merge import merge_additive, unseen, upsert_rows
+from teamusage.params import Scope
+from teamusage.plans import paperwork, questionnaires, recruiting_forms, recruits
+from teamusage.sources.store import VersionedStore
+from teamusage.sources.tables import SourceTables
+
+_ACTIVITY_SUMS = (
+    "submitted_responses",
+    "pending_questionnaires",
+    "dismissed_questionnaires",
+    "approved_questionnaires",
+)
+
+
+def merge_recruits(store: VersionedStore, increment: DataFrame, src: SourceTables,
+                   scope: Scope = Scope()) -> DataFrame:
+    """Merge new ``prospective_student_athlete`` rows into stored daily counts."""
+    ledger = store.read_ledger()
+    new = unseen(increment, ledger)
+    delta = recruits.daily_counts(new, src, scope)
+    data = merge_additive(store.read(), delta, recruits.DAILY_KEYS,
+                          ["total_recruits", "added_through_questionnaire"])
+    store.commit(data, new.select("id"))
+    return store.read()
+
+
+def merge_paperwork(store: VersionedStore, increment: DataFrame, src: SourceTables,
+                    scope: Scope = Scope()) -> DataFrame:
+    """Merge new ``paperwork_form`` rows into stored monthly counts.
+
+    The store keeps the raw creator role as its key; ``read_paperwork``
+    shows the recoded role.
+    """
+    ledger = store.read_ledger()
+    new = unseen(increment, ledger)
+    delta = paperwork.monthly_counts_raw(new, src, scope)
+    data = merge_additive(store.read(), delta, paperwork.MONTHLY_KEYS, paperwork.COUNT_COLUMNS)
+    store.commit(data, new.select("id"))
+    return read_paperwork(store, scope)
+
+
+def read_paperwork(store: VersionedStore, scope: Scope = Scope()) -> DataFrame:
+    """The stored monthly paperwork dataset with display roles."""
+    return paperwork.present_monthly(store.read(), scope)
+
+
+def _activity_rows(agg: DataFrame) -> DataFrame:
+    return agg.select(
+        *questionnaires.ACTIVITY_KEYS,
+        F.when(F.col("is_public").eqNullSafe(True) & (F.col("submitted_responses") > 0),
+               F.lit("Active")).otherwise(F.lit("Not Active")).alias("survey_is_active"),
+        *_ACTIVITY_SUMS,
+        "most_recent_submission",
+        "first_submission",
+    )
+
+
+def merge_responses(store: VersionedStore, increment: DataFrame, src: SourceTables,
+                    scope: Scope = Scope()) -> DataFrame:
+    """Merge new ``psa_questionnaire_response`` rows into stored activity.
+
+    A response may belong to any stored group. First and last submission
+    are ``yyyy-MM-dd`` text, whose order is the date order, so they merge
+    as least and greatest.
+    """
+    ledger = store.read_ledger()
+    new = unseen(increment, ledger)
+    groups = questionnaires.questionnaire_groups(src, scope)
+    delta = questionnaires.activity_from_counts(groups, questionnaires.response_counts(new))
+    current = store.read()
+    if current is not None:
+        delta = delta.where(F.col("submitted_responses") > 0)
+    merged = merge_additive(current, delta, questionnaires.ACTIVITY_KEYS, _ACTIVITY_SUMS,
+                            mins=["first_submission"], maxes=["most_recent_submission"])
+    store.commit(_activity_rows(merged), new.select("id"))
+    return store.read()
+
+
+def upsert_recruiting_forms(store: VersionedStore, increment: DataFrame, src: SourceTables,
+                            scope: Scope = Scope()) -> DataFrame:
+    """Upsert new ``recruiting_form`` rows by form id into the stored table."""
+    rows = recruiting_forms.placed_forms(increment, src, scope)
+    store.commit(upsert_rows(store.read(), rows, ["id"]))
+    return store.read()
+
+
+def catch_up(store: VersionedStore, merge, table: DataFrame, src: SourceTables, cutoff: int,
+             scope: Scope = Scope()) -> DataFrame:
+    """Build a store from the rows of ``table`` with id below ``cutoff``,
+    then merge the rest: the way a store is backfilled up to an id mark
+    and brought current from there."""
+    merge(store, table.where(F.col("id") < F.lit(cutoff)), src, scope)
+    return merge(store, table.where(F.col("id") >= F.lit(cutoff)), src, scope)

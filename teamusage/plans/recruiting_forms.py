@@ -22,10 +22,14 @@ FORM_COLUMNS: tuple[str, ...] = (
 )
 
 
-def placed_forms(forms: DataFrame, src: SourceTables, scope: Scope) -> DataFrame:
-    """Rows of ``recruiting_form`` as dataset rows, one per form id."""
+def placed_forms(forms: DataFrame, src: SourceTables, scope: Scope, dedup: bool = True) -> DataFrame:
+    """Rows of ``recruiting_form`` as dataset rows, one per form id.
+
+    ``dedup=False`` is for input that is already one row per id, such as a
+    stream deduplicated in its state.
+    """
     batches = located_batches(src, "recruiting_form_batch", scope, "is_cara_events_approval_on")
-    return (
+    placed = (
         forms.join(batches, forms["recruiting_form_batch_id"] == batches["batch_id"])
         .select(
             day_bucket("created_at").alias("created_date"),
@@ -36,8 +40,8 @@ def placed_forms(forms: DataFrame, src: SourceTables, scope: Scope) -> DataFrame
             "team",
             "is_cara_events_approval_on",
         )
-        .dropDuplicates(["id"])
     )
+    return placed.dropDuplicates(["id"]) if dedup else placed
 
 
 def recruiting_forms(src: SourceTables, scope: Scope = Scope()) -> DataFrame:

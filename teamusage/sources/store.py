@@ -70,3 +70,71 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class VersionedStore:
+    """A stored table that changes only by whole new versions.
+
+    Each version is one folder holding the table (``data``) and, for
+    incremental tables, the list of ledger segments that belong to it. A
+    ledger segment holds the source ids one merge counted; it is written
+    once, outside the version folders, and later versions list it again
+    instead of copying it. Catalog table ``table`` points at the current
+    version's ``data``, so switching the pointer switches the table and its
+    ledger at once: a merge that stops part way leaves the previous version
+    whole (its unlisted segment is ignored), and readers never see half of
+    a version.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, root: str) -> None:
+        self.spark = spark
+        self.table = table
+        self.root = root.rstrip("/")
+
+    def version_folder(self) -> str | None:
+        """The folder of the current version, or ``None`` before the first commit."""
+        if not self.spark.catalog.tableExists(self.table):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").collect()
+        location = next(r["data_type"] for r in rows if r["col_name"] == "Location")
+        return location.rstrip("/").rsplit("/", 1)[0]
+
+    def read(self) -> DataFrame | None:
+        """The current table, or ``None`` before the first commit."""
+        if self.version_folder() is None:
+            return None
+        return self.spark.table(self.table)
+
+    def _segments(self) -> list[str]:
+        folder = self.version_folder()
+        if folder is None:
+            return []
+        listed = self.spark.read.parquet(f"{folder}/segments")
+        return sorted(r["path"] for r in listed.collect())
+
+    def read_ledger(self) -> DataFrame | None:
+        """Ids counted so far, or ``None`` when nothing was counted yet."""
+        segments = self._segments()
+        return self.spark.read.parquet(*segments) if segments else None
+
+    def commit(self, data: DataFrame, ledger_ids: DataFrame | None = None) -> str:
+        """Write a new version (and a ledger segment of newly counted ids),
+        then point the table at it."""
+        name = self.table.replace(".", "__")
+        segments = self._segments()
+        if ledger_ids is not None:
+            segment = new_version_path(self.root, f"{name}/ledger")
+            ledger_ids.write.mode("errorifexists").parquet(segment)
+            segments.append(segment)
+        folder = new_version_path(self.root, f"{name}/versions")
+        data.write.mode("errorifexists").parquet(f"{folder}/data")
+        self.spark.createDataFrame([(p,) for p in segments], "path STRING").coalesce(1).write.parquet(
+            f"{folder}/segments"
+        )
+        location = f"{folder}/data"
+        if self.spark.catalog.tableExists(self.table):
+            self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {_sql_text(location)}")
+            self.spark.sql(f"REFRESH TABLE {self.table}")
+        else:
+            self.spark.catalog.createTable(self.table, path=location, source="parquet")
+        return folder
