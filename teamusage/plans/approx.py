@@ -18,7 +18,7 @@ from teamusage.functions.predicates import is_true
 from teamusage.operators.aggregates import count_when
 from teamusage.params import Scope
 from teamusage.plans.eligibility import located_batches
-from teamusage.plans.recruits import placed_recruits
+from teamusage.plans.recruits import placed_recruits, with_known_coach
 from teamusage.sources.tables import SourceTables
 
 LG_K = 12
@@ -39,9 +39,8 @@ def recruits_daily_approx(src: SourceTables, scope: Scope = Scope()) -> DataFram
             count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias("added"),
         )
     )
-    coaches = src.table("coach").select(F.col("id").alias("recruitment_coach_id"))
     return (
-        per_coach.join(coaches, "recruitment_coach_id", "left_semi")
+        with_known_coach(per_coach, src)
         .groupBy("created_date", "school", "team")
         .agg(
             F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0))

@@ -1,7 +1,8 @@
 """Paperwork datasets: monthly status counts and located forms.
 
 ``paperwork_form`` is the largest table, one batch can hold a tenth of its
-rows, and some rows are exact copies. The monthly dataset therefore
+rows, and some rows are exact copies (rows that share an id are copies, so
+a distinct over the row is one row per form). The monthly dataset therefore
 collapses copies first (a distinct keyed by form id, which spreads evenly),
 then pre-aggregates per batch, month and role before any join, so the hot
 batch becomes a handful of rows. Only then is each batch placed at its
@@ -90,7 +91,7 @@ def paperwork_status_monthly(src: SourceTables, scope: Scope = Scope()) -> DataF
 
 def paperwork_form_located(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
     """Each distinct form of an eligible school with its batch's school and team."""
-    forms = src.table("paperwork_form").dropDuplicates(["id"])
+    forms = src.table("paperwork_form").distinct()
     batches = located_batches(src, "paperwork_form_batch", scope)
     return forms.join(batches, forms["paperwork_form_batch_id"] == batches["batch_id"]).select(
         "id",
@@ -109,7 +110,7 @@ def paperwork_form_months(src: SourceTables) -> DataFrame:
     return (
         src.table("paperwork_form")
         .select("id", "created_at")
-        .dropDuplicates(["id"])
+        .distinct()
         .select(
             "id",
             day_bucket("created_at").alias("created_date"),

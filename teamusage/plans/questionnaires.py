@@ -172,7 +172,7 @@ def acknowledged_approvals(src: SourceTables) -> DataFrame:
         src.table("psa_questionnaire_response")
         .where(status_with_evidence("response_status", "APPROVED", "acknowledged_at"))
         .select("id", "psa_questionnaire_id", "acknowledged_at")
-        .dropDuplicates(["id"])
+        .distinct()
     )
 
 
@@ -181,7 +181,7 @@ def response_submission_days(src: SourceTables) -> DataFrame:
     return (
         src.table("psa_questionnaire_response")
         .select("id", "submitted_at")
-        .dropDuplicates(["id"])
+        .distinct()
         .select(
             "id",
             day_bucket("submitted_at").alias("submitted_date"),
@@ -202,7 +202,7 @@ def response_located(src: SourceTables) -> DataFrame:
     r = (
         src.table("psa_questionnaire_response")
         .select("id", "psa_questionnaire_id", "response_status", "submitted_at")
-        .dropDuplicates(["id"])
+        .distinct()
     )
     return r.join(q, "psa_questionnaire_id").select(
         "id", "response_status", "submitted_at", "university_id", "sport_team_id", "is_public",

@@ -41,7 +41,7 @@ def placed_forms(forms: DataFrame, src: SourceTables, scope: Scope, dedup: bool
             "is_cara_events_approval_on",
         )
     )
-    return placed.dropDuplicates(["id"]) if dedup else placed
+    return placed.distinct() if dedup else placed
 
 
 def recruiting_forms(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
@@ -57,6 +57,6 @@ def creator_role_recode(src: SourceTables, mapping: dict[str, str] | None = None
     return (
         src.table("recruiting_form")
         .select("id", F.col("created_by_user_role").alias("raw_role"))
-        .dropDuplicates(["id"])
+        .distinct()
         .select("id", "raw_role", recode("raw_role", labels).alias("role"))
     )

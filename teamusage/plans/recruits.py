@@ -2,8 +2,9 @@
 
 A recruit is kept when its school is eligible, its team exists and its
 coach exists. School and team are broadcast dimensions. The coach table
-grows with the data, so the daily counts pre-aggregate recruits per day,
-school, team and coach before the coach check; the join then sees one row
+grows with the data: while it is within the broadcast bound the coach check
+is a broadcast semi join, and beyond it the daily counts are first
+aggregated per day, school, team and coach, so the coach join sees one row
 per group instead of one per recruit.
 """
 
@@ -41,22 +42,38 @@ def placed_recruits(recruits: DataFrame, src: SourceTables, scope: Scope) -> Dat
     ).join(team_dim(src), F.col("sport_team_id") == F.col("team_id"))
 
 
+def coach_ids(src: SourceTables) -> DataFrame:
+    """Distinct coach ids as ``recruitment_coach_id``."""
+    return src.table("coach").select(F.col("id").alias("recruitment_coach_id")).distinct()
+
+
+def with_known_coach(df: DataFrame, src: SourceTables) -> DataFrame:
+    """Rows whose coach exists. A coach table within the broadcast bound is
+    broadcast; otherwise ``df`` should already be aggregated per coach, and
+    the check is an inner join with the distinct coach ids (a semi join
+    would be pushed below the aggregate and shuffle every recruit)."""
+    if src.is_small("coach"):
+        return df.join(F.broadcast(coach_ids(src)), "recruitment_coach_id", "left_semi")
+    return df.join(coach_ids(src), "recruitment_coach_id")
+
+
 def daily_counts(recruits: DataFrame, src: SourceTables, scope: Scope) -> DataFrame:
     """Daily recruit counts from rows of ``prospective_student_athlete``."""
-    per_coach = (
-        placed_recruits(recruits, src, scope)
-        .groupBy(day_bucket("created_at").alias("created_date"), "school", "team",
-                 "recruitment_coach_id")
-        .agg(
-            F.count_distinct("id").alias("total_recruits"),
-            count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias(
-                "added_through_questionnaire"
-            ),
-        )
+    placed = placed_recruits(recruits, src, scope).withColumn(
+        "created_date", day_bucket("created_at")
     )
-    coaches = src.table("coach").select(F.col("id").alias("recruitment_coach_id"))
+    measures = [
+        F.count_distinct("id").alias("total_recruits"),
+        count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias(
+            "added_through_questionnaire"
+        ),
+    ]
+    if src.is_small("coach"):
+        return with_known_coach(placed, src).groupBy(*DAILY_KEYS).agg(*measures)
+    # Each recruit id is one row with one coach, so per-coach counts add up.
+    per_coach = placed.groupBy(*DAILY_KEYS, "recruitment_coach_id").agg(*measures)
     return (
-        per_coach.join(coaches, "recruitment_coach_id", "left_semi")
+        with_known_coach(per_coach, src)
         .groupBy(*DAILY_KEYS)
         .agg(
             F.sum("total_recruits").cast("bigint").alias("total_recruits"),
@@ -125,16 +142,13 @@ def school_recruiting_reach(src: SourceTables, scope: Scope = Scope()) -> DataFr
     is one row, so these counts add up); the distinct coach and team counts
     then run over that small result rather than over every recruit.
     """
-    coaches = src.table("coach").select(F.col("id").alias("recruitment_coach_id"))
-    kept = placed_recruits(src.table("prospective_student_athlete"), src, scope).join(
-        coaches, "recruitment_coach_id", "left_semi"
-    )
-    per_pair = kept.groupBy("school_id", "school", "recruitment_coach_id", "sport_team_id").agg(
+    placed = placed_recruits(src.table("prospective_student_athlete"), src, scope)
+    per_pair = placed.groupBy("school_id", "school", "recruitment_coach_id", "sport_team_id").agg(
         F.count_distinct("id").alias("recruits"),
         F.min(day_bucket("created_at")).alias("first_day"),
         F.max(day_bucket("created_at")).alias("last_day"),
     )
-    return per_pair.groupBy("school_id", "school").agg(
+    return with_known_coach(per_pair, src).groupBy("school_id", "school").agg(
         F.sum("recruits").cast("bigint").alias("recruits"),
         F.count_distinct("recruitment_coach_id").alias("coaches"),
         F.count_distinct("sport_team_id").alias("teams"),

@@ -15,52 +15,50 @@ from pyspark.sql import functions as F
 from teamusage.params import Filters, default_date_range
 
 
-def _first(df: DataFrame, col: str):
-    row = df.first()
-    return None if row is None else row[col]
+def opening_selection(activity: DataFrame, daily: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row ``school, team, grad_year`` with the opening picks.
 
-
-def pick_school(activity: DataFrame, daily: DataFrame) -> str | None:
-    """The pickable school (from the questionnaire activity) with the most recruits."""
+    Schools come from the questionnaire activity (what the picker offers);
+    teams and years must be non-null to be picked.
+    """
     options = activity.where(F.col("school").isNotNull()).select("school").distinct()
-    totals = daily.groupBy("school").agg(F.sum("total_recruits").alias("n"))
-    ranked = options.join(totals, "school", "left").orderBy(
-        F.coalesce(F.col("n"), F.lit(0)).desc(), F.col("school").asc()
-    )
-    return _first(ranked.limit(1), "school")
-
-
-def pick_team(daily: DataFrame, school: str | None) -> str | None:
-    """The team of ``school`` with the most recruits."""
-    ranked = (
-        daily.where((F.col("school") == F.lit(school)) & F.col("team").isNotNull())
-        .groupBy("team")
-        .agg(F.sum("total_recruits").alias("n"))
-        .orderBy(F.col("n").desc(), F.col("team").asc())
+    school_totals = daily.groupBy("school").agg(F.sum("total_recruits").alias("school_n"))
+    team_totals = (
+        daily.where(F.col("team").isNotNull())
+        .groupBy("school", "team")
+        .agg(F.sum("total_recruits").alias("team_n"))
     )
-    return _first(ranked.limit(1), "team")
-
-
-def pick_grad_year(roster: DataFrame, school: str | None, team: str | None) -> int | None:
-    """The most common graduation year on one team's roster."""
-    ranked = (
-        roster.where(
-            (F.col("school") == F.lit(school))
-            & (F.col("team") == F.lit(team))
-            & F.col("high_school_graduation_year").isNotNull()
+    pick = (
+        options.join(school_totals, "school", "left")
+        .join(team_totals, "school", "left")
+        .orderBy(
+            F.coalesce(F.col("school_n"), F.lit(0)).desc(),
+            F.col("school").asc(),
+            F.col("team_n").desc_nulls_last(),
+            F.col("team").asc_nulls_last(),
         )
-        .groupBy("high_school_graduation_year")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("high_school_graduation_year").asc())
+        .limit(1)
+        .select("school", "team")
+    )
+    years = (
+        roster.where(F.col("high_school_graduation_year").isNotNull())
+        .groupBy("school", "team", "high_school_graduation_year")
+        .agg(F.count(F.lit(1)).alias("year_n"))
+    )
+    return (
+        pick.join(years, ["school", "team"], "left")
+        .orderBy(F.col("year_n").desc_nulls_last(), F.col("high_school_graduation_year").asc_nulls_last())
+        .limit(1)
+        .select("school", "team", F.col("high_school_graduation_year").alias("grad_year"))
     )
-    return _first(ranked.limit(1), "high_school_graduation_year")
 
 
-def default_filters(activity: DataFrame, daily: DataFrame, roster: DataFrame | None = None,
+def default_filters(activity: DataFrame, daily: DataFrame, roster: DataFrame,
                     role: str = "SA") -> Filters:
-    """The opening selection of the dashboard."""
-    school = pick_school(activity, daily)
-    team = pick_team(daily, school)
-    year = pick_grad_year(roster, school, team) if roster is not None else None
+    """The opening selection of the dashboard, resolved with one small query."""
+    row = opening_selection(activity, daily, roster).first()
     start, end = default_date_range()
-    return Filters(school=school, team=team, role=role, grad_year=year, start=start, end=end)
+    if row is None:
+        return Filters(role=role, start=start, end=end)
+    return Filters(school=row["school"], team=row["team"], role=role, grad_year=row["grad_year"],
+                   start=start, end=end)

@@ -54,12 +54,14 @@ class SourceTables:
         location: str | None = None,
         catalog_schema: str | None = None,
         overrides: dict[str, DataFrame] | None = None,
+        broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
     ) -> None:
         if (location is None) == (catalog_schema is None) and not overrides:
             raise ValueError("give exactly one of location or catalog_schema")
         self.spark = spark
         self.location = location.rstrip("/") if location else None
         self.catalog_schema = catalog_schema
+        self.broadcast_rows = broadcast_rows
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
         for name, df in (overrides or {}).items():
@@ -76,6 +78,7 @@ class SourceTables:
         other.spark = self.spark
         other.location = self.location
         other.catalog_schema = self.catalog_schema
+        other.broadcast_rows = self.broadcast_rows
         other._frames = dict(self._frames)
         other._small = dict(self._small)
         other._frames[name] = read_declared(df, schema_of(name), name)
@@ -109,13 +112,17 @@ class SourceTables:
         except (FileNotFoundError, AnalysisException):
             return False
 
-    def is_small(self, name: str, max_rows: int = DIMENSION_BROADCAST_ROWS) -> bool:
-        """Whether the table has at most ``max_rows`` rows.
+    def is_small(self, name: str, max_rows: int | None = None) -> bool:
+        """Whether the table has at most ``max_rows`` rows (by default the
+        handle's ``broadcast_rows``).
 
         The check is a bounded job (it stops counting after ``max_rows + 1``
         rows) and is run once per handle. Datasets broadcast a dimension only
         when this holds, and otherwise leave the join to the planner.
         """
+        max_rows = self.broadcast_rows if max_rows is None else max_rows
+        if max_rows <= 0:
+            return False
         key = f"{name}:{max_rows}"
         if key not in self._small:
             self._small[key] = self.table(name).limit(max_rows + 1).count() <= max_rows

@@ -84,3 +84,26 @@ def test_gap_pairs_are_the_null_date_rows(spark):
     nulls = questionnaires.questionnaire_activity(src).where(F.col("created_date").isNull()).select(
         "school", "team").distinct()
     assert bag(gaps) == bag(nulls)
+
+
+def test_results_do_not_depend_on_join_strategy(spark):
+    """With no broadcasts at all, every dataset takes its shuffle-join path
+    and still returns the same rows."""
+    from teamusage.plans import materials, recruiting_forms
+
+    folder = extract("odd")
+    small = SourceTables(spark, folder)
+    large = SourceTables(spark, folder, broadcast_rows=0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for build in (paperwork.paperwork_status_monthly, recruits.recruits_daily, recruits.recruit_roster,
+                      questionnaires.questionnaire_activity, recruiting_forms.recruiting_forms,
+                      materials.recruiting_materials_daily, recruits.school_recruiting_reach,
+                      approx.recruits_daily_approx):
+            got = build(large)
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" not in plan
+            assert bag(got) == bag(build(small)), build.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

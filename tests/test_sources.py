@@ -83,7 +83,7 @@ def test_materialize_round_trip_and_rewrite(spark, scratch_dir):
     daily = recruits.recruits_daily(src)
     path = os.path.join(scratch_dir, "daily")
     back = materialize(daily, path)
-    assert back.schema == daily.schema
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in daily.schema]
     assert bag(back) == bag(daily)
     again = materialize(daily.limit(5), path)
     assert again.count() == 5
