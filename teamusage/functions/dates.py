@@ -26,6 +26,13 @@ def month_bucket(ts: Column | str) -> Column:
     return F.trunc(_col(ts).cast("date"), "month")
 
 
+def as_date(value: Column | str, pattern: str | None = None) -> Column:
+    """A date from a timestamp, a date, or text such as ``2023/01/01``
+    (give ``pattern="yyyy/MM/dd"``)."""
+    col = _col(value)
+    return F.to_date(col, pattern) if pattern else col.cast("date")
+
+
 def iso_date_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd`` text of a timestamp's calendar date; null stays null."""
     return F.date_format(_col(ts).cast("date"), "yyyy-MM-dd")

@@ -40,6 +40,11 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
+def sort_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending sort on the keys with nulls last, for presentation."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
 def page_rows(df: DataFrame, page: int, size: int, name: str = "position") -> DataFrame:
     """Rows at positions ``page*size+1`` through ``(page+1)*size``."""
     if page < 0 or size < 0:
