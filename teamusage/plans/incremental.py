@@ -31,8 +31,7 @@ _ACTIVITY_SUMS = (
 def merge_recruits(store: VersionedStore, increment: DataFrame, src: SourceTables,
                    scope: Scope = Scope()) -> DataFrame:
     """Merge new ``prospective_student_athlete`` rows into stored daily counts."""
-    ledger = store.read_ledger()
-    new = unseen(increment, ledger)
+    new = unseen(increment, store.read_ledger(touching=increment))
     delta = recruits.daily_counts(new, src, scope)
     data = merge_additive(store.read(), delta, recruits.DAILY_KEYS,
                           ["total_recruits", "added_through_questionnaire"])
@@ -47,8 +46,7 @@ def merge_paperwork(store: VersionedStore, increment: DataFrame, src: SourceTabl
     The store keeps the raw creator role as its key; ``read_paperwork``
     shows the recoded role.
     """
-    ledger = store.read_ledger()
-    new = unseen(increment, ledger)
+    new = unseen(increment, store.read_ledger(touching=increment))
     delta = paperwork.monthly_counts_raw(new, src, scope)
     data = merge_additive(store.read(), delta, paperwork.MONTHLY_KEYS, paperwork.COUNT_COLUMNS)
     store.commit(data, new.select("id"))
@@ -79,8 +77,7 @@ def merge_responses(store: VersionedStore, increment: DataFrame, src: SourceTabl
     are ``yyyy-MM-dd`` text, whose order is the date order, so they merge
     as least and greatest.
     """
-    ledger = store.read_ledger()
-    new = unseen(increment, ledger)
+    new = unseen(increment, store.read_ledger(touching=increment))
     groups = questionnaires.questionnaire_groups(src, scope)
     delta = questionnaires.activity_from_counts(groups, questionnaires.response_counts(new))
     current = store.read()

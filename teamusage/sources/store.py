@@ -17,6 +17,13 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Ledger ids are stored in blocks of 2**20 consecutive ids (one folder per
+# block), so a merge reads only the blocks its new rows fall in.
+LEDGER_BLOCK_BITS = 20
+# Above this many touched blocks a merge reads the whole ledger instead.
+MAX_PRUNED_BLOCKS = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -105,17 +112,42 @@ class VersionedStore:
             return None
         return self.spark.table(self.table)
 
+    def _ledger_root(self) -> str:
+        return f"{self.root}/{self.table.replace('.', '__')}/ledger"
+
     def _segments(self) -> list[str]:
         folder = self.version_folder()
         if folder is None:
             return []
         listed = self.spark.read.parquet(f"{folder}/segments")
-        return sorted(r["path"] for r in listed.collect())
-
-    def read_ledger(self) -> DataFrame | None:
-        """Ids counted so far, or ``None`` when nothing was counted yet."""
+        return sorted(r["segment"] for r in listed.collect())
+
+    def read_ledger(self, touching: DataFrame | None = None) -> DataFrame | None:
+        """Ids counted so far (``id``), or ``None`` when nothing was counted yet.
+
+        The ledger is one folder partitioned by segment (one per merge) and
+        id block; only segments listed by the current version count. With
+        ``touching`` (rows with an ``id``), only the blocks those ids fall in
+        are read: new rows mostly carry new ids, so partition pruning skips
+        most of a large ledger. The touched block numbers come from a bounded
+        query; past the bound the whole ledger is read.
+        """
         segments = self._segments()
-        return self.spark.read.parquet(*segments) if segments else None
+        if not segments:
+            return None
+        ledger = (
+            self.spark.read.schema("id BIGINT, segment STRING, id_block BIGINT")
+            .parquet(self._ledger_root())
+            .where(F.col("segment").isin(segments))
+        )
+        if touching is not None:
+            blocks = (
+                touching.select(F.shiftright("id", LEDGER_BLOCK_BITS).alias("id_block"))
+                .where(F.col("id_block").isNotNull()).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
+            )
+            if len(blocks) <= MAX_PRUNED_BLOCKS:
+                ledger = ledger.where(F.col("id_block").isin([r[0] for r in blocks]))
+        return ledger.select("id")
 
     def commit(self, data: DataFrame, ledger_ids: DataFrame | None = None) -> str:
         """Write a new version (and a ledger segment of newly counted ids),
@@ -123,12 +155,17 @@ class VersionedStore:
         name = self.table.replace(".", "__")
         segments = self._segments()
         if ledger_ids is not None:
-            segment = new_version_path(self.root, f"{name}/ledger")
-            ledger_ids.write.mode("errorifexists").parquet(segment)
+            segment = f"s{time.time_ns()}{uuid.uuid4().hex[:8]}"
+            (
+                ledger_ids.select(
+                    "id", F.shiftright("id", LEDGER_BLOCK_BITS).alias("id_block")
+                ).write.mode("errorifexists").partitionBy("id_block")
+                .parquet(f"{self._ledger_root()}/segment={segment}")
+            )
             segments.append(segment)
         folder = new_version_path(self.root, f"{name}/versions")
         data.write.mode("errorifexists").parquet(f"{folder}/data")
-        self.spark.createDataFrame([(p,) for p in segments], "path STRING").coalesce(1).write.parquet(
+        self.spark.createDataFrame([(p,) for p in segments], "segment STRING").coalesce(1).write.parquet(
             f"{folder}/segments"
         )
         location = f"{folder}/data"

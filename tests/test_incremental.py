@@ -69,3 +69,14 @@ def test_upsert_rows_matches_null_keys(spark):
     cur = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v bigint")
     upd = spark.createDataFrame([(None, 5)], "k string, v bigint")
     assert bag(upsert_rows(cur, upd, ["k"])) == collections.Counter([(None, 5), ("a", 2)])
+
+
+def test_ledger_reads_only_touched_blocks(spark, scratch_dir):
+    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
+    store.commit(spark.range(1), spark.range(0, 3_000_000).select("id"))
+    probe = spark.createDataFrame([(5,), (2_500_000,)], "id bigint")
+    ledger = store.read_ledger(touching=probe)
+    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    part = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "id_block" in part and "segment" in part
+    assert ledger.count() == 2 * (1 << 20)
