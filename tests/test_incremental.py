@@ -79,4 +79,5 @@ def test_ledger_reads_only_touched_blocks(spark, scratch_dir):
     plan = ledger._jdf.queryExecution().executedPlan().toString()
     part = next(line for line in plan.splitlines() if "PartitionFilters" in line)
     assert "id_block" in part and "segment" in part
-    assert ledger.count() == 2 * (1 << 20)
+    # Blocks 0 and 2 are read: all of block 0 and the filled part of block 2.
+    assert ledger.count() == (1 << 20) + (3_000_000 - 2 * (1 << 20))
