@@ -90,8 +90,12 @@ def paperwork_status_monthly(src: SourceTables, scope: Scope = Scope()) -> DataF
 
 
 def paperwork_form_located(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
-    """Each distinct form of an eligible school with its batch's school and team."""
-    forms = src.table("paperwork_form").distinct()
+    """Each distinct form of an eligible school with its batch's school and team.
+
+    Forms are placed first and copies collapse afterwards, so forms of
+    ineligible schools or missing batches never reach the distinct shuffle.
+    """
+    forms = src.table("paperwork_form")
     batches = located_batches(src, "paperwork_form_batch", scope)
     return forms.join(batches, forms["paperwork_form_batch_id"] == batches["batch_id"]).select(
         "id",
@@ -102,7 +106,7 @@ def paperwork_form_located(src: SourceTables, scope: Scope = Scope()) -> DataFra
         "sport_team_id",
         "school",
         "team",
-    )
+    ).distinct()
 
 
 def paperwork_form_months(src: SourceTables) -> DataFrame:

@@ -10,6 +10,8 @@ listing: one consistent read of the sources.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from teamusage.schemas import schema_of
 
 # Row bound under which a dimension is broadcast to every task.
 DIMENSION_BROADCAST_ROWS = 200_000
+# How long a size check of a stored table is trusted by later handles.
+SIZE_CHECK_SECONDS = 600.0
+# Size checks of stored tables: (source, table, bound) -> (small, checked at).
+_SIZE_CHECKS: dict[tuple[str, str, int], tuple[bool, float]] = {}
 
 
 class MissingColumnsError(ValueError):
@@ -64,8 +70,10 @@ class SourceTables:
         self.broadcast_rows = broadcast_rows
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._overrides: set[str] = set()
         for name, df in (overrides or {}).items():
             self._frames[name] = read_declared(df, schema_of(name), name)
+            self._overrides.add(name)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> SourceTables:
@@ -80,9 +88,9 @@ class SourceTables:
         other.catalog_schema = self.catalog_schema
         other.broadcast_rows = self.broadcast_rows
         other._frames = dict(self._frames)
-        other._small = dict(self._small)
+        other._small = {k: v for k, v in self._small.items() if not k.startswith(f"{name}:")}
+        other._overrides = set(self._overrides) | {name}
         other._frames[name] = read_declared(df, schema_of(name), name)
-        other._small.pop(name, None)
         return other
 
     def _raw(self, name: str) -> DataFrame:
@@ -117,13 +125,29 @@ class SourceTables:
         handle's ``broadcast_rows``).
 
         The check is a bounded job (it stops counting after ``max_rows + 1``
-        rows) and is run once per handle. Datasets broadcast a dimension only
-        when this holds, and otherwise leave the join to the planner.
+        rows). Its answer for a stored table is reused by later handles over
+        the same source for ``SIZE_CHECK_SECONDS``. Datasets broadcast a
+        dimension only when this holds, and otherwise leave the join to the
+        planner.
         """
         max_rows = self.broadcast_rows if max_rows is None else max_rows
         if max_rows <= 0:
             return False
         key = f"{name}:{max_rows}"
-        if key not in self._small:
-            self._small[key] = self.table(name).limit(max_rows + 1).count() <= max_rows
-        return self._small[key]
+        if key in self._small:
+            return self._small[key]
+        source = self.location or (f"catalog:{self.catalog_schema}" if self.catalog_schema else None)
+        stored = source is not None and not self._overridden(name)
+        shared = (source, name, max_rows)
+        hit = _SIZE_CHECKS.get(shared) if stored else None
+        if hit is not None and time.monotonic() - hit[1] < SIZE_CHECK_SECONDS:
+            small = hit[0]
+        else:
+            small = self.table(name).limit(max_rows + 1).count() <= max_rows
+            if stored:
+                _SIZE_CHECKS[shared] = (small, time.monotonic())
+        self._small[key] = small
+        return small
+
+    def _overridden(self, name: str) -> bool:
+        return name in self._overrides
