@@ -68,15 +68,27 @@ def publish(spark: SparkSession, df: DataFrame, table: str, root: str,
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store a dataset once in ``path`` (Parquet) and read it back.
+    """Store a dataset once in folder ``path`` (Parquet) and read it back.
 
-    Writing again to the same folder replaces the earlier copy. Reports
-    reading the returned frame prune columns and push filters to the
-    stored files.
+    Each write adds a new ``version=`` partition; readers (this function and
+    ``read_materialized``) see only the newest complete one, so writing
+    again replaces the earlier copy without deleting anything in the folder.
+    Reports reading the returned frame prune columns and push filters to
+    the stored files.
     """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    return read_materialized(df.sparkSession, path, df.schema)
+
+
+def read_materialized(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest copy stored in ``path`` by ``materialize``."""
+    stored = spark.read.parquet(path)
+    newest = stored.select(F.max("version")).first()[0]
+    out = stored.where(F.col("version") == F.lit(newest)).drop("version")
+    if schema is not None:
+        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return out
 
 
 class VersionedStore:

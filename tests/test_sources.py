@@ -12,7 +12,7 @@ from teamusage.plans.refresh import usage_datasets_refresh
 from teamusage.schemas import CORE_TABLES
 from teamusage.sources.catalog import list_source_tables, load_source_tables
 from teamusage.sources.jdbc import slice_predicates
-from teamusage.sources.store import materialize
+from teamusage.sources.store import materialize, read_materialized
 from teamusage.sources.tables import MissingColumnsError, SourceTables
 from tests.conftest import extract
 
@@ -87,6 +87,7 @@ def test_materialize_round_trip_and_rewrite(spark, scratch_dir):
     assert bag(back) == bag(daily)
     again = materialize(daily.limit(5), path)
     assert again.count() == 5
+    assert bag(read_materialized(spark, path)) == bag(again)
 
 
 @pytest.mark.parametrize("slices", [1, 2, 3, 8, 40])
