@@ -34,9 +34,14 @@ def sources(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def opening_filters(src: SourceTables, scope: Scope = Scope()) -> Filters:
-    """The dashboard's opening selection over these sources."""
+    """The dashboard's opening selection over these sources.
+
+    The pickable schools are those of the questionnaire activity, which are
+    exactly the schools of the offered program pairs, so the selection
+    reads the pairs and skips the response counts.
+    """
     return selection.default_filters(
-        questionnaires.questionnaire_activity(src, scope),
+        questionnaires.offered_program_pairs(src, scope),
         recruits.recruits_daily(src, scope),
         recruits.recruit_roster(src, scope),
     )

@@ -18,8 +18,9 @@ from teamusage.params import Filters, default_date_range
 def opening_selection(activity: DataFrame, daily: DataFrame, roster: DataFrame) -> DataFrame:
     """One row ``school, team, grad_year`` with the opening picks.
 
-    Schools come from the questionnaire activity (what the picker offers);
-    teams and years must be non-null to be picked.
+    Schools come from ``activity`` (any frame with the pickable ``school``
+    names, such as the questionnaire activity); teams and years must be
+    non-null to be picked.
     """
     options = activity.where(F.col("school").isNotNull()).select("school").distinct()
     school_totals = daily.groupBy("school").agg(F.sum("total_recruits").alias("school_n"))
