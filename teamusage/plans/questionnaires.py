@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from teamusage.functions.dates import day_bucket, iso_date_text
 from teamusage.functions.predicates import is_true, status_with_evidence
 from teamusage.operators.aggregates import count_when
+from teamusage.operators.joins import left_join_children
 from teamusage.params import Scope
 from teamusage.plans.eligibility import school_dim, team_dim
 from teamusage.sources.tables import SourceTables
@@ -89,21 +90,24 @@ def offered_program_pairs(src: SourceTables, scope: Scope) -> DataFrame:
 
 def questionnaire_groups(src: SourceTables, scope: Scope) -> DataFrame:
     """Each offered program pair with its questionnaires (or one row with
-    none): pair columns plus ``questionnaire_id, created_date, is_public``."""
+    none): pair columns plus ``questionnaire_id, created_date, is_public``.
+
+    The pairs are a small fixed dimension; questionnaires grow with the data
+    and one pair may own many of them, so the left join is planned with the
+    questionnaires as the streamed side.
+    """
     q = src.table("psa_questionnaire").select(
         F.col("id").alias("questionnaire_id"),
-        F.col("university_id").alias("q_university_id"),
-        F.col("sport_team_id").alias("q_sport_team_id"),
+        "university_id",
+        "sport_team_id",
         day_bucket("created_at").alias("created_date"),
         "is_public",
     )
     pairs = offered_program_pairs(src, scope)
-    return pairs.join(
-        q,
-        (pairs["university_id"] == q["q_university_id"])
-        & (pairs["sport_team_id"] == q["q_sport_team_id"]),
-        "left",
-    ).drop("q_university_id", "q_sport_team_id")
+    return left_join_children(
+        pairs, q, ["university_id", "sport_team_id"],
+        parent_small=src.is_small("university_sport_team_map"),
+    ).select(*pairs.columns, "questionnaire_id", "created_date", "is_public")
 
 
 def activity_from_counts(groups: DataFrame, counts: DataFrame) -> DataFrame:
@@ -160,8 +164,10 @@ def questionnaire_activity_ordered(activity: DataFrame) -> DataFrame:
 def team_questionnaire_gaps(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
     """Offered teams of program schools with no questionnaire of that school and team."""
     pairs = offered_program_pairs(src, scope)
-    q = src.table("psa_questionnaire").select("university_id", "sport_team_id")
-    return pairs.join(q, ["university_id", "sport_team_id"], "left_anti").select(
+    # Distinct owned pairs collapse in partial aggregation, so a pair that
+    # owns many questionnaires never lands in one task.
+    owned = src.table("psa_questionnaire").select("university_id", "sport_team_id").distinct()
+    return pairs.join(owned, ["university_id", "sport_team_id"], "left_anti").select(
         "school_id", "school", "sport_team_id", "team", "division"
     )
 
