@@ -50,44 +50,54 @@ def opening_filters(src: SourceTables, scope: Scope = Scope()) -> Filters:
 # Datasets.
 
 def paperwork_status_monthly(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Forms created per month, school, team and creator role, split into six status counts."""
     return paperwork.paperwork_status_monthly(sources(spark, source_dir), scope)
 
 
 def recruits_daily(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Recruits added per day, school and team, and how many came through a questionnaire."""
     return recruits.recruits_daily(sources(spark, source_dir), scope)
 
 
 def recruit_roster(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """One row per kept recruit with display name, commitment status and coach email."""
     return recruits.recruit_roster(sources(spark, source_dir), scope)
 
 
 def questionnaire_activity(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Response counts, activity flag and first/last submission per offered team of program schools."""
     return questionnaires.questionnaire_activity(sources(spark, source_dir), scope)
 
 
 def recruiting_forms(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """One row per recruiting form of an eligible school, placed at its school and team."""
     return rforms.recruiting_forms(sources(spark, source_dir), scope)
 
 
 def recruiting_materials_daily(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Recruiting materials per creation day, school and team."""
     return materials.recruiting_materials_daily(sources(spark, source_dir), scope)
 
 
 # Building blocks shown on their own.
 
 def eligible_schools(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Every eligible school: id and name as stored."""
     return eligibility.eligible_schools(sources(spark, source_dir), scope)
 
 
 def program_schools(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Eligible schools on the questionnaire program: id, name and division."""
     return eligibility.program_schools(sources(spark, source_dir), scope)
 
 
 def offered_school_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map rows with both sides present, as named school and team pairs."""
     return eligibility.offered_school_teams(sources(spark, source_dir))
 
 
 def division_title_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each school's division with its display capitalization."""
     from teamusage.functions.text import title_case
 
     return sources(spark, source_dir).table("university").select(
@@ -96,84 +106,103 @@ def division_title_case(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recruit_full_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display name of every recruit."""
     return recruits.recruit_full_names(sources(spark, source_dir))
 
 
 def paperwork_form_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day and month bucket of every distinct paperwork form."""
     return paperwork.paperwork_form_months(sources(spark, source_dir))
 
 
 def response_submission_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submission day of every distinct response, as a date and as ISO text."""
     return questionnaires.response_submission_days(sources(spark, source_dir))
 
 
 def creator_role_recode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and display creator role of every distinct recruiting form."""
     return rforms.creator_role_recode(sources(spark, source_dir))
 
 
 def acknowledged_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Responses that count as approved: APPROVED with an acknowledgement time."""
     return questionnaires.acknowledged_approvals(sources(spark, source_dir))
 
 
 def questionnaire_submission_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per questionnaire: response and status counts, first and last submission."""
     return questionnaires.questionnaire_submission_span(sources(spark, source_dir))
 
 
 def questionnaire_activity_ordered(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """The questionnaire activity with its position in display order."""
     return questionnaires.questionnaire_activity_ordered(
         questionnaires.questionnaire_activity(sources(spark, source_dir), scope)
     )
 
 
 def paperwork_form_located(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Each distinct paperwork form of an eligible school with its school and team."""
     return paperwork.paperwork_form_located(sources(spark, source_dir), scope)
 
 
 def response_located(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct response with its questionnaire's school, team and day."""
     return questionnaires.response_located(sources(spark, source_dir))
 
 
 def team_questionnaire_gaps(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Offered teams of program schools that have published no questionnaire."""
     return questionnaires.team_questionnaire_gaps(sources(spark, source_dir), scope)
 
 
 # Summaries.
 
 def recruit_commitment_mix(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Roster rows per school, team, graduation year and commitment status."""
     return recruits.recruit_commitment_mix(recruits.recruit_roster(sources(spark, source_dir), scope))
 
 
 def coach_recruit_load(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Roster rows per coach email, with the schools and teams involved."""
     return recruits.coach_recruit_load(recruits.recruit_roster(sources(spark, source_dir), scope))
 
 
 def school_recruiting_reach(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Per eligible school: distinct recruits, coaches and teams, first and last day."""
     return recruits.school_recruiting_reach(sources(spark, source_dir), scope)
 
 
 def school_team_usage_summary(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                               filters: Filters | None = None) -> DataFrame:
+    """Usage scorecard per school and team over a date range (default range if none)."""
     f = (filters or Filters()).with_default_dates()
     return usage_summary.school_team_usage_summary(sources(spark, source_dir), scope, f)
 
 
 def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reference column: rows, null references and dangling references."""
     return quality.orphan_reference_report(sources(spark, source_dir))
 
 
 def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table with an id: rows, distinct ids, repeated rows and conflicting ids."""
     return quality.duplicate_source_rows(sources(spark, source_dir))
 
 
 def recruits_daily_approx(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Daily recruits with an estimated distinct count."""
     return approx.recruits_daily_approx(sources(spark, source_dir), scope)
 
 
 def paperwork_created_approx(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Monthly forms per school and team with an estimated distinct count."""
     return approx.paperwork_created_approx(sources(spark, source_dir), scope)
 
 
 def questionnaire_responses_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct responses per questionnaire school and team."""
     return approx.questionnaire_responses_approx(sources(spark, source_dir))
 
 
@@ -181,6 +210,7 @@ def questionnaire_responses_approx(spark: SparkSession, source_dir: str) -> Data
 
 def _selected(spark: SparkSession, source_dir: str, scope: Scope,
               filters: Filters | None) -> tuple[SourceTables, Filters]:
+    """The sources and the filters a selection report uses."""
     src = sources(spark, source_dir)
     f = filters if filters is not None else opening_filters(src, scope)
     return src, f.with_default_dates()
@@ -188,42 +218,49 @@ def _selected(spark: SparkSession, source_dir: str, scope: Scope,
 
 def questionnaire_summary(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                           filters: Filters | None = None) -> DataFrame:
+    """Submitted, pending and dismissed totals per team of the selected school."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.questionnaire_summary(questionnaires.questionnaire_activity(src, scope), f)
 
 
 def recruits_by_team(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                      filters: Filters | None = None) -> DataFrame:
+    """Recruit totals per team of the selected school over the date range."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.recruits_by_team(recruits.recruits_daily(src, scope), f)
 
 
 def recruiting_forms_by_status(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                                filters: Filters | None = None) -> DataFrame:
+    """Distinct recruiting forms per status for the selected school and team."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.recruiting_forms_by_status(rforms.recruiting_forms(src, scope), f)
 
 
 def recruiting_forms_in_range(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                               filters: Filters | None = None) -> DataFrame:
+    """Recruiting forms of the selected school and team within the date range."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.recruiting_forms_in_range(rforms.recruiting_forms(src, scope), f)
 
 
 def recruiting_trend(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                      filters: Filters | None = None) -> DataFrame:
+    """Daily recruit series of the selected school and team, ordered by day."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.recruiting_trend(recruits.recruits_daily(src, scope), f)
 
 
 def recruit_lookup(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                    filters: Filters | None = None) -> DataFrame:
+    """Roster of the selected school, team and graduation year."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.recruit_lookup(recruits.recruit_roster(src, scope), f)
 
 
 def paperwork_status_trend(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                            filters: Filters | None = None) -> DataFrame:
+    """Monthly form counts per status for one role (default SA), all schools."""
     src = sources(spark, source_dir)
     f = filters or Filters(role="SA")
     return reports.paperwork_status_trend(paperwork.paperwork_status_monthly(src, scope), f)
@@ -231,17 +268,20 @@ def paperwork_status_trend(spark: SparkSession, source_dir: str, scope: Scope =
 
 def paperwork_totals(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                      filters: Filters | None = None) -> DataFrame:
+    """One row of seven paperwork totals for the selected role, school and team."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.paperwork_totals(paperwork.paperwork_status_monthly(src, scope), f)
 
 
 def paperwork_totals_by_role(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                              filters: Filters | None = None) -> DataFrame:
+    """The seven paperwork totals for the selected school and team, per role."""
     src, f = _selected(spark, source_dir, scope, filters)
     return reports.paperwork_totals_by_role(paperwork.paperwork_status_monthly(src, scope), f)
 
 
 def filter_options(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """The schools, teams and graduation years a report user may pick."""
     src = sources(spark, source_dir)
     return reports.filter_options(
         questionnaires.questionnaire_activity(src, scope), recruits.recruit_roster(src, scope)
@@ -252,18 +292,21 @@ def filter_options(spark: SparkSession, source_dir: str, scope: Scope = Scope())
 
 def roster_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(), text: str = "",
                   page: int = 0, size: int = 25) -> DataFrame:
+    """One page of the recruit roster, searched and sorted."""
     roster = recruits.recruit_roster(sources(spark, source_dir), scope)
     return table_search(roster, text, ["created_date"], page, size)
 
 
 def paperwork_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(), text: str = "",
                      page: int = 0, size: int = 25) -> DataFrame:
+    """One page of the monthly paperwork dataset, searched and sorted."""
     monthly = paperwork.paperwork_status_monthly(sources(spark, source_dir), scope)
     return table_search(monthly, text, ["created_date"], page, size)
 
 
 def questionnaire_activity_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                                   text: str = "", page: int = 0, size: int = 25) -> DataFrame:
+    """One page of the questionnaire activity, searched and sorted."""
     activity = questionnaires.questionnaire_activity(sources(spark, source_dir), scope)
     return table_search(activity, text, ["created_date"], page, size)
 
@@ -273,12 +316,14 @@ def questionnaire_activity_search(spark: SparkSession, source_dir: str, scope: S
 # unless one is given.
 
 def _work(spark: SparkSession, purpose: str, work: str | None) -> str:
+    """The given work folder, or a new one under the shared folder."""
     from teamusage.sources.store import work_folder
 
     return work or work_folder(spark, purpose)
 
 
 def _run_name(prefix: str) -> str:
+    """A catalog name unique to this run."""
     import uuid
 
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
@@ -321,11 +366,13 @@ def dataset_materialize(spark: SparkSession, source_dir: str, folder: str | None
 
 
 def _median_id(df: DataFrame) -> int:
+    """An id near the middle of the table, as the default catch-up mark."""
     q = df.approxQuantile("id", [0.5], 0.001)
     return int(q[0]) if q else 0
 
 
 def _catch_up_job(spark, source_dir, purpose, table, merge, scope, cutoff, work):
+    """Backfill a new store up to ``cutoff`` (default: the median id), then merge the rest."""
     from teamusage.plans.incremental import catch_up
     from teamusage.sources.store import VersionedStore
 
@@ -373,6 +420,7 @@ def recruiting_forms_upsert(spark: SparkSession, source_dir: str, scope: Scope =
 
 
 def _stream_job(spark, source_dir, purpose, table, start, scope, work, trigger):
+    """Run one dataset stream over a table file until it has processed every row."""
     from teamusage.sources.store import VersionedStore
     from teamusage.streaming import live_tables as live
 

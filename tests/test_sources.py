@@ -31,6 +31,7 @@ def test_reads_cast_to_declared_types(spark):
 
 def test_missing_column_is_rejected(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "src")
+    # A made-up coach file that lacks the email column.
     spark.range(3).write.parquet(os.path.join(folder, "coach.parquet"))
     with pytest.raises(MissingColumnsError):
         SourceTables(spark, folder).table("coach")
@@ -38,6 +39,7 @@ def test_missing_column_is_rejected(spark, scratch_dir):
 
 def test_value_that_does_not_fit_fails(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "src")
+    # A made-up coach file whose id is not a number.
     spark.createDataFrame([("x1", "a@example.test")], "id string, email string").write.parquet(
         os.path.join(folder, "coach.parquet"))
     with pytest.raises(Exception):
