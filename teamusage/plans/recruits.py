@@ -126,12 +126,21 @@ def recruit_commitment_mix(roster: DataFrame) -> DataFrame:
 
 
 def coach_recruit_load(roster: DataFrame) -> DataFrame:
-    """Roster rows per coach email as stored, with distinct schools and teams."""
-    return roster.groupBy("recruitment_coach_email").agg(
+    """Roster rows per coach email as stored, with distinct schools and teams.
+
+    Rows are counted per email, school and team first; the two distinct
+    counts then run over that small result, so the roster itself is never
+    expanded once per distinct count.
+    """
+    per_pair = roster.groupBy("recruitment_coach_email", "school", "team").agg(
         F.count(F.lit(1)).alias("recruits"),
+        count_when(F.col("commitment_status") == F.lit("Signed")).alias("signed"),
+    )
+    return per_pair.groupBy("recruitment_coach_email").agg(
+        F.sum("recruits").cast("bigint").alias("recruits"),
         F.count_distinct("school").alias("schools"),
         F.count_distinct("team").alias("teams"),
-        count_when(F.col("commitment_status") == F.lit("Signed")).alias("signed"),
+        F.sum("signed").cast("bigint").alias("signed"),
     )
 
 
