@@ -293,8 +293,8 @@ def filter_options(spark: SparkSession, source_dir: str, scope: Scope = Scope())
 def roster_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(), text: str = "",
                   page: int = 0, size: int = 25) -> DataFrame:
     """One page of the recruit roster, searched and sorted."""
-    roster = recruits.recruit_roster(sources(spark, source_dir), scope)
-    return table_search(roster, text, ["created_date"], page, size)
+    roster = recruits.recruit_roster(sources(spark, source_dir), scope, with_id=True)
+    return table_search(roster, text, ["created_date"], page, size, hidden=["id"])
 
 
 def paperwork_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(), text: str = "",

@@ -31,15 +31,18 @@ def table_search(
     page: int = 0,
     size: int = 10,
     name: str = "position",
+    hidden: Sequence[str] = (),
 ) -> DataFrame:
     """Matching rows of ``df`` with their 1-based ``position``, one page of them.
 
     Rows sort by ``order_by`` and then by the remaining columns in column
-    order, all ascending with nulls last.
+    order, all ascending with nulls last. ``hidden`` columns are neither
+    searched nor returned; they only break ties last, so that many
+    identical visible rows can still be spread over several tasks.
     """
-    cols = list(df.columns)
+    cols = [c for c in df.columns if c not in hidden]
     first = list(order_by or cols[:1])
-    keys = first + [c for c in cols if c not in first]
+    keys = first + [c for c in cols if c not in first] + list(hidden)
     order = [F.col(c).asc_nulls_last() for c in keys]
     ranked = with_position(df.where(matches_text(cols, text)), order, name)
     return page_rows(ranked, page, size, name).select(name, *cols)

@@ -88,8 +88,12 @@ def recruits_daily(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
     return daily_counts(src.table("prospective_student_athlete"), src, scope)
 
 
-def recruit_roster(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
-    """One row per kept recruit with display name, commitment status and coach email."""
+def recruit_roster(src: SourceTables, scope: Scope = Scope(), with_id: bool = False) -> DataFrame:
+    """One row per kept recruit with display name, commitment status and coach email.
+
+    ``with_id`` adds the recruit ``id`` as a last column, for callers that
+    need to tell identical rows apart.
+    """
     coaches = src.table("coach").select(
         F.col("id").alias("coach_id"), F.col("email").alias("recruitment_coach_email")
     )
@@ -105,6 +109,7 @@ def recruit_roster(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
         "school",
         "recruitment_coach_email",
         "is_added_through_questionnaire",
+        *(["id"] if with_id else []),
     )
 
 

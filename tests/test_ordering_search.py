@@ -76,3 +76,13 @@ def test_page_rows_bounds(spark):
     df = spark.range(1, 11).withColumnRenamed("id", "position")
     assert [r[0] for r in page_rows(df, 1, 3).collect()] == [4, 5, 6]
     assert page_rows(df, 5, 3).count() == 0
+
+
+def test_hidden_tie_breaker_spreads_identical_rows(spark):
+    # Made-up rows: one visible value repeated many times, told apart only by a hidden id.
+    df = spark.range(0, 2000).selectExpr("'same' AS v", "id")
+    out = table_search(df, "", ["v"], 0, 5000, hidden=["id"])
+    assert out.columns == ["position", "v"]
+    assert sorted(r["position"] for r in out.collect()) == list(range(1, 2001))
+    ranged = df.repartitionByRange(8, F.col("v"), F.col("id"))
+    assert ranged.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
