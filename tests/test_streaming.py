@@ -82,3 +82,17 @@ def test_form_stream_appends_each_form_once(spark, scratch_dir):
     land(third, landing, "part-3")
     run()
     assert bag(spark.read.parquet(out)) == bag(recruiting_forms.recruiting_forms(src))
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
+    """A micro-batch written again after a crash (same epoch, same totals)
+    leaves the store as the first write did."""
+    store = VersionedStore(spark, f"s_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "store"))
+    sink = live._upsert_sink(store, ["k"], os.path.join(scratch_dir, "staged"))
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    second = spark.createDataFrame([("a", 5), (None, 7)], "k string, n bigint")
+    sink(first, 0)
+    sink(second, 1)
+    after = bag(store.read())
+    sink(second, 1)
+    assert bag(store.read()) == after == collections.Counter([("a", 5), ("b", 2), (None, 7)])
