@@ -17,7 +17,7 @@ def test_lists_every_job(capsys):
 def test_runs_a_job_into_a_new_folder(spark, scratch_dir):
     # The command line applies its session settings to the running session;
     # put the test session's values back afterwards.
-    saved = {k: spark.conf.get(k, None) for k in SCALE_CONF}
+    saved = {k: spark.conf.get(k, None) for k in SCALE_CONF if spark.conf.isModifiable(k)}
     out = os.path.join(scratch_dir, "daily")
     try:
         assert main(["run", "recruits_daily", extract("sf0.001"), "--out", out]) == 0
