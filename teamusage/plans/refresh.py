@@ -50,6 +50,6 @@ def usage_datasets_refresh(spark: SparkSession, src: SourceTables, database: str
     results = []
     for name, df in dataset_builders(src, scope).items():
         qualified = f"{database}.{name}"
-        publish(spark, df, qualified, root)
+        publish(spark, df, qualified, root, cluster_by=("school", "team"))
         results.append((name, spark.table(qualified).count()))
     return spark.createDataFrame(results, "dataset STRING, row_count BIGINT")

@@ -51,11 +51,12 @@ def _sql_text(value: str) -> str:
 
 
 def publish(spark: SparkSession, df: DataFrame, table: str, root: str,
-            partition_by: list[str] | None = None) -> str:
+            partition_by: list[str] | None = None,
+            cluster_by: tuple[str, ...] | list[str] = ()) -> str:
     """Write ``df`` as a new version of catalog table ``table`` and point the
     table at it. Returns the version folder."""
     path = new_version_path(root, table.replace(".", "__"))
-    writer = df.write.mode("errorifexists")
+    writer = cluster_rows(df, cluster_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -67,17 +68,27 @@ def publish(spark: SparkSession, df: DataFrame, table: str, root: str,
     return path
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def cluster_rows(df: DataFrame, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Sort each task's rows by the given columns (those present) before a
+    write, so Parquet row-group statistics let equality filters on them
+    skip most of a file. The sort is local to each task: no shuffle."""
+    cols = [c for c in cluster_by if c in df.columns]
+    return df.sortWithinPartitions(*cols) if cols else df
+
+
+def materialize(df: DataFrame, path: str,
+                cluster_by: tuple[str, ...] | list[str] = ("school", "team")) -> DataFrame:
     """Store a dataset once in folder ``path`` (Parquet) and read it back.
 
     Each write adds a new ``version=`` partition; readers (this function and
     ``read_materialized``) see only the newest complete one, so writing
     again replaces the earlier copy without deleting anything in the folder.
-    Reports reading the returned frame prune columns and push filters to
-    the stored files.
+    Rows are clustered by ``cluster_by`` within each file. Reports reading
+    the returned frame prune columns and push filters to the stored files.
     """
     version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    stored = cluster_rows(df, cluster_by).withColumn("version", F.lit(version))
+    stored.write.mode("append").partitionBy("version").parquet(path)
     return read_materialized(df.sparkSession, path, df.schema)
 
 
