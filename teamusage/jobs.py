@@ -181,6 +181,16 @@ def school_team_usage_summary(spark: SparkSession, source_dir: str, scope: Scope
     return usage_summary.school_team_usage_summary(sources(spark, source_dir), scope, f)
 
 
+def school_monthly_adoption(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Active teams and activity totals per eligible school and month."""
+    return usage_summary.school_monthly_adoption(sources(spark, source_dir), scope)
+
+
+def questionnaire_response_backlog(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Pending responses and the oldest pending submission per offered program team."""
+    return questionnaires.questionnaire_response_backlog(sources(spark, source_dir), scope)
+
+
 def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reference column: rows, null references and dangling references."""
     return quality.orphan_reference_report(sources(spark, source_dir))

@@ -214,3 +214,29 @@ def response_located(src: SourceTables) -> DataFrame:
         "id", "response_status", "submitted_at", "university_id", "sport_team_id", "is_public",
         "questionnaire_date",
     )
+
+
+def questionnaire_response_backlog(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
+    """Pending responses per offered team of program schools: how many wait
+    for a decision and the day the oldest of them was submitted.
+
+    Responses are collapsed to one row each and counted per questionnaire
+    before they meet the offered pairs, as in the activity dataset; each
+    response counts once however often its pair is listed. Teams with no
+    pending response are left out.
+    """
+    pending = (
+        distinct_responses(src.table("psa_questionnaire_response"))
+        .where(F.col("response_status") == F.lit("PENDING"))
+        .groupBy("psa_questionnaire_id")
+        .agg(F.count(F.lit(1)).alias("pending"), F.min("submitted_at").alias("oldest"))
+    )
+    groups = questionnaire_groups(src, scope).where(F.col("questionnaire_id").isNotNull())
+    return (
+        groups.join(pending, groups["questionnaire_id"] == pending["psa_questionnaire_id"])
+        .groupBy("school_id", "school", "team")
+        .agg(
+            F.sum("pending").cast("bigint").alias("pending_responses"),
+            F.min(day_bucket("oldest")).alias("oldest_pending_date"),
+        )
+    )

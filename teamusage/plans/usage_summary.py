@@ -58,3 +58,34 @@ def school_team_usage_summary(src: SourceTables, scope: Scope = Scope(),
         *[F.sum(m).cast("bigint").alias(m) for m in MEASURES]
     )
     return summed.where(F.greatest(*[F.col(m) for m in MEASURES]) > 0)
+
+
+def school_monthly_adoption(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
+    """Per eligible school and month: how many teams were active and what
+    they did.
+
+    A team is active in a month when it created paperwork, added recruits,
+    created recruiting forms or uploaded materials that month. The four
+    datasets are already aggregated; their rows are stacked at month grain
+    and summed once, with one distinct count of team names.
+    """
+    month = F.trunc(F.col("created_date"), "month")
+    cols = ("forms_created", "recruits_added", "recruiting_forms", "materials")
+
+    def part(df: DataFrame, measure: str, value) -> DataFrame:
+        return df.select(
+            month.alias("month"), "school", "team",
+            *[(value if c == measure else F.lit(0)).cast("bigint").alias(c) for c in cols],
+        )
+
+    stacked = (
+        part(paperwork_status_monthly(src, scope), "forms_created", F.col("created"))
+        .unionByName(part(recruits_daily(src, scope), "recruits_added", F.col("total_recruits")))
+        .unionByName(part(recruiting_forms(src, scope), "recruiting_forms", F.lit(1)))
+        .unionByName(part(recruiting_materials_daily(src, scope), "materials", F.col("total_material")))
+    )
+    active = F.greatest(*[F.col(c) for c in cols]) > 0
+    return stacked.where(active).groupBy("month", "school").agg(
+        F.count_distinct("team").alias("active_teams"),
+        *[F.sum(c).cast("bigint").alias(c) for c in cols],
+    )
