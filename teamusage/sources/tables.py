@@ -111,11 +111,11 @@ class SourceTables:
         return self._frames[name]
 
     def exists(self, name: str) -> bool:
-        """Whether the source holds the table."""
+        """Whether the source holds the table (whatever its columns)."""
         if name in self._frames:
             return True
         try:
-            self.table(name)
+            self._raw(name)
             return True
         except (FileNotFoundError, AnalysisException):
             return False
