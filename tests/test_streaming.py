@@ -96,3 +96,14 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     after = bag(store.read())
     sink(second, 1)
     assert bag(store.read()) == after == collections.Counter([("a", 5), ("b", 2), (None, 7)])
+
+
+def test_stream_without_rows_leaves_an_empty_table(spark, scratch_dir):
+    src = SourceTables(spark, extract("sf0.001"))
+    landing = os.path.join(scratch_dir, "landing")
+    land(src.table("prospective_student_athlete").limit(0), landing, "part-1")
+    store = VersionedStore(spark, f"s_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "store"))
+    stream = live.stream_table(spark, os.path.join(landing, "*"), "prospective_student_athlete")
+    live.recruits_daily_stream(stream, src, store, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    assert store.read().columns == recruits.recruits_daily(src).columns
+    assert store.read().count() == 0
