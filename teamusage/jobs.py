@@ -293,8 +293,10 @@ def paperwork_totals_by_role(spark: SparkSession, source_dir: str, scope: Scope
 def filter_options(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The schools, teams and graduation years a report user may pick."""
     src = sources(spark, source_dir)
+    # The activity's schools and teams are those of the offered program
+    # pairs, which are read without the response counts.
     return reports.filter_options(
-        questionnaires.questionnaire_activity(src, scope), recruits.recruit_roster(src, scope)
+        questionnaires.offered_program_pairs(src, scope), recruits.recruit_roster(src, scope)
     )
 
 
