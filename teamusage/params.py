@@ -9,7 +9,7 @@ a comparison as text.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 def _as_date(value: dt.date | str | None) -> dt.date | None:
@@ -65,7 +65,6 @@ class Filters:
     grad_year: int | None = None
     start: dt.date | None = None
     end: dt.date | None = None
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
         if self.grad_year is not None:
