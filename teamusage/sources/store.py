@@ -172,11 +172,22 @@ class VersionedStore:
                 ledger = ledger.where(F.col("id_block").isin([r[0] for r in blocks]))
         return ledger.select("id")
 
-    def commit(self, data: DataFrame, ledger_ids: DataFrame | None = None) -> str:
+    def compact_ledger(self) -> str | None:
+        """Fold every ledger segment into one, in a new version with the same
+        data. Earlier segments stay on disk but are no longer listed."""
+        ledger = self.read_ledger()
+        if ledger is None:
+            return None
+        data = self.read()
+        return self.commit(data, ledger, replace_segments=True)
+
+    def commit(self, data: DataFrame, ledger_ids: DataFrame | None = None,
+               replace_segments: bool = False) -> str:
         """Write a new version (and a ledger segment of newly counted ids),
-        then point the table at it."""
+        then point the table at it. With ``replace_segments`` the new
+        segment replaces the listed ones instead of adding to them."""
         name = self.table.replace(".", "__")
-        segments = self._segments()
+        segments = [] if replace_segments else self._segments()
         if ledger_ids is not None:
             segment = f"s{time.time_ns()}{uuid.uuid4().hex[:8]}"
             (

@@ -81,3 +81,18 @@ def test_ledger_reads_only_touched_blocks(spark, scratch_dir):
     assert "id_block" in part and "segment" in part
     # Blocks 0 and 2 are read: all of block 0 and the filled part of block 2.
     assert ledger.count() == (1 << 20) + (3_000_000 - 2 * (1 << 20))
+
+
+def test_compacting_the_ledger_keeps_counts_and_merges(spark, scratch_dir):
+    src = SourceTables(spark, extract("sf0.001"))
+    rows = src.table("prospective_student_athlete")
+    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
+    parts = [rows.where((F.col("id") % 3) == k) for k in range(3)]
+    incremental.merge_recruits(store, parts[0], src)
+    incremental.merge_recruits(store, parts[1], src)
+    before = bag(store.read())
+    store.compact_ledger()
+    assert len(store._segments()) == 1
+    assert bag(store.read()) == before
+    after = incremental.merge_recruits(store, rows, src)
+    assert bag(after) == bag(recruits.recruits_daily(src))
