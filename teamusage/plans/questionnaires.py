@@ -152,13 +152,17 @@ def questionnaire_activity(src: SourceTables, scope: Scope = Scope()) -> DataFra
 
 def questionnaire_activity_ordered(activity: DataFrame) -> DataFrame:
     """The activity dataset with ``position`` in display order: created date,
-    then division, nulls last. Ties share no fixed order."""
+    then division, nulls last.
+
+    The display order leaves ties open; the remaining columns break them,
+    which makes positions repeatable and lets many tied rows (every team
+    without a questionnaire shares a null date) spread over several tasks.
+    """
     from teamusage.operators.ordering import with_position
 
-    return with_position(
-        activity,
-        [F.col("created_date").asc_nulls_last(), F.col("division").asc_nulls_last()],
-    ).select("position", *ACTIVITY_COLUMNS)
+    rest = [c for c in ACTIVITY_COLUMNS if c not in ("created_date", "division")]
+    order = [F.col(c).asc_nulls_last() for c in ("created_date", "division", *rest)]
+    return with_position(activity, order).select("position", *ACTIVITY_COLUMNS)
 
 
 def team_questionnaire_gaps(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
