@@ -51,15 +51,12 @@ def _sql_text(value: str) -> str:
 
 
 def publish(spark: SparkSession, df: DataFrame, table: str, root: str,
-            partition_by: list[str] | None = None,
             cluster_by: tuple[str, ...] | list[str] = ()) -> str:
     """Write ``df`` as a new version of catalog table ``table`` and point the
-    table at it. Returns the version folder."""
+    table at it. Rows are clustered by ``cluster_by`` within each file.
+    Returns the version folder."""
     path = new_version_path(root, table.replace(".", "__"))
-    writer = cluster_rows(df, cluster_by).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    cluster_rows(df, cluster_by).write.mode("errorifexists").parquet(path)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(path)}")
         spark.sql(f"REFRESH TABLE {table}")
