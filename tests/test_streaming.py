@@ -107,3 +107,26 @@ def test_stream_without_rows_leaves_an_empty_table(spark, scratch_dir):
     live.recruits_daily_stream(stream, src, store, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
     assert store.read().columns == recruits.recruits_daily(src).columns
     assert store.read().count() == 0
+
+
+def test_running_stream_keeps_the_table_current(spark, scratch_dir):
+    src = SourceTables(spark, extract("sf0.001"))
+    first, second, third = _increments(src, "recruiting_material")
+    landing = os.path.join(scratch_dir, "landing")
+    land(first, landing, "part-1")
+    store = VersionedStore(spark, f"s_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "store"))
+    stream = live.stream_table(spark, os.path.join(landing, "*"), "recruiting_material")
+    query = live.recruiting_materials_daily_stream(
+        stream, src, store, os.path.join(scratch_dir, "checkpoint"),
+        trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        seen_first = SourceTables.from_frames(spark, {**{t: src.table(t) for t in ("university", "sport_team")},
+                                                      "recruiting_material": first})
+        assert bag(store.read()) == bag(materials.recruiting_materials_daily(seen_first))
+        land(second, landing, "part-2")
+        land(third, landing, "part-3")
+        query.processAllAvailable()
+        assert bag(store.read()) == bag(materials.recruiting_materials_daily(src))
+    finally:
+        query.stop()
