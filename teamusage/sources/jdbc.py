@@ -56,6 +56,21 @@ def read_jdbc_table(spark: SparkSession, table: str, slicing_column: str = "id",
         f"(SELECT MIN({slicing_column}) AS lo, MAX({slicing_column}) AS hi FROM {name}) bounds",
         properties=props,
     ).first()
-    preds = slice_predicates(slicing_column, bounds["lo"], bounds["hi"], slices)
+    # By position: some databases return the labels upper-cased.
+    preds = slice_predicates(slicing_column, bounds[0], bounds[1], slices)
     df = spark.read.jdbc(url, name, predicates=preds, properties=props)
     return read_declared(df, schema_of(table), table)
+
+
+def extract_to_catalog(spark: SparkSession, table: str, database: str, root: str,
+                       slicing_column: str = "id", slices: int = 8,
+                       env_prefix: str = "TEAMUSAGE_DB") -> DataFrame:
+    """Copy a database table into catalog table ``database.<table>`` (a new
+    published version) and return the published rows."""
+    from teamusage.sources.catalog import ensure_database
+    from teamusage.sources.store import publish
+
+    ensure_database(spark, database)
+    qualified = f"{database}.{table}"
+    publish(spark, read_jdbc_table(spark, table, slicing_column, slices, env_prefix), qualified, root)
+    return spark.table(qualified)
