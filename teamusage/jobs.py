@@ -432,13 +432,14 @@ def recruiting_forms_upsert(spark: SparkSession, source_dir: str, scope: Scope =
 
 
 def _stream_job(spark, source_dir, purpose, table, start, scope, work, trigger):
-    """Run one dataset stream over a table file until it has processed every row."""
-    from teamusage.sources.store import VersionedStore
+    """Run one dataset stream over a table file until it has processed every
+    row; the result is kept in a month-partitioned store."""
+    from teamusage.sources.store import PartitionedStore
     from teamusage.streaming import live_tables as live
 
     root = _work(spark, purpose, work)
     src = sources(spark, source_dir)
-    store = VersionedStore(spark, _run_name(purpose), f"{root}/store")
+    store = PartitionedStore(spark, _run_name(purpose), f"{root}/store")
     live.use_rocksdb_state(spark)
     query = start(live.stream_table_file(spark, source_dir, table), src, store,
                   f"{root}/checkpoint", scope, trigger)

@@ -206,3 +206,84 @@ class VersionedStore:
         else:
             self.spark.catalog.createTable(self.table, path=location, source="parquet")
         return folder
+
+    def initialize(self, empty: DataFrame) -> None:
+        """Create the table with no rows (and ``empty``'s columns) if needed."""
+        if self.read() is None:
+            self.commit(empty)
+
+    def upsert(self, updates: DataFrame, keys) -> None:
+        """Replace the rows whose key (null equal to null) is in ``updates``."""
+        from teamusage.operators.merge import upsert_rows
+
+        self.commit(upsert_rows(self.read(), updates, keys))
+
+
+class PartitionedStore:
+    """A stored table split by month, where an upsert rewrites only the
+    months it touches.
+
+    The catalog table is partitioned by ``month`` (``yyyy-MM`` of
+    ``date_column``, or ``none`` for rows without a date) and each month has
+    its own location. An upsert writes the touched months whole to a new
+    folder, then points each touched partition at its new folder; untouched
+    months are neither read nor written. Each month switches atomically; a
+    reader between two switches of one upsert may see one month updated and
+    another not yet, each of them whole.
+    """
+
+    BUCKET = "month"
+
+    def __init__(self, spark: SparkSession, table: str, root: str,
+                 date_column: str = "created_date") -> None:
+        self.spark = spark
+        self.table = table
+        self.root = root.rstrip("/")
+        self.date_column = date_column
+
+    def _bucket(self):
+        return F.coalesce(F.date_format(F.col(self.date_column), "yyyy-MM"), F.lit("none"))
+
+    def read(self) -> DataFrame | None:
+        """The current table without its month column, or ``None`` before it exists."""
+        if not self.spark.catalog.tableExists(self.table):
+            return None
+        return self.spark.table(self.table).drop(self.BUCKET)
+
+    def initialize(self, empty: DataFrame) -> None:
+        """Create the partitioned table with ``empty``'s columns if needed."""
+        if self.spark.catalog.tableExists(self.table):
+            return
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema.fields)
+        location = f"{self.root}/{self.table.replace('.', '__')}/root"
+        self.spark.sql(
+            f"CREATE TABLE {self.table} ({cols}, {self.BUCKET} STRING) USING parquet "
+            f"PARTITIONED BY ({self.BUCKET}) LOCATION {_sql_text(location)}"
+        )
+        self.upsert(empty, [])
+
+    def upsert(self, updates: DataFrame, keys) -> None:
+        """Replace the rows whose key (null equal to null) is in ``updates``,
+        rewriting only the months the updates fall in."""
+        from teamusage.operators.merge import upsert_rows
+
+        marked = updates.withColumn(self.BUCKET, self._bucket())
+        touched = [r[0] for r in marked.select(self.BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = self.spark.table(self.table).where(F.col(self.BUCKET).isin(touched))
+        merged = upsert_rows(current, marked.select(*current.columns), keys)
+        folder = new_version_path(self.root, f"{self.table.replace('.', '__')}/months")
+        merged.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
+        existing = {
+            r[0].split("=", 1)[1]
+            for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
+        }
+        for month in touched:
+            where = f"{folder}/{self.BUCKET}={month}"
+            spec = f"PARTITION ({self.BUCKET} = {_sql_text(month)})"
+            if month in existing:
+                self.spark.sql(f"ALTER TABLE {self.table} {spec} SET LOCATION {_sql_text(where)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.table} ADD {spec} LOCATION {_sql_text(where)}")
+        self.spark.sql(f"REFRESH TABLE {self.table}")

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from teamusage.plans import incremental, materials, paperwork, questionnaires, recruiting_forms, recruits
-from teamusage.sources.store import VersionedStore
+from teamusage.sources.store import PartitionedStore, VersionedStore
 from teamusage.sources.tables import SourceTables
 from teamusage.streaming import live_tables as live
 from tests.conftest import extract
+from tests.fixture_tables import d
 
 
 def bag(df):
@@ -43,14 +44,17 @@ def _increments(src, table):
     return first, second, third
 
 
+@pytest.mark.parametrize("kind", ["versioned", "by_month"])
 @pytest.mark.parametrize("table,start,full,read", STREAMS, ids=[s[0] for s in STREAMS])
-def test_stream_with_restart_equals_batch(spark, scratch_dir, table, start, full, read):
+def test_stream_with_restart_equals_batch(spark, scratch_dir, table, start, full, read, kind):
     src = SourceTables(spark, extract("sf0.001"))
     first, second, third = _increments(src, table)
     landing = os.path.join(scratch_dir, "landing")
     land(first, landing, "part-1")
     land(second, landing, "part-2")
-    store = VersionedStore(spark, f"s_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "store"))
+    name = f"s_{uuid.uuid4().hex[:8]}"
+    store = (VersionedStore(spark, name, os.path.join(scratch_dir, "store")) if kind == "versioned"
+             else PartitionedStore(spark, name, os.path.join(scratch_dir, "store")))
     checkpoint = os.path.join(scratch_dir, "checkpoint")
 
     def run():
@@ -130,3 +134,28 @@ def test_running_stream_keeps_the_table_current(spark, scratch_dir):
         assert bag(store.read()) == bag(materials.recruiting_materials_daily(src))
     finally:
         query.stop()
+
+
+def test_month_store_rewrites_only_touched_months(spark, scratch_dir):
+    store = PartitionedStore(spark, f"s_{uuid.uuid4().hex[:8]}", scratch_dir)
+    schema = "created_date date, k string, n bigint"
+    store.initialize(spark.createDataFrame([], schema))
+    first = spark.createDataFrame([(d("2024-01-05"), "a", 1), (d("2024-02-05"), "a", 2), (None, "z", 9)], schema)
+    store.upsert(first, ["created_date", "k"])
+    locations = _partition_locations(spark, store.table)
+    store.upsert(spark.createDataFrame([(d("2024-02-05"), "a", 5)], schema), ["created_date", "k"])
+    after = _partition_locations(spark, store.table)
+    assert after["month=2024-01"] == locations["month=2024-01"]
+    assert after["month=none"] == locations["month=none"]
+    assert after["month=2024-02"] != locations["month=2024-02"]
+    assert bag(store.read()) == collections.Counter(
+        [(d("2024-01-05"), "a", 1), (d("2024-02-05"), "a", 5), (None, "z", 9)])
+
+
+def _partition_locations(spark, table):
+    out = {}
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        month = spec.split("=", 1)[1]
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION (month = '{month}')").collect()
+        out[spec] = next(r["data_type"] for r in rows if r["col_name"] == "Location")
+    return out
