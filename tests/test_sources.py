@@ -103,3 +103,16 @@ def test_jdbc_slices_cover_every_row_once(spark, slices):
     assert counted == rows.count()
     hits = rows.select(sum(F.expr(f"CASE WHEN {p} THEN 1 ELSE 0 END") for p in preds).alias("n"))
     assert hits.where("n <> 1").count() == 0
+
+
+def test_datasets_from_catalog_tables_equal_datasets_from_files(spark, scratch_dir):
+    from teamusage.plans import paperwork, questionnaires
+
+    db = f"db_{uuid.uuid4().hex[:8]}"
+    load_source_tables(spark, extract("odd"), db, os.path.join(scratch_dir, "t"),
+                       database_location=os.path.join(scratch_dir, "c"))
+    files = SourceTables(spark, extract("odd"))
+    catalog = SourceTables(spark, catalog_schema=db)
+    for build in (paperwork.paperwork_status_monthly, recruits.recruit_roster,
+                  questionnaires.questionnaire_activity):
+        assert bag(build(catalog)) == bag(build(files)), build.__name__
