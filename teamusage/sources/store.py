@@ -274,16 +274,25 @@ class PartitionedStore:
         current = self.spark.table(self.table).where(F.col(self.BUCKET).isin(touched))
         merged = upsert_rows(current, marked.select(*current.columns), keys)
         folder = new_version_path(self.root, f"{self.table.replace('.', '__')}/months")
-        merged.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
+        # One task per month writes that month's (aggregated, small) rows, so
+        # each month is one file rather than one file per task.
+        merged.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
         existing = {
             r[0].split("=", 1)[1]
             for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
         }
+        def spec(month: str) -> str:
+            return f"PARTITION ({self.BUCKET} = {_sql_text(month)})"
+
+        def where(month: str) -> str:
+            return _sql_text(f"{folder}/{self.BUCKET}={month}")
+
+        new = [m for m in touched if m not in existing]
+        if new:
+            # New months are added together, in one catalog call.
+            specs = " ".join(f"{spec(m)} LOCATION {where(m)}" for m in new)
+            self.spark.sql(f"ALTER TABLE {self.table} ADD {specs}")
         for month in touched:
-            where = f"{folder}/{self.BUCKET}={month}"
-            spec = f"PARTITION ({self.BUCKET} = {_sql_text(month)})"
             if month in existing:
-                self.spark.sql(f"ALTER TABLE {self.table} {spec} SET LOCATION {_sql_text(where)}")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.table} ADD {spec} LOCATION {_sql_text(where)}")
+                self.spark.sql(f"ALTER TABLE {self.table} {spec(month)} SET LOCATION {where(month)}")
         self.spark.sql(f"REFRESH TABLE {self.table}")
