@@ -383,14 +383,16 @@ def _median_id(df: DataFrame) -> int:
     return int(q[0]) if q else 0
 
 
-def _catch_up_job(spark, source_dir, purpose, table, merge, scope, cutoff, work):
+def _catch_up_job(spark, source_dir, purpose, table, merge, scope, cutoff, work, by_id_block=False):
     """Backfill a new store up to ``cutoff`` (default: the median id), then merge the rest."""
     from teamusage.plans.incremental import catch_up
-    from teamusage.sources.store import VersionedStore
+    from teamusage.sources.store import PartitionedStore, VersionedStore
 
     src = sources(spark, source_dir)
     rows = src.table(table)
-    store = VersionedStore(spark, _run_name(purpose), f"{_work(spark, purpose, work)}/store")
+    root = f"{_work(spark, purpose, work)}/store"
+    store = (PartitionedStore(spark, _run_name(purpose), root, by_id_block=True) if by_id_block
+             else VersionedStore(spark, _run_name(purpose), root))
     mark = cutoff if cutoff is not None else _median_id(rows)
     return catch_up(store, merge, rows, src, mark, scope)
 
@@ -428,7 +430,7 @@ def recruiting_forms_upsert(spark: SparkSession, source_dir: str, scope: Scope =
     from teamusage.plans.incremental import upsert_recruiting_forms
 
     return _catch_up_job(spark, source_dir, "recruiting_forms_upsert", "recruiting_form",
-                         upsert_recruiting_forms, scope, cutoff, work)
+                         upsert_recruiting_forms, scope, cutoff, work, by_id_block=True)
 
 
 def _stream_job(spark, source_dir, purpose, table, start, scope, work, trigger):

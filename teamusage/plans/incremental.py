@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamusage.operators.merge import merge_additive, unseen, upsert_rows
+from teamusage.operators.merge import merge_additive, unseen
 from teamusage.params import Scope
 from teamusage.plans import paperwork, questionnaires, recruiting_forms, recruits
-from teamusage.sources.store import VersionedStore
+from teamusage.sources.store import PartitionedStore, VersionedStore
 from teamusage.sources.tables import SourceTables
 
 _ACTIVITY_SUMS = (
@@ -89,11 +89,16 @@ def merge_responses(store: VersionedStore, increment: DataFrame, src: SourceTabl
     return store.read()
 
 
-def upsert_recruiting_forms(store: VersionedStore, increment: DataFrame, src: SourceTables,
-                            scope: Scope = Scope()) -> DataFrame:
-    """Upsert new ``recruiting_form`` rows by form id into the stored table."""
+def upsert_recruiting_forms(store: VersionedStore | PartitionedStore, increment: DataFrame,
+                            src: SourceTables, scope: Scope = Scope()) -> DataFrame:
+    """Upsert new ``recruiting_form`` rows by form id into the stored table.
+
+    With a ``PartitionedStore`` split by id block, only the blocks the new
+    forms fall in are read and rewritten.
+    """
     rows = recruiting_forms.placed_forms(increment, src, scope)
-    store.commit(upsert_rows(store.read(), rows, ["id"]))
+    store.initialize(rows.limit(0))
+    store.upsert(rows, ["id"])
     return store.read()
 
 

@@ -220,28 +220,35 @@ class VersionedStore:
 
 
 class PartitionedStore:
-    """A stored table split by month, where an upsert rewrites only the
-    months it touches.
-
-    The catalog table is partitioned by ``month`` (``yyyy-MM`` of
-    ``date_column``, or ``none`` for rows without a date) and each month has
-    its own location. An upsert writes the touched months whole to a new
-    folder, then points each touched partition at its new folder; untouched
-    months are neither read nor written. Each month switches atomically; a
-    reader between two switches of one upsert may see one month updated and
-    another not yet, each of them whole.
+    """A stored table split into parts, where an upsert rewrites only the
+    parts it touches.
+
+    By default the parts are months: the catalog table is partitioned by
+    ``month`` (``yyyy-MM`` of ``date_column``, or ``none`` for rows without
+    a date). ``by_id_block`` splits by blocks of consecutive ids instead, for
+    one-row-per-entity tables whose new rows carry new ids. Each part has its
+    own location. An upsert writes the touched parts whole to a new folder,
+    then points each touched partition at its new folder; untouched parts
+    are neither read nor written. Each part switches atomically; a reader
+    between two switches of one upsert may see one part updated and another
+    not yet, each of them whole. Upserts replace rows by key, so running one
+    again after a stop completes it.
     """
 
-    BUCKET = "month"
-
     def __init__(self, spark: SparkSession, table: str, root: str,
-                 date_column: str = "created_date") -> None:
+                 date_column: str = "created_date", by_id_block: bool = False) -> None:
         self.spark = spark
         self.table = table
         self.root = root.rstrip("/")
         self.date_column = date_column
+        self.by_id_block = by_id_block
+        self.BUCKET = "id_block" if by_id_block else "month"
 
     def _bucket(self):
+        if self.by_id_block:
+            return F.coalesce(
+                F.shiftright(F.col("id"), LEDGER_BLOCK_BITS).cast("string"), F.lit("none")
+            )
         return F.coalesce(F.date_format(F.col(self.date_column), "yyyy-MM"), F.lit("none"))
 
     def read(self) -> DataFrame | None:
@@ -274,8 +281,8 @@ class PartitionedStore:
         current = self.spark.table(self.table).where(F.col(self.BUCKET).isin(touched))
         merged = upsert_rows(current, marked.select(*current.columns), keys)
         folder = new_version_path(self.root, f"{self.table.replace('.', '__')}/months")
-        # One task per month writes that month's (aggregated, small) rows, so
-        # each month is one file rather than one file per task.
+        # One task per part writes that part's rows, so each part is one
+        # file rather than one file per task.
         merged.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
         existing = {
             r[0].split("=", 1)[1]

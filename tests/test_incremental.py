@@ -96,3 +96,18 @@ def test_compacting_the_ledger_keeps_counts_and_merges(spark, scratch_dir):
     assert bag(store.read()) == before
     after = incremental.merge_recruits(store, rows, src)
     assert bag(after) == bag(recruits.recruits_daily(src))
+
+
+def test_form_upsert_by_id_block_equals_rebuild(spark, scratch_dir):
+    from teamusage.sources.store import PartitionedStore
+
+    src = SourceTables(spark, extract("odd"))
+    rows = src.table("recruiting_form")
+    cutoff = int(rows.approxQuantile("id", [0.5], 0.0)[0])
+    store = PartitionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir, by_id_block=True)
+    incremental.upsert_recruiting_forms(store, rows.where(F.col("id") < cutoff), src)
+    second = rows.where(F.col("id") >= cutoff).unionByName(rows.where(F.col("id") < cutoff).limit(40))
+    incremental.upsert_recruiting_forms(store, second, src)
+    want = bag(recruiting_forms.recruiting_forms(src))
+    assert bag(store.read()) == want
+    assert bag(incremental.upsert_recruiting_forms(store, second, src)) == want
