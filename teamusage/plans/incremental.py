@@ -20,6 +20,9 @@ from teamusage.plans import paperwork, questionnaires, recruiting_forms, recruit
 from teamusage.sources.store import PartitionedStore, VersionedStore
 from teamusage.sources.tables import SourceTables
 
+# Past this many ledger segments a merge folds them into one.
+MAX_LEDGER_SEGMENTS = 64
+
 _ACTIVITY_SUMS = (
     "submitted_responses",
     "pending_questionnaires",
@@ -28,6 +31,13 @@ _ACTIVITY_SUMS = (
 )
 
 
+def _commit(store: VersionedStore, data: DataFrame, new: DataFrame) -> None:
+    """Commit merged data with the ids it counted; compact a long ledger."""
+    store.commit(data, new.select("id"))
+    if len(store.segments()) > MAX_LEDGER_SEGMENTS:
+        store.compact_ledger()
+
+
 def merge_recruits(store: VersionedStore, increment: DataFrame, src: SourceTables,
                    scope: Scope = Scope()) -> DataFrame:
     """Merge new ``prospective_student_athlete`` rows into stored daily counts."""
@@ -35,7 +45,7 @@ def merge_recruits(store: VersionedStore, increment: DataFrame, src: SourceTable
     delta = recruits.daily_counts(new, src, scope)
     data = merge_additive(store.read(), delta, recruits.DAILY_KEYS,
                           ["total_recruits", "added_through_questionnaire"])
-    store.commit(data, new.select("id"))
+    _commit(store, data, new)
     return store.read()
 
 
@@ -49,7 +59,7 @@ def merge_paperwork(store: VersionedStore, increment: DataFrame, src: SourceTabl
     new = unseen(increment, store.read_ledger(touching=increment))
     delta = paperwork.monthly_counts_raw(new, src, scope)
     data = merge_additive(store.read(), delta, paperwork.MONTHLY_KEYS, paperwork.COUNT_COLUMNS)
-    store.commit(data, new.select("id"))
+    _commit(store, data, new)
     return read_paperwork(store, scope)
 
 
@@ -85,7 +95,7 @@ def merge_responses(store: VersionedStore, increment: DataFrame, src: SourceTabl
         delta = delta.where(F.col("submitted_responses") > 0)
     merged = merge_additive(current, delta, questionnaires.ACTIVITY_KEYS, _ACTIVITY_SUMS,
                             mins=["first_submission"], maxes=["most_recent_submission"])
-    store.commit(_activity_rows(merged), new.select("id"))
+    _commit(store, _activity_rows(merged), new)
     return store.read()
 
 

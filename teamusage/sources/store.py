@@ -135,6 +135,10 @@ class VersionedStore:
     def _ledger_root(self) -> str:
         return f"{self.root}/{self.table.replace('.', '__')}/ledger"
 
+    def segments(self) -> list[str]:
+        """The ledger segments the current version lists."""
+        return self._segments()
+
     def _segments(self) -> list[str]:
         folder = self.version_folder()
         if folder is None:

@@ -92,7 +92,7 @@ def test_compacting_the_ledger_keeps_counts_and_merges(spark, scratch_dir):
     incremental.merge_recruits(store, parts[1], src)
     before = bag(store.read())
     store.compact_ledger()
-    assert len(store._segments()) == 1
+    assert len(store.segments()) == 1
     assert bag(store.read()) == before
     after = incremental.merge_recruits(store, rows, src)
     assert bag(after) == bag(recruits.recruits_daily(src))
@@ -111,3 +111,15 @@ def test_form_upsert_by_id_block_equals_rebuild(spark, scratch_dir):
     want = bag(recruiting_forms.recruiting_forms(src))
     assert bag(store.read()) == want
     assert bag(incremental.upsert_recruiting_forms(store, second, src)) == want
+
+
+def test_merges_compact_a_long_ledger(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_LEDGER_SEGMENTS", 2)
+    src = SourceTables(spark, extract("sf0.001"))
+    rows = src.table("prospective_student_athlete")
+    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
+    for k in range(3):
+        incremental.merge_recruits(store, rows.where((F.col("id") % 3) == k), src)
+    assert len(store.segments()) == 1
+    assert bag(store.read()) == bag(recruits.recruits_daily(src))
+    assert bag(incremental.merge_recruits(store, rows, src)) == bag(recruits.recruits_daily(src))
