@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 LEDGER_BLOCK_BITS = 20
 # Above this many touched blocks a merge reads the whole ledger instead.
 MAX_PRUNED_BLOCKS = 10_000
+# Id blocks of a stored one-row-per-entity table are catalog partitions, so
+# they are coarser: 2**24 consecutive ids each.
+STORE_BLOCK_BITS = 24
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -251,7 +254,7 @@ class PartitionedStore:
     def _bucket(self):
         if self.by_id_block:
             return F.coalesce(
-                F.shiftright(F.col("id"), LEDGER_BLOCK_BITS).cast("string"), F.lit("none")
+                F.shiftright(F.col("id"), STORE_BLOCK_BITS).cast("string"), F.lit("none")
             )
         return F.coalesce(F.date_format(F.col(self.date_column), "yyyy-MM"), F.lit("none"))
 
