@@ -501,3 +501,17 @@ def recruiting_forms_stream(spark: SparkSession, source_dir: str, scope: Scope =
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
+
+
+def database_extract(spark: SparkSession, table: str = "prospective_student_athlete",
+                     database: str | None = None, slicing_column: str = "id", slices: int = 8,
+                     env_prefix: str = "TEAMUSAGE_DB", work: str | None = None) -> DataFrame:
+    """Copy one source table from the operational database into a catalog
+    table, read in parallel slices of ``slicing_column``; connection
+    settings come from the environment (``<env_prefix>_URL``, ``_USER``,
+    ``_PASSWORD``, ``_DRIVER``)."""
+    from teamusage.sources.jdbc import extract_to_catalog
+
+    root = _work(spark, "database_extract", work)
+    return extract_to_catalog(spark, table, database or _run_name("usage_extract"), f"{root}/tables",
+                              slicing_column, slices, env_prefix)

@@ -116,3 +116,11 @@ def test_datasets_from_catalog_tables_equal_datasets_from_files(spark, scratch_d
     for build in (paperwork.paperwork_status_monthly, recruits.recruit_roster,
                   questionnaires.questionnaire_activity):
         assert bag(build(catalog)) == bag(build(files)), build.__name__
+
+
+def test_database_extract_needs_connection_settings(spark, monkeypatch):
+    from teamusage import jobs
+
+    monkeypatch.delenv("TEAMUSAGE_DB_URL", raising=False)
+    with pytest.raises(KeyError):
+        jobs.database_extract(spark, "coach")
