@@ -97,3 +97,12 @@ def test_filters_type_their_values():
 
 def test_default_date_range():
     assert default_date_range(dt.date(2024, 5, 30)) == (dt.date(2023, 1, 1), dt.date(2024, 6, 1))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(max_size=6)), st.one_of(st.none(), st.text(max_size=6))),
+                min_size=1, max_size=10))
+def test_full_name_matches_rule(spark, pairs):
+    df = spark.createDataFrame(pairs, "f string, l string")
+    got = [r[0] for r in df.select(full_name("f", "l")).collect()]
+    assert got == [(f or "") + " " + (l or "") for f, l in pairs]

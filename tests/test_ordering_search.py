@@ -3,6 +3,8 @@
 import collections
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from teamusage.operators.ordering import page_rows, with_position
@@ -86,3 +88,15 @@ def test_hidden_tie_breaker_spreads_identical_rows(spark):
     assert sorted(r["position"] for r in out.collect()) == list(range(1, 2001))
     ranged = df.repartitionByRange(8, F.col("v"), F.col("id"))
     assert ranged.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.sampled_from(["a", "b", None])),
+                max_size=60), st.integers(1, 9))
+def test_positions_on_random_rows(spark, rows, parts):
+    df = spark.createDataFrame(rows, "x int, y string").repartition(parts)
+    ranked = with_position(df, [F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last()]).collect()
+    assert sorted(r["position"] for r in ranked) == list(range(1, len(rows) + 1))
+    ordered = [(r["x"], r["y"]) for r in sorted(ranked, key=lambda r: r["position"])]
+    key = lambda t: ((t[0] is None, t[0] or 0), (t[1] is None, t[1] or ""))
+    assert ordered == sorted(rows, key=key)
