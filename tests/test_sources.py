@@ -124,3 +124,13 @@ def test_database_extract_needs_connection_settings(spark, monkeypatch):
     monkeypatch.delenv("TEAMUSAGE_DB_URL", raising=False)
     with pytest.raises(KeyError):
         jobs.database_extract(spark, "coach")
+
+
+def test_tables_stored_as_folders_are_read_and_listed(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "src")
+    base = SourceTables(spark, extract("sf0.001"))
+    base.table("coach").write.parquet(os.path.join(folder, "coach"))
+    base.table("sport_team").write.parquet(os.path.join(folder, "sport_team.parquet"))
+    here = SourceTables(spark, folder)
+    assert bag(here.table("coach")) == bag(base.table("coach"))
+    assert [r[0] for r in list_source_tables(spark, folder=folder).collect()] == ["sport_team", "coach"]
