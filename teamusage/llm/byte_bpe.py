@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -31,7 +30,7 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
 # A match that ends this close to a cut may be a longer one in the whole text.
 UNSURE_CHARS = 4
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,6 +66,17 @@ def vocabulary(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def packed_rows(rows: Iterable[bytes | None]) -> pa.Array:
+    """A binary column filled row by row, so that its values exist only once in memory."""
+    data, ends, known = bytearray(), [0], []
+    for row in rows:
+        data += row or b""
+        ends.append(len(data))
+        known.append(row is not None)
+    return pa.Array.from_buffers(pa.binary(), len(known), [
+        pa.py_buffer(np.packbits(known, bitorder="little")), pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data)])
+
+
 def boundaries(text: str) -> list[int]:
     """The end of each match of the split pattern."""
     return [m.end() for m in SPLIT.finditer(text)]
@@ -107,10 +117,10 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", output:
     rest = [c for c in docs.columns if c.lower() != output.lower()]
     docs = docs.select([F.col(f"`{c}`") for c in rest])
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
         pack = encoder(ranks_path).pack
-        return texts.map(lambda t: pack(SPLIT.findall(t or "")))
+        return packed_rows(pack(SPLIT.findall(t.as_py() or "")) for t in texts)
 
     is_long = F.coalesce(F.length(text_column) > chunk_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(output, packed(text_column))
@@ -124,9 +134,9 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", output:
                   text_column, F.col(chunk) * chunk_chars + 1, F.lit(chunk_chars + overlap_chars)))
               .repartition(row, chunk))
 
-    @F.pandas_udf("array<int>")
-    def ends(texts: pd.Series) -> pd.Series:
-        return texts.map(boundaries)
+    @F.arrow_udf("array<int>")
+    def ends(texts: pa.Array) -> pa.Array:
+        return pa.array([boundaries(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     def joined(table: pa.Table) -> pa.Table:
         table = table.sort_by(chunk)
@@ -147,9 +157,10 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", output:
 def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the packed ids stand for in ``output``. A
     null column of ids stays null; an unknown id fails the job."""
-    @F.pandas_udf("binary")
-    def unpacked(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def unpacked(ids: pa.Array) -> pa.Array:
         token = vocabulary(ranks_path).__getitem__
-        return ids.map(lambda x: None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())))
+        return packed_rows(None if not row.is_valid else b"".join(
+            map(token, np.frombuffer(row.as_buffer(), "<u4").tolist())) for row in ids)
 
     return docs.withColumn(output, unpacked(ids_column))

@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamusage.llm import byte_bpe, language_id, line_dedup, simhash_dedup, source_mix
+from teamusage.llm import byte_bpe, language_id, line_dedup, quality, simhash_dedup, source_mix
+
+
+GOOD = 0.7  # least quality score of a document worth keeping
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -48,6 +51,14 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier that learns from three quarters of the labelled ones."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(4, 2))
+    labels = read(spark, source_dir, "labels").where(~held_out(4, 2))
+    scores = quality.score_quality(docs, labels, kept=("held_out",))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document by a network that learns from two thirds of the labelled ones."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out(3, 1))
