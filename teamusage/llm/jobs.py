@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamusage.llm import byte_bpe, language_id, line_dedup, quality, simhash_dedup, source_mix
+from teamusage.llm import (
+    byte_bpe,
+    language_id,
+    line_dedup,
+    lm_score,
+    quality,
+    simhash_dedup,
+    source_mix,
+    vector_dedup,
+)
 
 
 GOOD = 0.7  # least quality score of a document worth keeping
@@ -71,3 +80,14 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = simhash_dedup.simhash_groups(read(spark, source_dir, "documents").select("doc_id", "text"))
     return groups.select(F.col("id").alias("doc_id"),
                          F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probabilities of every document, learned from four fifths of them."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5, 1))
+    return lm_score.lm_scores(docs)
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, within its label."""
+    return vector_dedup.vector_groups(read(spark, source_dir, "embeddings"))

@@ -92,6 +92,13 @@ class Forest:
                 self.parent[max(a, b)] = min(a, b)
                 self.kept.append((i, j))
 
+    def connect(self, rows: np.ndarray, cols: np.ndarray, near: np.ndarray, apart: np.ndarray) -> None:
+        """Add what the pairs of ``rows`` and ``cols`` that are ``near`` connect."""
+        hit = np.flatnonzero(near.any(axis=1))  # the nearest first: it connects most groups at once
+        self.add(rows[hit], cols[np.where(near[hit], apart[hit], 255).argmin(axis=1)])
+        at = np.nonzero(near & (self.roots(rows)[:, None] != self.roots(cols)[None, :]))
+        self.add(rows[at[0]], cols[at[1]])
+
     def roots(self, positions: np.ndarray) -> np.ndarray:
         return np.fromiter(map(self.root, positions.tolist()), np.int64, len(positions))
 
@@ -114,12 +121,8 @@ def forest_of(bits: np.ndarray, side: np.ndarray, guest: np.ndarray, most: int)
             near &= rows[:, None] != cols[None, :]
             if guest.any():
                 near &= ~(guest[rows][:, None] & guest[cols][None, :])
-            if not near.any():
-                continue
-            hit = np.flatnonzero(near.any(axis=1))  # the nearest first: it connects most groups at once
-            forest.add(rows[hit], cols[np.where(near[hit], apart[hit], 255).argmin(axis=1)])
-            near &= forest.roots(rows)[:, None] != forest.roots(cols)[None, :]
-            forest.add(*(x[k] for x, k in zip((rows, cols), np.nonzero(near), strict=True)))
+            if near.any():
+                forest.connect(rows, cols, near, apart)
     return forest.kept
 
 
