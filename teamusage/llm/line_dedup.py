@@ -24,12 +24,47 @@ from teamusage.llm.work import stored
 
 MIN_WORDS = 5  # shorter lines say too little to be called copies
 MIN_SIMILARITY = 0.8
-MOST_BITS = 10
+MOST_BITS = 8
 BLOCKS = 4
 NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 NO_ID = 2**63 - 1
 
 
+def words_of(line: str) -> list[bytes]:
+    """The words of a normalised line."""
+    return line.lower().encode().translate(NO_PUNCTUATION).split()
+
+
+def edits(left: list[bytes], right: list[bytes]) -> int:
+    """Fewest insertions, deletions and replacements of words between two lines.
+
+    Equal ends are cut off; the rest keeps a whole column of the edit table in
+    the bits of two numbers (Myers' algorithm), so long lines stay cheap.
+    """
+    start, stop = 0, min(len(left), len(right))
+    while start < stop and left[start] == right[start]:
+        start += 1
+    end = 0
+    while end < stop - start and left[-1 - end] == right[-1 - end]:
+        end += 1
+    left, right = left[start:len(left) - end], right[start:len(right) - end]
+    if not left or not right:
+        return len(left) + len(right)
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(left):
+        places[word] = places.get(word, 0) | 1 << i
+    full, top, distance = (1 << len(left)) - 1, 1 << len(left) - 1, len(left)
+    up, down = full, 0
+    for word in right:
+        same = places.get(word, 0)
+        across = ((same & up) + up ^ up) | same
+        more, less = down | full & ~(across | up), up & across
+        distance += bool(more & top) - bool(less & top)
+        more, less = more << 1 | 1, less << 1
+        up, down = (less | ~(same | down | more)) & full, more & (same | down) & full
+    return distance
+
+
 def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
     """``row``, ``doc_id``, ``line_no``, ``line`` (hash of the normalised line)
     and ``bits`` (its SimHash) of every line with ``min_words`` words or more."""
@@ -39,7 +74,7 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
             at, numbers, lines, words = [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
-                    found = line.lower().encode().translate(NO_PUNCTUATION).split()
+                    found = words_of(line)
                     if len(found) >= min_words:
                         at.append(i)
                         numbers.append(number)
@@ -56,17 +91,20 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """The ``links`` between lines whose texts, in lower case, have the edit
-    similarity: 1 - edits / length of the longer one."""
+    """The ``links`` between lines that have the edit similarity: 1 - edits / words of the longer one."""
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = ((words_of(a.as_py()), words_of(b.as_py())) for a, b in zip(left, right, strict=True))
+        return pa.array([edits(a, b) <= (1 - similarity) * max(len(a), len(b)) for a, b in pairs], pa.bool_())
+
     wanted = (links.select(F.col("a").alias("line")).union(links.select("b")).distinct()
               .join(lines, "line").select("line", "first.row", "first.line_no"))
     wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
     texts = (docs.select("row", "text").join(wanted, "row")
              .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
-             .select("one.line", F.lower(F.element_at("lines", F.col("one.line_no") + 1)).alias("said")))
-    pairs = (links.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-             .withColumn("most", F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity)).cast("int")))
-    return pairs.where(F.expr("levenshtein(left, right, most) >= 0")).select("a", "b")
+             .select("one.line", F.element_at("lines", F.col("one.line_no") + 1).alias("said")))
+    pairs = links.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    return pairs.where(alike("left", "right")).select("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -27,7 +27,7 @@ from teamusage.llm.work import stored
 
 MOST_WORDS = 60_000  # a word rarer than 1 in this many tokens has no symbol of its own
 MOST_NGRAMS = 1 << 19  # nor is an n-gram rarer than this kept; so each level has at most as many
-BATCH_DOCS = 2000
+BATCH_DOCS = 10_000
 RARE = 0  # the symbol of all other words
 
 
@@ -69,32 +69,43 @@ def runs_of(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.lib.stride_tricks.sliding_window_view(padded, LEVELS), known
 
 
-def count_ngrams(batches: DataFrame, symbol: dict[bytes, int]) -> DataFrame:
-    """``level``, ``gram`` (packed symbols) and ``n`` over the documents that are not held out."""
-    def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (one for batch in rows for one in batch.to_pylist()):
-            sizes, learn = np.array(row["sizes"]), ~np.array(row["held_out"], bool)
-            own = np.array([symbol.get(w, RARE) for w in row["words"]], np.uint64)
-            stream = own[np.frombuffer(row["stream"], np.uint32)[np.repeat(learn, sizes)]]
-            runs, known = runs_of(stream, sizes[learn])
-            packed = np.zeros(len(runs), np.uint64)
-            for level in range(LEVELS):
-                packed |= runs[:, LEVELS - 1 - level] << np.uint64(SYMBOL_BITS * level)
-                grams, n = np.unique(packed[known >= level], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), level, np.int32)),
-                                                  pa.array(grams.astype(np.int64)), pa.array(n)], ["level", "gram", "n"])
-
-    return batches.select("sizes", "held_out", "words", "stream").mapInArrow(
-        counted, "level int, gram long, n long").groupBy("level", "gram").agg(F.sum("n").alias("n"))
-
-
 def fit(batches: DataFrame, symbol: dict[bytes, int], tokens: int) -> bytes:
-    """The trie of all n-grams that make up at least 1 in ``MOST_NGRAMS`` of all tokens."""
-    kept = count_ngrams(batches, symbol).where(F.col("n") * MOST_NGRAMS >= tokens).toArrow()
-    level, gram, n = (kept[c].to_numpy() for c in ("level", "gram", "n"))
-    order = np.argsort(gram)
-    level, gram, n = level[order], gram[order].astype(np.uint64), n[order]
-    return build([(gram[level == k], n[level == k]) for k in range(LEVELS) if (level == k).any()])
+    """The trie of all n-grams that make up at least 1 in ``MOST_NGRAMS`` of the
+    tokens of documents that are not held out.
+
+    An n-gram is no more frequent than its parts, so each level counts only
+    those whose first and last symbols the level before it kept.
+    """
+    levels: list[tuple[np.ndarray, np.ndarray]] = []
+    for level in range(LEVELS):
+        before = levels[-1][0] if levels else None
+
+        def counted(rows: Iterator[pa.RecordBatch], level=level, before=before) -> Iterator[pa.RecordBatch]:
+            for row in (one for batch in rows for one in batch.to_pylist()):
+                sizes, learn = np.array(row["sizes"]), ~np.array(row["held_out"], bool)
+                if not learn.any():
+                    continue
+                own = np.array([symbol.get(w, RARE) for w in row["words"]], np.uint64)
+                stream = own[np.frombuffer(row["stream"], np.uint32)[np.repeat(learn, sizes)]]
+                runs, known = runs_of(stream, sizes[learn])
+                whole = np.flatnonzero(known >= level)
+                packed = np.zeros(len(whole), np.uint64)
+                for place in range(level + 1):
+                    packed |= runs[whole, LEVELS - 1 - place] << np.uint64(SYMBOL_BITS * place)
+                if before is not None:
+                    first, last = packed >> np.uint64(SYMBOL_BITS), packed & np.uint64((1 << SYMBOL_BITS * level) - 1)
+                    packed = packed[np.isin(first, before) & np.isin(last, before)]
+                grams, n = np.unique(packed, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
+
+        counts = batches.select("sizes", "held_out", "words", "stream").mapInArrow(counted, "gram long, n long")
+        kept = counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") * MOST_NGRAMS >= tokens).toArrow()
+        grams, n = kept["gram"].to_numpy().astype(np.uint64), kept["n"].to_numpy()
+        if not len(grams):
+            break
+        order = np.argsort(grams)
+        levels.append((grams[order], n[order]))
+    return build(levels)
 
 
 def lm_scores(docs: DataFrame) -> DataFrame:
@@ -117,7 +128,7 @@ def lm_scores(docs: DataFrame) -> DataFrame:
     rare, once = known.where(~frequent).agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") == 1, 1))).first()
     symbol = {r.word: i for i, r in enumerate(known.where(frequent).orderBy("word").select("word").collect(), RARE + 1)}
     trie = docs.sparkSession.sparkContext.broadcast((fit(batches, symbol, n), symbol))
-    unseen = (once + 1) / (rare + 1)
+    unseen = (once + 1) / (rare + once + 2)
     floor = np.log10(n + 0.5 * (distinct + 1))
 
     @F.arrow_udf("int")

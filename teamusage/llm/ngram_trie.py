@@ -20,7 +20,7 @@ import numpy as np
 LEVELS = 3
 SYMBOL_BITS = 16
 CAUTION = 20
-AT_ONCE = 50_000
+AT_ONCE = 200_000
 LOW_BITS = 8
 WORD_BITS = 64
 BINS_PER_UNIT = 20  # a log10 probability is kept to 1/20, down to -12.7
@@ -135,14 +135,17 @@ class Trie:
 
 
     def log10_of_runs(self, runs: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """``log10`` of many rows, each distinct one looked up once, some at a time."""
-        keys = known.astype(np.uint64) << np.uint64(SYMBOL_BITS * LEVELS)
-        for place in range(LEVELS):
-            used = np.where(known >= place, runs[:, LEVELS - 1 - place], 0).astype(np.uint64)
-            keys |= used << np.uint64(SYMBOL_BITS * place)
-        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        parts = [self.log10(runs[some], known[some]) for some in np.array_split(first, len(first) // AT_ONCE + 1)]
-        return np.concatenate(parts)[at]
+        """``log10`` of many rows, some at a time; of those, each distinct one is looked up once."""
+        out = np.empty(len(runs))
+        for i in range(0, len(runs), AT_ONCE):
+            part, held = runs[i:i + AT_ONCE], known[i:i + AT_ONCE]
+            keys = held.astype(np.uint64) << np.uint64(SYMBOL_BITS * LEVELS)
+            for place in range(LEVELS):
+                used = np.where(held >= place, part[:, LEVELS - 1 - place], 0).astype(np.uint64)
+                keys |= used << np.uint64(SYMBOL_BITS * place)
+            _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+            out[i:i + AT_ONCE] = self.log10(part[first], held[first])[at]
+        return out
 
 
 @lru_cache(maxsize=1)

@@ -1,8 +1,22 @@
-from teamusage.llm.line_dedup import drop_repeated_lines
+import random
+
+from teamusage.llm.line_dedup import drop_repeated_lines, edits
 
 LONG = "the quick brown fox jumps over the lazy dog near the old stone bridge at noon today"
 
 
+def test_edits_equal_the_plain_table():
+    rng = random.Random(8)
+    for _ in range(300):
+        a, b = ([rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randint(0, 90))] for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert edits(a, b) == row[-1]
+
+
 def test_first_of_similar_lines_stays(spark):
     edited = LONG.replace("noon", "dawn")
     rows = [
