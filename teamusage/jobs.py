@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamusage.params import Filters, Scope
 from teamusage.plans import (
+    activity_logs,
     approx,
     eligibility,
     materials,
@@ -29,7 +30,9 @@ from teamusage.sources.tables import SourceTables
 
 
 def sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    """The source tables in ``source_dir``."""
+    """The source tables in folder ``source_dir``, or in a catalog schema given as ``catalog:<schema>``."""
+    if source_dir.startswith("catalog:"):
+        return SourceTables(spark, catalog_schema=source_dir.removeprefix("catalog:"))
     return SourceTables(spark, source_dir)
 
 
@@ -120,9 +123,9 @@ def response_submission_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return questionnaires.response_submission_days(sources(spark, source_dir))
 
 
-def creator_role_recode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw and display creator role of every distinct recruiting form."""
-    return rforms.creator_role_recode(sources(spark, source_dir))
+def creator_role_recode(spark: SparkSession, source_dir: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Raw and display creator role of every distinct recruiting form; ``mapping`` replaces the default labels."""
+    return rforms.creator_role_recode(sources(spark, source_dir), mapping)
 
 
 def acknowledged_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,6 +303,28 @@ def filter_options(spark: SparkSession, source_dir: str, scope: Scope = Scope())
     )
 
 
+# Activity logs and recruit entries.
+
+def activity_log_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per activity log with submitter, approver and the athletes' answers."""
+    return activity_logs.activity_log_detail(sources(spark, source_dir))
+
+
+def activity_log_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams and activity logs per school, division and survey setting."""
+    return activity_logs.activity_log_adoption(sources(spark, source_dir))
+
+
+def open_activity_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity logs that wait for submission or a decision, with the athletes still to confirm."""
+    return activity_logs.open_activity_logs(sources(spark, source_dir))
+
+
+def repeated_recruits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recruits probably entered more than once at a school."""
+    return quality.repeated_recruits(sources(spark, source_dir))
+
+
 # Browsable raw tables.
 
 def roster_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(), text: str = "",
@@ -341,6 +366,13 @@ def _run_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def _store_name(prefix: str, root: str) -> str:
+    """The catalog name of the store in folder ``root``: the same in every run."""
+    import hashlib
+
+    return f"{prefix}_{hashlib.sha256(root.encode()).hexdigest()[:10]}"
+
+
 def source_tables_load(spark: SparkSession, source_dir: str, database: str | None = None,
                        work: str | None = None) -> DataFrame:
     """Land the source files as typed catalog tables; one row per table."""
@@ -352,9 +384,11 @@ def source_tables_load(spark: SparkSession, source_dir: str, database: str | Non
 
 
 def list_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The source tables present in ``source_dir``."""
+    """The source tables present in ``source_dir`` (a folder or ``catalog:<schema>``)."""
     from teamusage.sources.catalog import list_source_tables as listing
 
+    if source_dir.startswith("catalog:"):
+        return listing(spark, database=source_dir.removeprefix("catalog:"))
     return listing(spark, folder=source_dir)
 
 
@@ -384,15 +418,16 @@ def _median_id(df: DataFrame) -> int:
 
 
 def _catch_up_job(spark, source_dir, purpose, table, merge, scope, cutoff, work, by_id_block=False):
-    """Backfill a new store up to ``cutoff`` (default: the median id), then merge the rest."""
+    """Backfill a new store up to ``cutoff`` (default: the median id), then merge the
+    rest. With the ``work`` folder of an earlier run, merge only what is new."""
     from teamusage.plans.incremental import catch_up
     from teamusage.sources.store import PartitionedStore, VersionedStore
 
     src = sources(spark, source_dir)
     rows = src.table(table)
     root = f"{_work(spark, purpose, work)}/store"
-    store = (PartitionedStore(spark, _run_name(purpose), root, by_id_block=True) if by_id_block
-             else VersionedStore(spark, _run_name(purpose), root))
+    name = _store_name(purpose, root)
+    store = PartitionedStore(spark, name, root, by_id_block=True) if by_id_block else VersionedStore(spark, name, root)
     mark = cutoff if cutoff is not None else _median_id(rows)
     return catch_up(store, merge, rows, src, mark, scope)
 
@@ -441,7 +476,7 @@ def _stream_job(spark, source_dir, purpose, table, start, scope, work, trigger):
 
     root = _work(spark, purpose, work)
     src = sources(spark, source_dir)
-    store = PartitionedStore(spark, _run_name(purpose), f"{root}/store")
+    store = PartitionedStore(spark, _store_name(purpose, root), f"{root}/store")
     live.use_rocksdb_state(spark)
     query = start(live.stream_table_file(spark, source_dir, table), src, store,
                   f"{root}/checkpoint", scope, trigger)

@@ -21,14 +21,14 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """``df`` plus a 1-based ``BIGINT`` position in ``order``.
 
     Rows that tie on every key receive consecutive positions in no fixed
-    order; the set of positions is always exactly ``1..count``. The counts
-    and the rows come from the same range shuffle (Spark reuses the
-    exchange), so both see the same partition of every row.
+    order; the set of positions is always exactly ``1..count``. The sorted
+    rows are checkpointed once with their partition number, and both the
+    counts and the rows come from that copy.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     indexed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    )
+    ).checkpoint()
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

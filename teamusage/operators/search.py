@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamusage.functions.text import text_form
-from teamusage.operators.ordering import page_rows, with_position
 
 
 def matches_text(columns: Sequence[str], text: str) -> Column:
@@ -37,12 +36,15 @@ def table_search(
 
     Rows sort by ``order_by`` and then by the remaining columns in column
     order, all ascending with nulls last. ``hidden`` columns are neither
-    searched nor returned; they only break ties last, so that many
-    identical visible rows can still be spread over several tasks.
+    searched nor returned; they only break ties last.
     """
     cols = [c for c in df.columns if c not in hidden]
     first = list(order_by or cols[:1])
     keys = first + [c for c in cols if c not in first] + list(hidden)
     order = [F.col(c).asc_nulls_last() for c in keys]
-    ranked = with_position(df.where(matches_text(cols, text)), order, name)
-    return page_rows(ranked, page, size, name).select(name, *cols)
+    if page < 0 or size < 0:
+        raise ValueError("page and size must not be negative")
+    # Spark keeps only the first rows of each task to find one page; the page is numbered afterwards.
+    shown = df.where(matches_text(cols, text)).orderBy(*order).offset(page * size).limit(size)
+    place = F.row_number().over(Window.orderBy(*order)) + F.lit(page * size)
+    return shown.withColumn(name, place.cast("bigint")).select(name, *cols)

@@ -55,9 +55,20 @@ class Scope:
         object.__setattr__(self, "excluded_ids", tuple(int(i) for i in self.excluded_ids))
 
 
+class _Nothing:
+    """The type of ``NOTHING``."""
+
+    def __repr__(self) -> str:
+        return "NOTHING"
+
+
+# A filter value that no row has: what a report uses when there is nothing to pick.
+NOTHING = _Nothing()
+
+
 @dataclass(frozen=True)
 class Filters:
-    """Report filters. A value left as ``None`` does not restrict."""
+    """Report filters. A value left as ``None`` does not restrict; ``NOTHING`` matches no row."""
 
     school: str | None = None
     team: str | None = None
@@ -67,7 +78,7 @@ class Filters:
     end: dt.date | None = None
 
     def __post_init__(self) -> None:
-        if self.grad_year is not None:
+        if self.grad_year is not None and self.grad_year is not NOTHING:
             object.__setattr__(self, "grad_year", int(self.grad_year))
         object.__setattr__(self, "start", _as_date(self.start))
         object.__setattr__(self, "end", _as_date(self.end))

@@ -25,28 +25,13 @@ LG_K = 12
 
 
 def recruits_daily_approx(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
-    """Daily recruits per school and team with an estimated distinct count.
-
-    Recruits are sketched per day, school, team and coach first, so the
-    coach check joins one sketch per group instead of every recruit.
-    """
-    per_coach = (
-        placed_recruits(src.table("prospective_student_athlete"), src, scope)
-        .groupBy(day_bucket("created_at").alias("created_date"), "school", "team",
-                 "recruitment_coach_id")
-        .agg(
-            F.hll_sketch_agg("id", LG_K).alias("sketch"),
-            count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias("added"),
-        )
-    )
-    return (
-        with_known_coach(per_coach, src)
-        .groupBy("created_date", "school", "team")
-        .agg(
-            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0))
-            .cast("bigint").alias("total_recruits_estimate"),
-            F.sum("added").cast("bigint").alias("added_through_questionnaire"),
-        )
+    """Daily recruits per school and team with an estimated distinct count:
+    one sketch per day, school and team."""
+    kept = with_known_coach(placed_recruits(src.table("prospective_student_athlete"), src, scope), src)
+    return kept.groupBy(day_bucket("created_at").alias("created_date"), "school", "team").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", LG_K)), F.lit(0))
+        .cast("bigint").alias("total_recruits_estimate"),
+        count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias("added_through_questionnaire"),
     )
 
 

@@ -20,9 +20,6 @@ from teamusage.plans import paperwork, questionnaires, recruiting_forms, recruit
 from teamusage.sources.store import PartitionedStore, VersionedStore
 from teamusage.sources.tables import SourceTables
 
-# Past this many ledger segments a merge folds them into one.
-MAX_LEDGER_SEGMENTS = 64
-
 _ACTIVITY_SUMS = (
     "submitted_responses",
     "pending_questionnaires",
@@ -32,10 +29,8 @@ _ACTIVITY_SUMS = (
 
 
 def _commit(store: VersionedStore, data: DataFrame, new: DataFrame) -> None:
-    """Commit merged data with the ids it counted; compact a long ledger."""
+    """Commit merged data with the ids it counted."""
     store.commit(data, new.select("id"))
-    if len(store.segments()) > MAX_LEDGER_SEGMENTS:
-        store.compact_ledger()
 
 
 def merge_recruits(store: VersionedStore, increment: DataFrame, src: SourceTables,
@@ -116,6 +111,12 @@ def catch_up(store: VersionedStore, merge, table: DataFrame, src: SourceTables,
              scope: Scope = Scope()) -> DataFrame:
     """Build a store from the rows of ``table`` with id below ``cutoff``,
     then merge the rest: the way a store is backfilled up to an id mark
-    and brought current from there."""
+    and brought current from there. A store that exists only gets the rows
+    that it lacks."""
+    stored = store.read()
+    if stored is not None:
+        if isinstance(store, PartitionedStore):
+            table = table.join(stored.select("id"), "id", "left_anti").select(table.columns)
+        return merge(store, table, src, scope)
     merge(store, table.where(F.col("id") < F.lit(cutoff)), src, scope)
     return merge(store, table.where(F.col("id") >= F.lit(cutoff)), src, scope)

@@ -42,43 +42,18 @@ def placed_recruits(recruits: DataFrame, src: SourceTables, scope: Scope) -> Dat
     ).join(team_dim(src), F.col("sport_team_id") == F.col("team_id"))
 
 
-def coach_ids(src: SourceTables) -> DataFrame:
-    """Distinct coach ids as ``recruitment_coach_id``."""
-    return src.table("coach").select(F.col("id").alias("recruitment_coach_id")).distinct()
-
-
 def with_known_coach(df: DataFrame, src: SourceTables) -> DataFrame:
-    """Rows whose coach exists. A coach table within the broadcast bound is
-    broadcast; otherwise ``df`` should already be aggregated per coach, and
-    the check is an inner join with the distinct coach ids (a semi join
-    would be pushed below the aggregate and shuffle every recruit)."""
-    if src.is_small("coach"):
-        return df.join(F.broadcast(coach_ids(src)), "recruitment_coach_id", "left_semi")
-    return df.join(coach_ids(src), "recruitment_coach_id")
+    """Rows whose coach exists."""
+    coaches = src.table("coach").select(F.col("id").alias("recruitment_coach_id"))
+    return df.join(coaches, "recruitment_coach_id", "left_semi")
 
 
 def daily_counts(recruits: DataFrame, src: SourceTables, scope: Scope) -> DataFrame:
     """Daily recruit counts from rows of ``prospective_student_athlete``."""
-    placed = placed_recruits(recruits, src, scope).withColumn(
-        "created_date", day_bucket("created_at")
-    )
-    measures = [
+    placed = with_known_coach(placed_recruits(recruits, src, scope), src)
+    return placed.groupBy(day_bucket("created_at").alias("created_date"), "school", "team").agg(
         F.count_distinct("id").alias("total_recruits"),
-        count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias(
-            "added_through_questionnaire"
-        ),
-    ]
-    if src.is_small("coach"):
-        return with_known_coach(placed, src).groupBy(*DAILY_KEYS).agg(*measures)
-    # Each recruit id is one row with one coach, so per-coach counts add up.
-    per_coach = placed.groupBy(*DAILY_KEYS, "recruitment_coach_id").agg(*measures)
-    return (
-        with_known_coach(per_coach, src)
-        .groupBy(*DAILY_KEYS)
-        .agg(
-            F.sum("total_recruits").cast("bigint").alias("total_recruits"),
-            F.sum("added_through_questionnaire").cast("bigint").alias("added_through_questionnaire"),
-        )
+        count_when(is_true("is_added_through_questionnaire"), F.col("id")).alias("added_through_questionnaire"),
     )
 
 

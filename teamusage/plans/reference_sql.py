@@ -46,4 +46,4 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)[1]}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {ctes}\nFROM (\n{body}\n)"

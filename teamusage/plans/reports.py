@@ -15,17 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamusage.operators.aggregates import count_distinct_with_null, grand_total, sum_by
-from teamusage.params import Filters
+from teamusage.params import NOTHING, Filters
 from teamusage.plans.paperwork import STATUS_COLUMNS
 
 
 def filter_equals(df: DataFrame, **values: object) -> DataFrame:
-    """AND of exact equalities; ``None`` values are skipped."""
+    """AND of exact equalities; ``None`` values are skipped, ``NOTHING`` matches no row."""
     cond: Column | None = None
     for col, value in values.items():
         if value is None:
             continue
-        c = F.col(col) == F.lit(value)
+        c = F.lit(False) if value is NOTHING else F.col(col) == F.lit(value)
         cond = c if cond is None else cond & c
     return df if cond is None else df.where(cond)
 

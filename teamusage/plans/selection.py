@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamusage.params import Filters, default_date_range
+from teamusage.params import NOTHING, Filters, default_date_range
 
 
 def opening_selection(activity: DataFrame, daily: DataFrame, roster: DataFrame) -> DataFrame:
@@ -56,10 +56,10 @@ def opening_selection(activity: DataFrame, daily: DataFrame, roster: DataFrame)
 
 def default_filters(activity: DataFrame, daily: DataFrame, roster: DataFrame,
                     role: str = "SA") -> Filters:
-    """The opening selection of the dashboard, resolved with one small query."""
+    """The opening selection of the dashboard, resolved with one small query.
+    What cannot be picked matches nothing."""
     row = opening_selection(activity, daily, roster).first()
     start, end = default_date_range()
-    if row is None:
-        return Filters(role=role, start=start, end=end)
-    return Filters(school=row["school"], team=row["team"], role=role, grad_year=row["grad_year"],
-                   start=start, end=end)
+    picks = row.asDict() if row else {}
+    school, team, year = (NOTHING if picks.get(k) is None else picks[k] for k in ("school", "team", "grad_year"))
+    return Filters(school=school, team=team, role=role, grad_year=year, start=start, end=end)

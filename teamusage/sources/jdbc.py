@@ -20,7 +20,8 @@ from teamusage.sources.tables import read_declared
 def connection_from_env(prefix: str = "TEAMUSAGE_DB") -> tuple[str, dict[str, str]]:
     """JDBC URL and properties from environment variables."""
     url = os.environ[f"{prefix}_URL"]
-    props = {}
+    # Wall-clock times stay as they are, and rows arrive in batches instead of all at once.
+    props = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
     if os.environ.get(f"{prefix}_USER"):
         props["user"] = os.environ[f"{prefix}_USER"]
     if os.environ.get(f"{prefix}_PASSWORD"):

@@ -16,14 +16,13 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ledger ids are stored in blocks of 2**20 consecutive ids (one folder per
 # block), so a merge reads only the blocks its new rows fall in.
 LEDGER_BLOCK_BITS = 20
-# Above this many touched blocks a merge reads the whole ledger instead.
-MAX_PRUNED_BLOCKS = 10_000
 # Id blocks of a stored one-row-per-entity table are catalog partitions, so
 # they are coarser: 2**24 consecutive ids each.
 STORE_BLOCK_BITS = 24
@@ -80,26 +79,33 @@ def materialize(df: DataFrame, path: str,
                 cluster_by: tuple[str, ...] | list[str] = ("school", "team")) -> DataFrame:
     """Store a dataset once in folder ``path`` (Parquet) and read it back.
 
-    Each write adds a new ``version=`` partition; readers (this function and
-    ``read_materialized``) see only the newest complete one, so writing
-    again replaces the earlier copy without deleting anything in the folder.
-    Rows are clustered by ``cluster_by`` within each file. Reports reading
-    the returned frame prune columns and push filters to the stored files.
+    Writing again replaces the earlier copy; readers who must never see a
+    half-written one should use ``publish``. Rows are clustered by
+    ``cluster_by`` within each file. Reports reading the returned frame prune
+    columns and push filters to the stored files.
     """
-    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-    stored = cluster_rows(df, cluster_by).withColumn("version", F.lit(version))
-    stored.write.mode("append").partitionBy("version").parquet(path)
-    return read_materialized(df.sparkSession, path, df.schema)
+    cluster_rows(df, cluster_by).write.mode("overwrite").parquet(path)
+    return read_materialized(df.sparkSession, path)
 
 
-def read_materialized(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest copy stored in ``path`` by ``materialize``."""
-    stored = spark.read.parquet(path)
-    newest = stored.select(F.max("version")).first()[0]
-    out = stored.where(F.col("version") == F.lit(newest)).drop("version")
-    if schema is not None:
-        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return out
+def read_materialized(spark: SparkSession, path: str) -> DataFrame:
+    """The copy stored in ``path`` by ``materialize``."""
+    return spark.read.parquet(path)
+
+
+def _note_places(spark: SparkSession, path: str, places: dict[str, str]) -> None:
+    """Add to a store's record of where the current copy of each part lies."""
+    rows = [(part, place, time.time_ns()) for part, place in places.items()]
+    spark.createDataFrame(rows, "part STRING, place STRING, at BIGINT").coalesce(1).write.mode("append").parquet(path)
+
+
+def _read_places(spark: SparkSession, path: str) -> dict[str, str]:
+    """The last recorded place of each part; empty if nothing was recorded."""
+    try:
+        noted = spark.read.schema("part STRING, place STRING, at BIGINT").parquet(path)
+    except AnalysisException:
+        return {}
+    return {r[0]: r[1] for r in noted.groupBy("part").agg(F.max_by("place", "at")).collect()}
 
 
 class VersionedStore:
@@ -124,7 +130,11 @@ class VersionedStore:
     def version_folder(self) -> str | None:
         """The folder of the current version, or ``None`` before the first commit."""
         if not self.spark.catalog.tableExists(self.table):
-            return None
+            # Another session's catalog may not know the table: its folder does.
+            places = _read_places(self.spark, self._places())
+            if not places:
+                return None
+            self.spark.catalog.createTable(self.table, path=places["data"], source="parquet")
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").collect()
         location = next(r["data_type"] for r in rows if r["col_name"] == "Location")
         return location.rstrip("/").rsplit("/", 1)[0]
@@ -135,6 +145,9 @@ class VersionedStore:
             return None
         return self.spark.table(self.table)
 
+    def _places(self) -> str:
+        return f"{self.root}/{self.table.replace('.', '__')}/places"
+
     def _ledger_root(self) -> str:
         return f"{self.root}/{self.table.replace('.', '__')}/ledger"
 
@@ -155,9 +168,8 @@ class VersionedStore:
         The ledger is one folder partitioned by segment (one per merge) and
         id block; only segments listed by the current version count. With
         ``touching`` (rows with an ``id``), only the blocks those ids fall in
-        are read: new rows mostly carry new ids, so partition pruning skips
-        most of a large ledger. The touched block numbers come from a bounded
-        query; past the bound the whole ledger is read.
+        are read, from the least to the greatest: new rows mostly carry new
+        ids, so partition pruning skips most of a large ledger.
         """
         segments = self._segments()
         if not segments:
@@ -168,12 +180,11 @@ class VersionedStore:
             .where(F.col("segment").isin(segments))
         )
         if touching is not None:
-            blocks = (
-                touching.select(F.shiftright("id", LEDGER_BLOCK_BITS).alias("id_block"))
-                .where(F.col("id_block").isNotNull()).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
-            )
-            if len(blocks) <= MAX_PRUNED_BLOCKS:
-                ledger = ledger.where(F.col("id_block").isin([r[0] for r in blocks]))
+            block = F.shiftright("id", LEDGER_BLOCK_BITS)
+            least, most = touching.agg(F.min(block), F.max(block)).first()
+            if least is None:
+                return ledger.where(F.lit(False)).select("id")
+            ledger = ledger.where(F.col("id_block").between(least, most))
         return ledger.select("id")
 
     def compact_ledger(self) -> str | None:
@@ -197,7 +208,7 @@ class VersionedStore:
             (
                 ledger_ids.select(
                     "id", F.shiftright("id", LEDGER_BLOCK_BITS).alias("id_block")
-                ).write.mode("errorifexists").partitionBy("id_block")
+                ).repartitionByRange("id").write.mode("errorifexists").partitionBy("id_block")
                 .parquet(f"{self._ledger_root()}/segment={segment}")
             )
             segments.append(segment)
@@ -207,6 +218,7 @@ class VersionedStore:
             f"{folder}/segments"
         )
         location = f"{folder}/data"
+        _note_places(self.spark, self._places(), {"data": location})
         if self.spark.catalog.tableExists(self.table):
             self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {_sql_text(location)}")
             self.spark.sql(f"REFRESH TABLE {self.table}")
@@ -251,6 +263,9 @@ class PartitionedStore:
         self.by_id_block = by_id_block
         self.BUCKET = "id_block" if by_id_block else "month"
 
+    def _places(self) -> str:
+        return f"{self.root}/{self.table.replace('.', '__')}/places"
+
     def _bucket(self):
         if self.by_id_block:
             return F.coalesce(
@@ -259,9 +274,12 @@ class PartitionedStore:
         return F.coalesce(F.date_format(F.col(self.date_column), "yyyy-MM"), F.lit("none"))
 
     def read(self) -> DataFrame | None:
-        """The current table without its month column, or ``None`` before it exists."""
+        """The current table without its part column, or ``None`` before it exists."""
         if not self.spark.catalog.tableExists(self.table):
-            return None
+            places = _read_places(self.spark, self._places())
+            if not places:
+                return None
+            self.initialize(self.spark.read.parquet(next(iter(places.values()))).limit(0))
         return self.spark.table(self.table).drop(self.BUCKET)
 
     def initialize(self, empty: DataFrame) -> None:
@@ -274,6 +292,11 @@ class PartitionedStore:
             f"CREATE TABLE {self.table} ({cols}, {self.BUCKET} STRING) USING parquet "
             f"PARTITIONED BY ({self.BUCKET}) LOCATION {_sql_text(location)}"
         )
+        # Another session's catalog may have known the table: its folder has where the parts lie.
+        if places := _read_places(self.spark, self._places()):
+            self.spark.sql(f"ALTER TABLE {self.table} ADD " + " ".join(
+                f"PARTITION ({self.BUCKET} = {_sql_text(part)}) LOCATION {_sql_text(place)}"
+                for part, place in places.items()))
         self.upsert(empty, [])
 
     def upsert(self, updates: DataFrame, keys) -> None:
@@ -288,9 +311,8 @@ class PartitionedStore:
         current = self.spark.table(self.table).where(F.col(self.BUCKET).isin(touched))
         merged = upsert_rows(current, marked.select(*current.columns), keys)
         folder = new_version_path(self.root, f"{self.table.replace('.', '__')}/months")
-        # One task per part writes that part's rows, so each part is one
-        # file rather than one file per task.
-        merged.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
+        # Ranges of part and key: a part is few files, and a large one is written by many tasks.
+        merged.repartitionByRange(self.BUCKET, *(keys or merged.columns[:1])).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
         existing = {
             r[0].split("=", 1)[1]
             for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
@@ -301,6 +323,7 @@ class PartitionedStore:
         def where(month: str) -> str:
             return _sql_text(f"{folder}/{self.BUCKET}={month}")
 
+        _note_places(self.spark, self._places(), {m: f"{folder}/{self.BUCKET}={m}" for m in touched})
         new = [m for m in touched if m not in existing]
         if new:
             # New months are added together, in one catalog call.

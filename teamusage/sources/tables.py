@@ -13,9 +13,19 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    IntegerType,
+    LongType,
+    NullType,
+    NumericType,
+    ShortType,
+    StringType,
+    StructType,
+)
 
 from teamusage.schemas import schema_of
 
@@ -31,20 +41,34 @@ class MissingColumnsError(ValueError):
     """A source table lacks one or more declared columns."""
 
 
+def _fitted(name: str, given: DataType, wanted: DataType) -> Column:
+    """The column as ``wanted``; a value that the cast would lose or change raises an error."""
+    column = F.col(f"`{name}`")
+    same = given == wanted or isinstance(given, NullType) or isinstance(wanted, StringType)
+    if same or isinstance(given, (ByteType, ShortType, IntegerType)) and isinstance(wanted, LongType):
+        return column.cast(wanted)
+    cast = column.try_cast(wanted)
+    wrong = cast.isNull()
+    if isinstance(given, NumericType) and isinstance(wanted, NumericType):
+        wrong = wrong | (cast.cast(given) != column)
+    said = F.concat(F.lit(f"{name}: value does not fit {wanted.simpleString()}: "), column.cast("string"))
+    return F.when(column.isNotNull() & wrong, F.raise_error(said).cast(wanted)).otherwise(cast)
+
+
 def read_declared(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
     """Select the declared columns of ``df`` by name and cast them.
 
-    Raises ``MissingColumnsError`` when a declared column is absent. With
-    ANSI mode (Spark's default) a value that does not fit its type fails the
-    job instead of turning into null.
+    Raises ``MissingColumnsError`` when a declared column is absent. A value
+    that does not fit its type (a fractional id, text that is no number) fails
+    the job, with ANSI mode on or off.
     """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks declared columns {missing}")
-    return df.select(
-        *[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    kinds = {c: df.schema[c].dataType for c in df.columns}
+    return df.select(*[_fitted(present[f.name.lower()], kinds[present[f.name.lower()]], f.dataType).alias(f.name)
+                       for f in schema.fields])
 
 
 class SourceTables:

@@ -23,6 +23,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

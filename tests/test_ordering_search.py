@@ -100,3 +100,13 @@ def test_positions_on_random_rows(spark, rows, parts):
     ordered = [(r["x"], r["y"]) for r in sorted(ranked, key=lambda r: r["position"])]
     key = lambda t: ((t[0] is None, t[0] or 0), (t[1] is None, t[1] or ""))
     assert ordered == sorted(rows, key=key)
+
+
+def test_reports_are_empty_when_nothing_can_be_picked(spark):
+    from teamusage import jobs
+    from teamusage.params import Scope
+
+    none = Scope(plan="NO SUCH PLAN")
+    assert jobs.recruit_lookup(spark, extract("sf0.001"), scope=none).count() == 0
+    assert jobs.recruits_by_team(spark, extract("sf0.001"), scope=none).count() == 0
+    assert set(jobs.paperwork_totals(spark, extract("sf0.001"), scope=none).first()) == {0}

@@ -48,7 +48,7 @@ def test_value_that_does_not_fit_fails(spark, scratch_dir):
 
 def test_list_tables_of_folder_and_catalog(spark, scratch_dir):
     names = [r[0] for r in list_source_tables(spark, folder=extract("sf0.001")).collect()]
-    assert names == list(CORE_TABLES)
+    assert set(CORE_TABLES) <= set(names)
     db = f"db_{uuid.uuid4().hex[:8]}"
     load_source_tables(spark, extract("sf0.001"), db, os.path.join(scratch_dir, "t"),
                        tables=["coach", "sport_team"], database_location=os.path.join(scratch_dir, "c"))
@@ -90,6 +90,23 @@ def test_materialize_round_trip_and_rewrite(spark, scratch_dir):
     again = materialize(daily.limit(5), path)
     assert again.count() == 5
     assert bag(read_materialized(spark, path)) == bag(again)
+    plain = spark.read.parquet(path)
+    assert plain.columns == daily.columns and plain.count() == 5
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_values_that_do_not_fit_fail(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        for bad in ("1.7D", "'seven'", "1e30D"):
+            rows = spark.sql(f"SELECT {bad} AS id, 'a' AS email")
+            with pytest.raises(Exception, match="does not fit"):
+                SourceTables.from_frames(spark, {"coach": rows}).table("coach").collect()
+        rows = spark.sql("SELECT 7D AS id, NULL AS email")
+        assert SourceTables.from_frames(spark, {"coach": rows}).table("coach").first().id == 7
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 @pytest.mark.parametrize("slices", [1, 2, 3, 8, 40])

@@ -159,3 +159,34 @@ def _partition_locations(spark, table):
         rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION (month = '{month}')").collect()
         out[spec] = next(r["data_type"] for r in rows if r["col_name"] == "Location")
     return out
+
+
+@pytest.mark.parametrize("job", ["recruits_daily", "questionnaire_activity"])
+def test_stream_job_resumes_over_a_table_stored_as_a_folder(spark, scratch_dir, job):
+    from teamusage import jobs
+
+    table = {"recruits_daily": "prospective_student_athlete", "questionnaire_activity": "psa_questionnaire_response"}[job]
+    full, folder = SourceTables(spark, extract("sf0.001")), os.path.join(scratch_dir, "tables")
+    for name in ("university", "sport_team", "university_sport_team_map", "coach", "psa_questionnaire"):
+        full.table(name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    rows, target = full.table(table), os.path.join(folder, f"{table}.parquet")
+    rows.where("id % 2 = 0").write.parquet(target)
+    work, run = os.path.join(scratch_dir, "work"), getattr(jobs, f"{job}_stream")
+    assert bag(run(spark, folder, work=work)) == bag(getattr(jobs, job)(spark, folder))
+    # Another session's catalog does not know the stream's table.
+    for known in spark.catalog.listTables():
+        if known.name.startswith(f"{job}_stream"):
+            spark.sql(f"DROP TABLE {known.name}")
+    rows.where("id % 2 = 1").write.mode("append").parquet(target)
+    spark.catalog.refreshByPath(target)
+    assert bag(run(spark, folder, work=work)) == bag(getattr(jobs, job)(spark, folder))
+
+
+def test_upsert_job_merges_into_its_earlier_table(spark, scratch_dir):
+    from teamusage import jobs
+
+    work = os.path.join(scratch_dir, "work")
+    for job in ("recruits_daily", "recruiting_forms"):
+        for scale in ("sf0.001", "sf0.001"):
+            out = getattr(jobs, f"{job}_upsert")(spark, extract(scale), work=f"{work}-{job}")
+            assert bag(out) == bag(getattr(jobs, job)(spark, extract(scale)))
