@@ -22,7 +22,9 @@ SYMBOL_BITS = 16
 CAUTION = 20
 AT_ONCE = 200_000
 LOW_BITS = 8
-WORD_BITS = 64
+WORD_BITS = 8
+# PLACE[byte, n]: where the n-th one of a byte stands, from its first bit.
+PLACE = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable").astype(np.uint8)
 BINS_PER_UNIT = 20  # a log10 probability is kept to 1/20, down to -12.7
 
 
@@ -39,9 +41,7 @@ def elias_fano(values: np.ndarray) -> dict[str, np.ndarray]:
 def value_at(packed: dict[str, np.ndarray], index: np.ndarray) -> np.ndarray:
     """The values at ``index``: the position of the index-th one gives the high bits."""
     word = np.searchsorted(packed["before"], index, side="right") - 1
-    rank = index - packed["before"][word]
-    bits = np.unpackbits(packed["high"].reshape(-1, WORD_BITS // 8)[word], axis=1)
-    place = (np.cumsum(bits, axis=1, dtype=np.uint8) > rank[:, None]).argmax(axis=1)
+    place = PLACE[packed["high"][word], index - packed["before"][word]]
     return ((word * WORD_BITS + place - index) << LOW_BITS) + packed["low"][index]
 
 
