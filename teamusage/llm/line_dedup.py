@@ -6,6 +6,10 @@ words. Lines that agree in one of four 16-bit blocks meet, which includes any
 two at most three bits apart; those within ``MOST_BITS`` are candidates, and
 an edit similarity of 0.8 or more links them. Of every group that links
 connect, the first occurrence stays: smallest document id, then line.
+
+Most candidates are no copies. A sketch of which words occur an odd number of
+times rules those out without their words: an edit changes at most two of its
+bits. Only lines with a candidate left are read again and compared in full.
 """
 
 from __future__ import annotations
@@ -13,13 +17,14 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teamusage.llm.links import components, hamming_links
-from teamusage.llm.simhash_dedup import simhashes
+from teamusage.llm.simhash_dedup import flat_runs, majority_bits
 from teamusage.llm.work import stored
 
 MIN_WORDS = 5  # shorter lines say too little to be called copies
@@ -35,7 +40,7 @@ def words_of(line: str) -> list[bytes]:
     return line.lower().encode().translate(NO_PUNCTUATION).split()
 
 
-def edits(left: list[bytes], right: list[bytes]) -> int:
+def edits(left: list, right: list) -> int:
     """Fewest insertions, deletions and replacements of words between two lines.
 
     Equal ends are cut off; the rest keeps a whole column of the edit table in
@@ -50,7 +55,7 @@ def edits(left: list[bytes], right: list[bytes]) -> int:
     left, right = left[start:len(left) - end], right[start:len(right) - end]
     if not left or not right:
         return len(left) + len(right)
-    places: dict[bytes, int] = {}
+    places: dict = {}
     for i, word in enumerate(left):
         places[word] = places.get(word, 0) | 1 << i
     full, top, distance = (1 << len(left)) - 1, 1 << len(left) - 1, len(left)
@@ -65,46 +70,81 @@ def edits(left: list[bytes], right: list[bytes]) -> int:
     return distance
 
 
+def odd_words(hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Two longs for each run of hashes: a bit is set where an odd number of them fall."""
+    starts, bit = np.cumsum(sizes) - sizes, np.uint64(1) << (hashes & np.uint64(63))
+    upper = (hashes >> np.uint64(6) & np.uint64(1)).astype(bool)
+    if not len(sizes):
+        return [np.zeros(0, np.int64)] * 2
+    return [np.bitwise_xor.reduceat(np.where(upper == half, bit, np.uint64(0)), starts).view(np.int64)
+            for half in (False, True)]
+
+
 def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
-    """``row``, ``doc_id``, ``line_no``, ``line`` (hash of the normalised line)
-    and ``bits`` (its SimHash) of every line with ``min_words`` words or more."""
+    """``row``, ``doc_id``, ``line_no``, ``line`` (hash of the normalised line),
+    ``bits`` (its SimHash), ``odd_0`` and ``odd_1`` (``odd_words``) and ``size``
+    in words of every line with ``min_words`` words or more."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            at, numbers, lines, words = [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                for number, line in enumerate((text or "").split("\n")):
-                    found = words_of(line)
-                    if len(found) >= min_words:
-                        at.append(i)
-                        numbers.append(number)
-                        lines.append(digest(b" ".join(found)) - 2**63)
-                        words.append(found)
-            bits = simhashes([digest(w) for w in found] for found in words)
+            at, numbers, lines = [], [], []
+
+            def hashed(batch=batch, at=at, numbers=numbers, lines=lines) -> Iterator[list[int]]:
+                for i, text in enumerate(batch.column("text")):
+                    for number, line in enumerate((text.as_py() or "").split("\n")):
+                        found = words_of(line)
+                        if len(found) >= min_words:
+                            at.append(i)
+                            numbers.append(number)
+                            lines.append(digest(b" ".join(found)) - 2**63)
+                            yield list(map(digest, found))
+
+            signs = [(majority_bits(*some).view(np.int64), *odd_words(*some), some[1]) for some in flat_runs(hashed())]
             taken = batch.select(["row", "doc_id"]).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(numbers, pa.int32()), pa.array(lines, pa.int64()), pa.array(bits)],
-                ["row", "doc_id", "line_no", "line", "bits"])
+                [*taken.columns, pa.array(numbers, pa.int32()), pa.array(lines, pa.int64()),
+                 *(pa.array(np.concatenate(column)) for column in zip(*signs, strict=True))],
+                ["row", "doc_id", "line_no", "line", "bits", "odd_0", "odd_1", "size"])
 
     return docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(
-        signed, "row long, doc_id long, line_no int, line long, bits long")
+        signed, "row long, doc_id long, line_no int, line long, bits long, odd_0 long, odd_1 long, size long")
+
 
+def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that connect what all candidates with the edit
+    similarity connect: 1 - edits / words of the longer line."""
+    def most_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (1 - similarity) * np.maximum(left["size"], right["size"]) + 1e-9
 
-def similar_lines(docs: DataFrame, lines: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """The ``links`` between lines that have the edit similarity: 1 - edits / words of the longer one."""
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = ((words_of(a.as_py()), words_of(b.as_py())) for a, b in zip(left, right, strict=True))
-        return pa.array([edits(a, b) <= (1 - similarity) * max(len(a), len(b)) for a, b in pairs], pa.bool_())
+    def likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        changed = sum(np.bitwise_count((left[c] ^ right[c]).view(np.uint64)).astype(int) for c in ("odd_0", "odd_1"))
+        near = np.maximum(changed / 2, np.abs(left["size"] - right["size"])) <= most_edits(left, right)
+        for block in range(BLOCKS - 1):  # a pair that shares several blocks counts in the first
+            same = (left["bits"] ^ right["bits"]) >> 16 * block & 0xFFFF == 0
+            near &= ~(same & (left["key"] >> 16 > block))
+        return near
 
-    wanted = (links.select(F.col("a").alias("line")).union(links.select("b")).distinct()
-              .join(lines, "line").select("line", "first.row", "first.line_no"))
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
-    texts = (docs.select("row", "text").join(wanted, "row")
-             .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
-             .select("one.line", F.element_at("lines", F.col("one.line_no") + 1).alias("said")))
-    pairs = links.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return pairs.where(alike("left", "right")).select("a", "b")
+    def sure(left: np.void, right: np.void) -> bool:
+        return edits(*(np.frombuffer(line["words"], np.uint32).tolist() for line in (left, right))) <= most_edits(left, right)
+
+    @F.arrow_udf("binary")
+    def word_numbers(column: pa.Array) -> pa.Array:
+        return pa.array([np.array([xxhash.xxh32_intdigest(w) for w in words_of(line.as_py())], np.uint32).tobytes()
+                         for line in column], pa.binary())
+
+    blocks = F.array(*[F.shiftrightunsigned("bits", 16 * i).bitwiseAND(0xFFFF) + (i << 16) for i in range(BLOCKS)])
+    met = [F.explode(blocks).alias("key"), F.col("line").alias("node"), F.lit(False).alias("guest"),
+           "bits", "odd_0", "odd_1", "size"]
+    maybe = hamming_links(lines.select(met), MOST_BITS, likely)
+    wanted = maybe.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line")
+    wanted = wanted.groupBy("first.row").agg(F.collect_list(F.struct(
+        "line", "first.line_no", "bits", "odd_0", "odd_1", "size")).alias("wanted"))
+    read = (docs.select("row", "text").join(wanted, "row")
+            .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
+            .select("one.*", F.element_at("lines", F.col("one.line_no") + 1).alias("said")))
+    # A document that the table holds twice gives its lines twice.
+    read = stored(read.withColumn("words", word_numbers("said")).drop("said").dropDuplicates(["line"]), "line-words")
+    return hamming_links(read.select(*met, "words"), MOST_BITS, likely, sure)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -121,13 +161,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
                       F.struct(*[F.col(f"`{c}`").alias(f"own_{i}") for i, c in enumerate(columns) if c != "text"]).alias("own"))
     signed = stored(line_signatures(own, min_words), "lines")
     place = F.struct("doc_id", "row", "line_no")
-    lines = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                              F.min("bits").alias("bits")), "distinct-lines")
-    blocks = F.array(*[F.shiftrightunsigned("bits", 16 * i).bitwiseAND(0xFFFF) + (i << 16) for i in range(BLOCKS)])
-    rows = lines.select(F.explode(blocks).alias("key"), "bits", F.col("line").alias("node"), F.lit(False).alias("guest"))
-    links = hamming_links(rows, MOST_BITS).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = stored(links.distinct(), "line-links")
-    groups = components(similar_lines(own, lines, links, similarity))
+    same = [F.min(c).alias(c) for c in ("bits", "odd_0", "odd_1", "size")]
+    lines = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), *same), "distinct-lines")
+    groups = components(similar_lines(own, lines, similarity))
 
     repeated = (lines.join(groups.withColumnRenamed("node", "line"), "line", "left")
                 .where((F.col("root").isNotNull()) | (F.col("first") != F.col("last")))

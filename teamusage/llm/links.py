@@ -8,7 +8,7 @@ millions. ``components`` turns links into groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,11 @@ from teamusage.llm.work import task_count
 # every pair of chunks becomes a piece of work of its own.
 CHUNK_ROWS = 8192
 TILE = 1024
+FEW = 64  # keys of at most so many rows are compared together
+NUMPY_KINDS = {"bigint": "i8", "int": "i4", "boolean": "?", "binary": "O"}
+
+Likely = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Sure = Callable[[np.void, np.void], bool]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -73,10 +78,15 @@ def split_keys(rows: DataFrame, spread_by: str, chunk_rows: int = CHUNK_ROWS) ->
 
 
 class Forest:
-    """Union-find over local positions that keeps the links that joined groups."""
+    """Union-find over local positions that keeps the links that joined groups.
+
+    ``sure(i, j)``, if given, has the last word on a link; it is asked only
+    where the link would join two groups.
+    """
 
-    def __init__(self, n: int):
+    def __init__(self, n: int, sure: Callable[[int, int], bool] | None = None):
         self.parent = list(range(n))
+        self.sure = sure
         self.kept: list[tuple[int, int]] = []
 
     def root(self, i: int) -> int:
@@ -85,72 +95,95 @@ class Forest:
             parent[i] = i = parent[parent[i]]
         return i
 
+    def roots(self, positions: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(self.root, positions.tolist()), np.int64, len(positions))
+
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         for i, j in zip(left.tolist(), right.tolist(), strict=True):
             a, b = self.root(i), self.root(j)
-            if a != b:
+            if a != b and (self.sure is None or self.sure(i, j)):
                 self.parent[max(a, b)] = min(a, b)
                 self.kept.append((i, j))
 
     def connect(self, rows: np.ndarray, cols: np.ndarray, near: np.ndarray, apart: np.ndarray) -> None:
-        """Add what the pairs of ``rows`` and ``cols`` that are ``near`` connect."""
-        hit = np.flatnonzero(near.any(axis=1))  # the nearest first: it connects most groups at once
-        self.add(rows[hit], cols[np.where(near[hit], apart[hit], 255).argmin(axis=1)])
-        at = np.nonzero(near & (self.roots(rows)[:, None] != self.roots(cols)[None, :]))
-        self.add(rows[at[0]], cols[at[1]])
-
-    def roots(self, positions: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(self.root, positions.tolist()), np.int64, len(positions))
-
-
-def forest_of(bits: np.ndarray, side: np.ndarray, guest: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Links that connect what all pairs at ``most`` differing bits connect.
-    Two guests are not compared; sides 1 and 2 only with each other."""
-    left = np.flatnonzero(~guest & (side != 2))
-    forest = Forest(len(bits))
-    if side.any():  # chunks of a hot key: a pair may have its guest on either side
-        left, right = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
-    else:
-        right = np.arange(len(bits))
-    for i in range(0, len(left), TILE):
-        rows = left[i:i + TILE]
-        for j in range(0 if guest.any() or side.any() else i, len(right), TILE):
-            cols = right[j:j + TILE]
-            apart = np.bitwise_count(bits[rows][:, None] ^ bits[cols][None, :])
-            near = apart <= most
-            near &= rows[:, None] != cols[None, :]
-            if guest.any():
-                near &= ~(guest[rows][:, None] & guest[cols][None, :])
-            if near.any():
+        """Add what the pairs of ``rows`` and ``cols`` that are ``near`` connect:
+        each row's nearest first, until no pair is left between two groups."""
+        while True:
+            near &= self.roots(rows)[:, None] != self.roots(cols)[None, :]
+            hit = np.flatnonzero(near.any(axis=1))
+            if not len(hit):
+                return
+            nearest = np.where(near[hit], apart[hit], 255).argmin(axis=1)
+            near[hit, nearest] = False
+            self.add(rows[hit], cols[nearest])
+
+
+def forest_of(table: np.ndarray, most: int, likely: Likely | None = None, sure: Sure | None = None) -> list[tuple[int, int]]:
+    """Links between positions in ``table`` that connect what all its pairs of
+    equal key and part connect that pass: at ``most`` differing bits, not two
+    guests, not both on side 1 or both on side 2, ``likely`` and ``sure``."""
+    bits, side, guest = table["bits"].view(np.uint64), table["side"], table["guest"]
+    forest = Forest(len(table), sure and (lambda i, j: sure(table[i], table[j])))
+
+    def passing(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        met = ~(guest[i] & guest[j]) & ((side[i] == 0) | (side[i] != side[j]))
+        return met & likely(table[i], table[j]) if likely else met
+
+    change = np.flatnonzero((np.diff(table["key"]) != 0) | (np.diff(table["part"]) != 0)) + 1
+    cuts = np.array([0, *change, len(table)])
+    sizes = np.diff(cuts)
+
+    # Small groups, all at once: each row with the next in its group, then with the one after that.
+    after = np.repeat(np.where(sizes <= FEW, cuts[1:], 0), sizes) - np.arange(len(table)) - 1
+    left, found = np.flatnonzero(after > 0), []
+    for step in range(1, FEW):
+        left = left[after[left] >= step]
+        apart = np.bitwise_count(bits[left] ^ bits[left + step])
+        near = apart <= most
+        i = left[near]
+        passed = passing(i, i + step)
+        found.append(np.stack([apart[near][passed], i[passed], i[passed] + step]))
+    apart, i, j = np.concatenate(found, axis=1)
+    order = np.argsort(apart, kind="stable")
+    forest.add(i[order], j[order])
+
+    for start, end in zip(cuts[:-1][sizes > FEW], cuts[1:][sizes > FEW], strict=True):
+        for a in range(start, end, TILE):
+            rows = np.arange(a, min(a + TILE, end))
+            for b in range(a, end, TILE):
+                cols = np.arange(b, min(b + TILE, end))
+                if side[a] and side[a] == side[cols[-1]]:  # rows are sorted by side: none of these meet
+                    continue
+                apart = np.bitwise_count(bits[rows][:, None] ^ bits[cols][None, :])
+                near = (apart <= most) & (rows[:, None] < cols[None, :])
+                i, j = np.nonzero(near)
+                near[i, j] = passing(rows[i], cols[j])
                 forest.connect(rows, cols, near, apart)
     return forest.kept
 
 
-def hamming_links(rows: DataFrame, most: int) -> DataFrame:
+def hamming_links(rows: DataFrame, most: int, likely: Likely | None = None, sure: Sure | None = None) -> DataFrame:
     """Links (``a``, ``b``) between rows of equal ``key`` whose ``bits`` differ
     in at most ``most`` places.
 
     ``rows``: long ``key``, long ``bits``, long ``node``, boolean ``guest``
-    (guests are compared with rows that are none). The result connects exactly
-    the nodes that all such pairs connect within each key, in fewer links. No
-    key is too large: see ``split_keys``.
+    (guests are compared with rows that are none) and columns for further
+    checks. ``likely`` takes two equally long arrays of rows and says which
+    pairs may link; ``sure`` decides on one pair and can be slow. The result
+    connects exactly the nodes that all passing pairs connect within each key,
+    in fewer links. No key is too large: see ``split_keys``.
     """
+    dealt = (split_keys(rows, "node").repartition(task_count(rows), "key", "part")
+             .sortWithinPartitions("key", "part", "side"))
+    kinds = [(name, NUMPY_KINDS[kind]) for name, kind in dealt.dtypes]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def links(table: np.ndarray) -> pa.RecordBatch:
-            found: list[tuple[int, int]] = []
-            change = np.flatnonzero((np.diff(table["key"]) != 0) | (np.diff(table["part"]) != 0)) + 1
-            cuts = [0, *change.tolist(), len(table)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                if end - start > 1:
-                    group = table[start:end]
-                    found += [(start + i, start + j) for i, j in forest_of(
-                        group["bits"].view(np.uint64), group["side"], group["guest"], most)]
-            at = np.array(found, np.int64).reshape(-1, 2)
+            at = np.array(forest_of(table, most, likely, sure), np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(table["node"][at[:, k]]) for k in (0, 1)], ["a", "b"])
 
-        kinds = [("key", "i8"), ("part", "i4"), ("side", "i4"), ("bits", "i8"), ("node", "i8"), ("guest", "?")]
         for batch in batches:
             table = np.empty(batch.num_rows, kinds)
             for name, _ in kinds:
@@ -168,6 +201,4 @@ def hamming_links(rows: DataFrame, most: int) -> DataFrame:
         if held:
             yield links(np.concatenate(held))
 
-    dealt = (split_keys(rows, "node").select("key", "part", "side", "bits", "node", "guest")
-             .repartition(task_count(rows), "key", "part").sortWithinPartitions("key", "part"))
     return dealt.mapInArrow(search, "a long, b long")

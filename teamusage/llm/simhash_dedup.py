@@ -66,17 +66,21 @@ def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def simhashes(runs: Iterable[list[int]]) -> np.ndarray:
-    """The signed 64-bit SimHash of each list of hashes, a bounded number of hashes at a time."""
-    out, held, sizes = [np.zeros(0, np.uint64)], [], []
+def flat_runs(runs: Iterable[list[int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lists of hashes laid end to end, and their sizes, a bounded number of hashes at a time."""
+    held, sizes = [], []
     for run in runs:
         held += run
         sizes.append(len(run))
         if len(held) >= HASHES_AT_ONCE:
-            out.append(majority_bits(np.array(held, np.uint64), np.array(sizes)))
+            yield np.array(held, np.uint64), np.array(sizes)
             held, sizes = [], []
-    out.append(majority_bits(np.array(held, np.uint64), np.array(sizes, np.int64)))
-    return np.concatenate(out).view(np.int64)
+    yield np.array(held, np.uint64), np.array(sizes, np.int64)
+
+
+def simhashes(runs: Iterable[list[int]]) -> np.ndarray:
+    """The signed 64-bit SimHash of each list of hashes."""
+    return np.concatenate([majority_bits(*some) for some in flat_runs(runs)]).view(np.int64)
 
 
 def fingerprints(docs: DataFrame, words: int, id_column: str = "doc_id",

@@ -1,6 +1,12 @@
 import random
+from itertools import combinations
 
-from teamusage.llm.line_dedup import drop_repeated_lines, edits
+import pytest
+import xxhash
+
+from teamusage.llm import links
+from teamusage.llm.line_dedup import MOST_BITS, drop_repeated_lines, edits, words_of
+from teamusage.llm.simhash_dedup import simhashes
 
 LONG = "the quick brown fox jumps over the lazy dog near the old stone bridge at noon today"
 
@@ -38,3 +44,41 @@ def test_first_of_similar_lines_stays(spark):
     assert got[11] == (None, 0, 0) and got[12] == ("", 1, 0) and got[13][2] == 0
     assert got[20] == ("one line said again and again", 3, 2)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def groups_by_all_pairs(lines):
+    """The first line of each line's group, by comparing every line with every other."""
+    words = [words_of(line) for line in lines]
+    bits = simhashes([xxhash.xxh64_intdigest(w) for w in found] for found in words).tolist()
+    root = list(range(len(lines)))
+    for i, j in combinations(root[:], 2):
+        apart = (bits[i] ^ bits[j]) & (1 << 64) - 1
+        meets = any(apart >> 16 * block & 0xFFFF == 0 for block in range(4))
+        if (meets and apart.bit_count() <= MOST_BITS
+                and 5 * edits(words[i], words[j]) <= max(len(words[i]), len(words[j]))):
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    return root
+
+
+@pytest.mark.parametrize("chunk_rows", [links.CHUNK_ROWS, 40])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, chunk_rows):
+    """Lines with the same words in another order have near fingerprints but are no copies."""
+    monkeypatch.setattr(links.split_keys, "__defaults__", (chunk_rows,))
+    rng = random.Random(5)
+    lines = []
+    for _ in range(6):
+        base = [f"w{rng.randrange(500)}" for _ in range(40)]
+        for _ in range(4):
+            order = rng.sample(base, len(base))
+            for _ in range(8):
+                edited = order[:]
+                for _ in range(rng.randrange(4)):
+                    edited[rng.randrange(len(edited))] = f"w{rng.randrange(500)}"
+                lines.append(" ".join(edited))
+    lines = list(dict.fromkeys(lines))
+    rng.shuffle(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in drop_repeated_lines(docs).where("n_dropped = 0").collect()}
+    assert kept == set(groups_by_all_pairs(lines))
+    assert 24 <= len(kept) < len(lines)
