@@ -137,8 +137,9 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
            "bits", "odd_0", "odd_1", "size"]
     maybe = hamming_links(lines.select(met), MOST_BITS, likely)
     wanted = maybe.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line")
-    wanted = wanted.groupBy("first.row").agg(F.collect_list(F.struct(
-        "line", "first.line_no", "bits", "odd_0", "odd_1", "size")).alias("wanted"))
+    # Stored, so that Spark knows its size and moves no texts while it is small.
+    wanted = stored(wanted.groupBy("first.row").agg(F.collect_list(F.struct(
+        "line", "first.line_no", "bits", "odd_0", "odd_1", "size")).alias("wanted")), "lines-to-compare")
     read = (docs.select("row", "text").join(wanted, "row")
             .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
             .select("one.*", F.element_at("lines", F.col("one.line_no") + 1).alias("said")))
@@ -162,15 +163,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     signed = stored(line_signatures(own, min_words), "lines")
     place = F.struct("doc_id", "row", "line_no")
     same = [F.min(c).alias(c) for c in ("bits", "odd_0", "odd_1", "size")]
-    lines = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), *same), "distinct-lines")
+    lines = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), *same), "distinct-lines")
     groups = components(similar_lines(own, lines, similarity))
 
     repeated = (lines.join(groups.withColumnRenamed("node", "line"), "line", "left")
-                .where((F.col("root").isNotNull()) | (F.col("first") != F.col("last")))
+                .where((F.col("root").isNotNull()) | (F.col("places") > 1))
                 .select("line", "first", F.coalesce("root", "line").alias("root")))
     kept = repeated.groupBy("root").agg(F.min("first").alias("kept"))
     dropped = (signed.join(repeated.join(kept, "root").select("line", "kept"), "line").where(place != F.col("kept"))
                .groupBy("row").agg(F.collect_set("line_no").alias("dropped")))
+    dropped = stored(dropped, "dropped-lines")
 
     all_lines = F.split("text", "\n")
     left = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
