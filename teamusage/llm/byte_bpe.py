@@ -1,7 +1,8 @@
 """Byte-level BPE: whole texts to token ids, and ids back to bytes.
 
 A text is first split by a pattern, then each match is encoded by merge
-ranks. Long texts are split in overlapping chunks, each in a task of its own.
+ranks. A text of one chunk goes through both steps at once. Long texts are
+split in overlapping chunks, each in a task of its own.
 A chunk may begin inside a match, so its first boundaries can be wrong; but
 the pattern never looks back, so from the first boundary that it shares with
 the chunk before it, all that follow are right. The chunks are joined there.
@@ -39,31 +40,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Encoder(dict):
-    """Packed ids (little-endian unsigned 32-bit) by piece; forgets all when full."""
+@lru_cache(maxsize=2)
+def encoding(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+
+
+def pack(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.array(ids, "<u4").tobytes()
+
+
+class PieceEncoder(dict):
+    """Packed ids by match of the split pattern; forgets all when full."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        # A piece is one match already, so here everything is a single match.
-        self.merges = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, path: str):
+        self.encode = encoding(path).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        packed = self[piece] = np.array(self.merges.encode_ordinary(piece), "<u4").tobytes()
+        packed = self[piece] = pack(self.encode(piece))
         return packed
 
-    def pack(self, pieces: Iterable[str]) -> bytes:
-        return b"".join(map(self.__getitem__, pieces))
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(read_ranks(path))
-
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def piece_encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(path)
 
 
 def packed_rows(rows: Iterable[bytes | None]) -> pa.Array:
@@ -119,8 +121,8 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", output:
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        pack = encoder(ranks_path).pack
-        return packed_rows(pack(SPLIT.findall(t.as_py() or "")) for t in texts)
+        encode = encoding(ranks_path).encode_ordinary
+        return packed_rows(pack(encode(t.as_py() or "")) for t in texts)
 
     is_long = F.coalesce(F.length(text_column) > chunk_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(output, packed(text_column))
@@ -142,7 +144,8 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", output:
         table = table.sort_by(chunk)
         starts = [n * chunk_chars for n in table[chunk].to_pylist()]
         texts = table[text_column].to_pylist()
-        ids = encoder(ranks_path).pack(stitch(zip(starts, texts, table[ends_column].to_pylist(), strict=True)))
+        pieces = stitch(zip(starts, texts, table[ends_column].to_pylist(), strict=True))
+        ids = b"".join(map(piece_encoder(ranks_path).__getitem__, pieces))
         whole = "".join(t[:chunk_chars] for t in texts)
         first = table.slice(0, 1).select(columns)
         at = first.schema.get_field_index(text_column)
@@ -159,8 +162,8 @@ def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids", outp
     null column of ids stays null; an unknown id fails the job."""
     @F.arrow_udf("binary")
     def unpacked(ids: pa.Array) -> pa.Array:
-        token = vocabulary(ranks_path).__getitem__
-        return packed_rows(None if not row.is_valid else b"".join(
-            map(token, np.frombuffer(row.as_buffer(), "<u4").tolist())) for row in ids)
+        decode_bytes = encoding(ranks_path).decode_bytes
+        return packed_rows(None if not row.is_valid else decode_bytes(
+            np.frombuffer(row.as_buffer(), "<u4").tolist()) for row in ids)
 
     return docs.withColumn(output, unpacked(ids_column))
