@@ -11,6 +11,8 @@ school and team.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,18 @@ def distinct_forms(forms: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def forms_in_months(forms: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Forms of the months that begin within ``[start, end]``, chosen by a
+    range on ``created_at`` so that the scan skips the others."""
+    if start is not None:
+        first = F.add_months(F.trunc(F.date_sub(F.lit(start), 1), "month"), 1)
+        forms = forms.where(F.col("created_at") >= first.cast("timestamp_ntz"))
+    if end is not None:
+        after = F.add_months(F.trunc(F.lit(end), "month"), 1)
+        forms = forms.where(F.col("created_at") < after.cast("timestamp_ntz"))
+    return forms
+
+
 def monthly_counts_raw(forms: DataFrame, src: SourceTables, scope: Scope) -> DataFrame:
     """Monthly counts keyed by the raw creator role, from rows of ``paperwork_form``.
 
@@ -79,14 +93,17 @@ def present_monthly(raw: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def paperwork_status_monthly(src: SourceTables, scope: Scope = Scope()) -> DataFrame:
+def paperwork_status_monthly(src: SourceTables, scope: Scope = Scope(), start: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
     """Forms created per month, school, team and creator role, split by status.
 
     ``created`` counts distinct forms of any status; the six status columns
     count forms in that status (ARCHIVED and null count only in
-    ``created``). Schools and teams are grouped by stored name.
+    ``created``). Schools and teams are grouped by stored name. ``start`` and
+    ``end`` keep the months that begin between them.
     """
-    return present_monthly(monthly_counts_raw(src.table("paperwork_form"), src, scope), scope)
+    forms = forms_in_months(src.table("paperwork_form"), start, end)
+    return present_monthly(monthly_counts_raw(forms, src, scope), scope)
 
 
 def paperwork_form_located(src: SourceTables, scope: Scope = Scope()) -> DataFrame:

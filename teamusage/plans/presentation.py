@@ -6,7 +6,7 @@ them under display labels, assigned by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -63,3 +63,13 @@ def activity_display(activity: DataFrame) -> DataFrame:
 def adoption_in_order(adoption: DataFrame) -> DataFrame:
     """Adoption rows by school, survey setting and division."""
     return sort_rows(adoption, "school", "survey_setting", "division")
+
+
+# How the dashboard shows a dataset, by job name.
+DISPLAYS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "recruit_roster": roster_display,
+    "recruit_lookup": roster_display,
+    "activity_log_adoption": lambda adoption: adoption_display(adoption_in_order(adoption)),
+    "paperwork_status_monthly": paperwork_display,
+    "questionnaire_activity": activity_display,
+}

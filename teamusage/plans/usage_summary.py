@@ -44,7 +44,7 @@ def school_team_usage_summary(src: SourceTables, scope: Scope = Scope(),
     forms created, recruits, questionnaire responses, recruiting forms and
     materials (0 where a dataset has nothing)."""
     parts = [
-        _measure(paperwork_status_monthly(src, scope), "forms_created", F.col("created"), f),
+        _measure(paperwork_status_monthly(src, scope, f.start, f.end), "forms_created", F.col("created"), f),
         _measure(recruits_daily(src, scope), "recruits", F.col("total_recruits"), f),
         _measure(questionnaire_activity(src, scope), "questionnaire_responses",
                  F.col("submitted_responses"), f),

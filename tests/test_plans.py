@@ -40,3 +40,12 @@ def test_report_filters_reach_the_stored_scan(spark, scratch_dir):
 def test_source_scans_read_only_needed_columns(spark):
     plan = plan_text(jobs.recruits_daily(spark, extract("sf0.01")))
     assert "first_name" not in plan and "last_name" not in plan
+
+
+def test_month_range_of_paperwork_totals_reaches_the_scan(spark):
+    picked = Filters(role="SA", start="2023-01-15", end="2023-12-10")
+    report = jobs.paperwork_totals(spark, extract("sf0.01"), filters=picked)
+    plan = plan_text(report)
+    assert "GreaterThanOrEqual(created_at,2023-02-01" in plan and "< 2024-01-01 00:00:00)" in plan
+    monthly = jobs.paperwork_status_monthly(spark, extract("sf0.01"))
+    assert report.collect() == reports.paperwork_totals(monthly, picked).collect()
