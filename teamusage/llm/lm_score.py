@@ -1,16 +1,17 @@
 """Language-model scores of documents.
 
 Texts are scored twice: by word frequencies alone, and by an n-gram model in
-which each word depends on the two before it. In its trie the frequent words
-have a symbol each and all others share one; what a rare word is worth among
-the rare ones follows from its own count, and the share of rare words that
-occur once is left to words never seen.
+which each word depends on the two before it. In the model every word that
+occurs at least twice has a symbol of its own and all others share one; the
+share of those is left half to words that occur once and half to words never seen.
 
 Words are counted over the whole corpus. Each task turns a batch of documents
 into its distinct words and a stream of numbers into them; only the distinct
-words travel to be counted, and their counts travel back. Words and n-grams
-enter the trie above a fixed share of all tokens, which bounds its size however
-large the corpus is; what stays out is scored by its shorter forms.
+words travel to be counted, and their counts travel back. N-grams do the same:
+a batch sends its distinct ones to the tasks of their hash ranges, each of
+which builds the trie of its range and answers with counts. All n-grams are
+kept, and there are as many ranges as the corpus needs, so the model grows with
+the corpus while no task holds more than its range.
 """
 
 from __future__ import annotations
@@ -22,13 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamusage.llm.ngram_trie import LEVELS, SYMBOL_BITS, build, mapped
-from teamusage.llm.work import stored
+from teamusage.llm.ngram_trie import Trie
+from teamusage.llm.work import stored, task_count
 
-MOST_WORDS = 60_000  # a word rarer than 1 in this many tokens has no symbol of its own
-MOST_NGRAMS = 1 << 19  # nor is an n-gram rarer than this kept; so each level has at most as many
+LEVELS = 3
+LEAST_SEEN = 2  # what occurs once tells of what is yet unseen
+RANGE_TOKENS = 2_000_000  # tokens of the corpus for each hash range of n-grams
+CAUTION = (0, 300, 30)  # a context counts as if it had also seen so many words that the next shorter one expects
 BATCH_DOCS = 10_000
 RARE = 0  # the symbol of all other words
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def batches_of_words(docs: DataFrame) -> DataFrame:
@@ -61,51 +65,92 @@ def batches_of_words(docs: DataFrame) -> DataFrame:
                                    "stream binary, words array<binary>, seen array<long>")
 
 
-def runs_of(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol with the ``LEVELS - 1`` before it, as rows, and how many of those are of the same text."""
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    padded = np.concatenate([np.zeros(LEVELS - 1, symbols.dtype), symbols])
-    known = np.minimum(np.arange(len(symbols)) - starts, LEVELS - 1)
-    return np.lib.stride_tricks.sliding_window_view(padded, LEVELS), known
-
-
-def fit(batches: DataFrame, symbol: dict[bytes, int], tokens: int) -> bytes:
-    """The trie of all n-grams that make up at least 1 in ``MOST_NGRAMS`` of the
-    tokens of documents that are not held out.
-
-    An n-gram is no more frequent than its parts, so each level counts only
-    those whose first and last symbols the level before it kept.
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * MIX
+    return (x ^ (x >> np.uint64(29))) * MIX
+
+
+class Grams:
+    """The distinct runs of ``level`` + 1 symbols in a stream of texts, in the
+    order of their hashes: ``keys``, ``contexts`` and ``lasts``."""
+
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray, level: int):
+        place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.at = np.flatnonzero(place >= level)  # where a whole run ends
+        contexts = np.full(len(self.at), level, np.uint64)
+        for back in range(level, 0, -1):
+            contexts = mixed(contexts + symbols[self.at - back])
+        lasts = symbols[self.at]
+        keys = mixed(contexts + mixed(lasts))
+        self.order = np.argsort(keys)
+        keys = keys[self.order]
+        self.new = np.ones(len(keys), bool)
+        self.new[1:] = keys[1:] != keys[:-1]
+        first = self.order[self.new]
+        self.keys, self.contexts, self.lasts = keys[self.new], contexts[first], lasts[first]
+
+    def count(self, learn: np.ndarray) -> np.ndarray:
+        """How often each run ends where ``learn`` is true."""
+        if not len(self.keys):
+            return np.zeros(0, np.int64)
+        return np.add.reduceat(learn[self.at[self.order]].astype(np.int64), np.flatnonzero(self.new))
+
+    def spread(self, values: np.ndarray, length: int) -> np.ndarray:
+        """The value of each run at the place where it ends, 0 where none does."""
+        out = np.zeros(length, np.int64)
+        out[self.at[self.order]] = values[np.cumsum(self.new) - 1]
+        return out
+
+
+def chances(counts: list[np.ndarray], starts: np.ndarray, tokens: int) -> np.ndarray:
+    """Probability of each symbol of a stream after the ones before it in its
+    text, from the ``counts`` of the runs of 1, 2 and 3 symbols that end there;
+    ``starts`` says where texts begin.
+
+    Each context adds to its own counts what the next shorter one expects. A
+    run's context is the shorter run that ends one place before.
     """
-    levels: list[tuple[np.ndarray, np.ndarray]] = []
-    for level in range(LEVELS):
-        before = levels[-1][0] if levels else None
-
-        def counted(rows: Iterator[pa.RecordBatch], level=level, before=before) -> Iterator[pa.RecordBatch]:
-            for row in (one for batch in rows for one in batch.to_pylist()):
-                sizes, learn = np.array(row["sizes"]), ~np.array(row["held_out"], bool)
-                if not learn.any():
-                    continue
-                own = np.array([symbol.get(w, RARE) for w in row["words"]], np.uint64)
-                stream = own[np.frombuffer(row["stream"], np.uint32)[np.repeat(learn, sizes)]]
-                runs, known = runs_of(stream, sizes[learn])
-                whole = np.flatnonzero(known >= level)
-                packed = np.zeros(len(whole), np.uint64)
-                for place in range(level + 1):
-                    packed |= runs[whole, LEVELS - 1 - place] << np.uint64(SYMBOL_BITS * place)
-                if before is not None:
-                    first, last = packed >> np.uint64(SYMBOL_BITS), packed & np.uint64((1 << SYMBOL_BITS * level) - 1)
-                    packed = packed[np.isin(first, before) & np.isin(last, before)]
-                grams, n = np.unique(packed, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
-
-        counts = batches.select("sizes", "held_out", "words", "stream").mapInArrow(counted, "gram long, n long")
-        kept = counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") * MOST_NGRAMS >= tokens).toArrow()
-        grams, n = kept["gram"].to_numpy().astype(np.uint64), kept["n"].to_numpy()
-        if not len(grams):
-            break
-        order = np.argsort(grams)
-        levels.append((grams[order], n[order]))
-    return build(levels)
+    chance = counts[0] / (tokens + 1)
+    for level in range(1, len(counts)):
+        context = np.append(0, counts[level - 1][:-1])
+        context[starts] = 0  # nothing comes before a text
+        chance = (counts[level] + CAUTION[level] * chance) / (context + CAUTION[level])
+    return chance
+
+
+def ngram_counts(batches: DataFrame, ranges: int) -> DataFrame:
+    """``batch``, ``level``, ``range`` and ``counts``: how often the documents to
+    learn from hold the n-grams that a batch has in a range, in ``Grams`` order."""
+    def sent(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (part.slice(i, 1).to_pylist()[0] for part in rows for i in range(part.num_rows)):
+            sizes = np.array(row["sizes"])
+            learn = np.repeat(~np.array(row["held_out"], bool), sizes)
+            symbols = np.frombuffer(row["symbols"], np.uint64)[np.frombuffer(row["stream"], np.uint32)]
+            for level in range(1, LEVELS):
+                grams = Grams(symbols, sizes, level)
+                seen = grams.count(learn).astype(np.uint32)
+                own = (grams.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                cuts = np.searchsorted(own, np.arange(ranges + 1, dtype=np.uint64))
+                full = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["batch"]] * len(full), pa.int64()), pa.array([level] * len(full), pa.int32()),
+                     pa.array(full, pa.int64()),
+                     *(pa.array([a[cuts[r]:cuts[r + 1]].tobytes() for r in full], pa.binary())
+                       for a in (grams.contexts, grams.lasts, seen))],
+                    ["batch", "level", "range", "contexts", "lasts", "seen"])
+
+    def counted(part: pa.Table) -> pa.Table:
+        contexts, lasts, seen = (np.frombuffer(b"".join(part[c].to_pylist()), kind) for c, kind in (
+            ("contexts", np.uint64), ("lasts", np.uint64), ("seen", np.uint32)))
+        learned = seen > 0
+        found = Trie(contexts[learned], lasts[learned], seen[learned]).count(contexts, lasts)
+        cuts = np.cumsum([len(x.as_buffer()) // 4 for x in part["seen"]])[:-1]
+        return part.select(["batch", "level", "range"]).append_column(
+            "counts", pa.array([x.tobytes() for x in np.split(found, cuts)], pa.binary()))
+
+    grams = batches.select(F.col("own").alias("batch"), "sizes", "held_out", "symbols", "stream").mapInArrow(
+        sent, "batch long, level int, range long, contexts binary, lasts binary, seen binary")
+    return grams.groupBy("range").applyInArrow(counted, "batch long, level int, range long, counts binary")
 
 
 def lm_scores(docs: DataFrame) -> DataFrame:
@@ -122,37 +167,44 @@ def lm_scores(docs: DataFrame) -> DataFrame:
     words = batches.select("batch", F.posexplode(F.arrays_zip("words", "seen"))).select(
         "batch", F.col("pos").alias("at"), F.col("col.words").alias("word"), F.col("col.seen").alias("seen"))
     counts = stored(words.groupBy("word").agg(F.sum("seen").alias("seen")), "word-counts")
-    known = counts.where("seen > 0")
-    n, distinct = known.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    frequent = (F.col("seen") * MOST_WORDS >= n) & (F.col("seen") > 1)  # what occurs once tells of what is yet unseen
-    rare, once = known.where(~frequent).agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") == 1, 1))).first()
-    symbol = {r.word: i for i, r in enumerate(known.where(frequent).orderBy("word").select("word").collect(), RARE + 1)}
-    trie = docs.sparkSession.sparkContext.broadcast((fit(batches, symbol, n), symbol))
-    unseen = (once + 1) / (rare + once + 2)
+    n, distinct, once = counts.where("seen > 0").agg(
+        F.coalesce(F.sum("seen"), F.lit(0)), F.count("*"), F.count(F.when(F.col("seen") < LEAST_SEEN, 1))).first()
     floor = np.log10(n + 0.5 * (distinct + 1))
+    symbol = F.when(F.col("seen") >= LEAST_SEEN, F.xxhash64("word")).otherwise(RARE)
+    found = words.select("batch", "at", "word").join(counts.withColumn("symbol", symbol), "word").select(
+        "batch", "at", "seen", "symbol")
+
+    def coded(batch: pa.Table, found: pa.Table) -> pa.Table:
+        at = found["at"].to_numpy()
+        for name in ("seen", "symbol"):
+            values = np.zeros(len(at), np.int64)
+            values[at] = found[name].to_numpy()
+            batch = batch.append_column(f"{name}s", pa.array([values.tobytes()], pa.binary()))
+        return batch
 
-    @F.arrow_udf("int")
-    def symbols(column: pa.Array) -> pa.Array:
-        own = trie.value[1]
-        return pa.array([own.get(w.as_py(), RARE) for w in column], pa.int32())
-
-    scored = (words.select("batch", "at", "word").join(counts.withColumn("symbol", symbols("word")), "word")
-              .select("batch", "at", "seen", "symbol"))
+    streams = batches.select(F.col("batch").alias("own"), "ids", "held_out", "sizes", "stream")
+    streams = stored(streams.groupBy("own").cogroup(found.groupBy("batch")).applyInArrow(
+        coded, "own long, ids array<long>, held_out array<boolean>, sizes array<long>, stream binary, "
+               "seens binary, symbols binary"), "coded-batches")
 
-    def summed(batch: pa.Table, found: pa.Table) -> pa.Table:
-        at, row = found["at"].to_numpy(), batch.to_pylist()[0]
-        seen, own = np.zeros(len(at)), np.zeros(len(at), np.uint16)
-        seen[at], own[at] = found["seen"].to_numpy(), found["symbol"].to_numpy()
-        among_rare = np.log10(np.where(seen > 0, (1 - unseen) * seen / max(1, rare), unseen))
+    def summed(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        row = batch.to_pylist()[0]
+        seen, own = np.frombuffer(row["seens"], np.int64), np.frombuffer(row["symbols"], np.uint64)
         stream, sizes = np.frombuffer(row["stream"], np.uint32), np.array(row["sizes"])
-        model = mapped(trie.value[0]).log10_of_runs(*runs_of(own[stream], sizes))
-        model += np.where(own == RARE, among_rare, 0)[stream]
+        answers = answers.sort_by([("level", "ascending"), ("range", "ascending")])
+        level = answers["level"].to_numpy()
+        runs = [np.where(own == RARE, once + 1, seen)[stream]]
+        for n_before in range(1, LEVELS):
+            values = b"".join(answers["counts"].filter(pa.array(level == n_before)).to_pylist())
+            runs.append(Grams(own[stream], sizes, n_before).spread(np.frombuffer(values, np.int64), len(stream)))
         starts = np.cumsum(sizes) - sizes
+        model = np.log10(chances(runs, starts, n))
+        model += np.where(own == RARE, np.log10(0.5 / np.where(seen > 0, max(1, once), 1)), 0)[stream]
         sums = [np.add.reduceat(x, starts) for x in (
             (seen > 0).astype(np.int64)[stream], (np.log10(seen + 0.5) - floor)[stream], model)]
         return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "held_out": row["held_out"], "n_tokens": sizes,
                          "n_known": sums[0], "train_tokens": np.full(len(sizes), n), "base_score": sums[1], "score": sums[2]})
 
-    streams = batches.select(F.col("batch").alias("own"), "ids", "held_out", "sizes", "stream")
-    return streams.groupBy("own").cogroup(scored.groupBy("batch")).applyInArrow(
+    answers = ngram_counts(streams, max(task_count(docs), n // RANGE_TOKENS + 1))
+    return streams.groupBy("own").cogroup(answers.groupBy("batch")).applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

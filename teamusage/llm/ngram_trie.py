@@ -1,31 +1,21 @@
-"""A compact trie of word n-grams with smoothed probabilities.
-
-Words are 16-bit symbols. Level n holds every kept run of n symbols, ordered by
-its first n - 1 and then by its last. A node's successors lie side by side, so the trie stores
-only where each node's successors begin: a sequence that never falls, kept in
-Elias-Fano form. To find a successor is to search the last symbols between two
-such pointers. Probabilities are quantised to one byte each.
+"""A compact trie of word n-grams with their counts.
+
+Symbols are 64-bit. An n-gram is its context, the hash of all symbols but the
+last, and the last symbol. A context's successors lie side by side, so the trie
+stores only where each context's successors begin: a sequence that never falls,
+kept in Elias-Fano form. To find a successor is to search the last symbols
+between two such pointers. One trie holds one hash range of all n-grams, so a
+common context, which has many successors, is spread over all tries.
 """
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
-from ast import literal_eval
-from functools import lru_cache
-
 import numpy as np
 
-LEVELS = 3
-SYMBOL_BITS = 16
-CAUTION = 20
-AT_ONCE = 200_000
 LOW_BITS = 8
 WORD_BITS = 8
 # PLACE[byte, n]: where the n-th one of a byte stands, from its first bit.
 PLACE = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable").astype(np.uint8)
-BINS_PER_UNIT = 20  # a log10 probability is kept to 1/20, down to -12.7
 
 
 def elias_fano(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -45,109 +35,36 @@ def value_at(packed: dict[str, np.ndarray], index: np.ndarray) -> np.ndarray:
     return ((word * WORD_BITS + place - index) << LOW_BITS) + packed["low"][index]
 
 
-def quantised(log10: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-log10 * BINS_PER_UNIT), 0, 255).astype(np.uint8)
-
-
-def build(levels: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-    """The trie of n-grams given per level as sorted packed symbols and counts.
-
-    Every n-gram's first n - 1 and last n - 1 symbols must be kept as well.
-    Smoothing is a cautious Witten-Bell: a context counts as if it had also
-    seen what the next shorter one expects, ``CAUTION`` times for each of its
-    distinct successors; single symbols fall back to an even chance for all.
-    """
-    out: dict[str, np.ndarray] = {}
-    shift, last = np.uint64(SYMBOL_BITS), np.uint64((1 << SYMBOL_BITS) - 1)
-    lower = np.full(1, 1 / (1 << SYMBOL_BITS))
-    for n, (grams, counts) in enumerate(levels):
-        parents = levels[n - 1][0] if n else np.zeros(1, np.uint64)
-        parent = np.searchsorted(parents, grams >> shift)
-        seen = np.bincount(parent, counts, len(parents))
-        kinds = np.bincount(parent, minlength=len(parents))
-        prior = CAUTION * kinds if n else np.ones(1)
-        free = np.where(seen > 0, prior / np.maximum(seen + prior, 1), 1.0)
-        suffix = np.searchsorted(levels[n - 1][0], grams & np.uint64((1 << SYMBOL_BITS * n) - 1)) if n else np.zeros(len(grams), int)
-        smooth = counts / np.maximum(seen + prior, 1)[parent] + free[parent] * lower[suffix]
-        pointers = elias_fano(np.concatenate([[0], np.cumsum(kinds)]))
-        out |= {f"{key}{n}": value for key, value in pointers.items()}
-        out |= {f"last{n}": (grams & last).astype(np.uint16), f"chance{n}": quantised(np.log10(smooth)),
-                f"free{n}": quantised(np.log10(free))}
-        lower = smooth
-    data = io.BytesIO()
-    starts, at = {}, 0
-    for name, array in out.items():
-        starts[name] = (at, len(array), array.dtype.str)
-        at += array.nbytes + -array.nbytes % 8
-    head = repr(starts).encode()
-    data.write(len(head).to_bytes(8, "little") + head + b" " * (-len(head) % 8))
-    for array in out.values():
-        data.write(array.tobytes() + b"\0" * (-array.nbytes % 8))
-    return data.getvalue()
-
-
 class Trie:
-    """A built trie, its levels mapped from a file that is gone once it is mapped."""
-
-    def __init__(self, data: bytes):
-        handle, path = tempfile.mkstemp(prefix="ngrams-")
-        with os.fdopen(handle, "wb") as file:
-            file.write(data)
-        whole = np.memmap(path, np.uint8, "r")
-        os.unlink(path)
-        size = int.from_bytes(data[:8], "little")
-        first = 8 + size + -size % 8
-        parts = {name: whole[first + at:first + at + n * np.dtype(kind).itemsize].view(kind)
-                 for name, (at, n, kind) in literal_eval(data[8:8 + size].decode()).items()}
-        self.levels = [{k[:-1]: v for k, v in parts.items() if k[-1] == str(n)} for n in range(LEVELS) if f"low{n}" in parts]
-
-    def successor(self, level: int, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """The node on ``level`` that ``symbol`` leads to from ``node`` one above, or -1."""
-        held = self.levels[level]
-        low, end = value_at(held, node), value_at(held, node + 1)
-        high, last = end.copy(), held["last"]
-        while (open_ := low < high).any():
-            middle = (low + high) >> 1
-            less = open_ & (last[np.minimum(middle, len(last) - 1)] < symbol)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        found = low < end
-        found[found] = last[low[found]] == symbol[found]
-        return np.where(found, low, -1)
-
-    def log10(self, runs: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """log10 of the probability of the last symbol of each row of ``runs`` after
-        the ones before it, of which the ``known`` nearest count."""
-        total, done = np.zeros(len(runs)), np.zeros(len(runs), bool)
-        for length in range(len(self.levels) - 1, -1, -1):  # from the longest context to none
-            rows = np.flatnonzero(~done & (known >= length))
-            node = np.zeros(len(rows), np.int64)
-            for step in range(length):
-                there = node >= 0
-                node[there] = self.successor(step, node[there], runs[rows[there], LEVELS - 1 - length + step])
-            rows, node = rows[node >= 0], node[node >= 0]
-            leaf = self.successor(length, node, runs[rows, LEVELS - 1])
-            hit = leaf >= 0
-            total[rows[hit]] -= self.levels[length]["chance"][leaf[hit]] / BINS_PER_UNIT
-            total[rows[~hit]] -= self.levels[length]["free"][node[~hit]] / BINS_PER_UNIT
-            done[rows[hit]] = True
-        total[~done] -= np.log10(1 << SYMBOL_BITS)
-        return total
-
-
-    def log10_of_runs(self, runs: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """``log10`` of many rows, some at a time; of those, each distinct one is looked up once."""
-        out = np.empty(len(runs))
-        for i in range(0, len(runs), AT_ONCE):
-            part, held = runs[i:i + AT_ONCE], known[i:i + AT_ONCE]
-            keys = held.astype(np.uint64) << np.uint64(SYMBOL_BITS * LEVELS)
-            for place in range(LEVELS):
-                used = np.where(held >= place, part[:, LEVELS - 1 - place], 0).astype(np.uint64)
-                keys |= used << np.uint64(SYMBOL_BITS * place)
-            _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-            out[i:i + AT_ONCE] = self.log10(part[first], held[first])[at]
-        return out
-
-
-@lru_cache(maxsize=1)
-def mapped(data: bytes) -> Trie:
-    return Trie(data)
+    """The n-grams of one hash range; counts of an n-gram given several times are added."""
+
+    def __init__(self, contexts: np.ndarray, lasts: np.ndarray, counts: np.ndarray):
+        order = np.lexsort((lasts, contexts))
+        contexts, lasts = contexts[order], lasts[order]
+        opens = np.ones(len(order), bool)  # whether a context begins here
+        opens[1:] = contexts[1:] != contexts[:-1]
+        new = opens.copy()
+        new[1:] |= lasts[1:] != lasts[:-1]
+        starts = np.flatnonzero(new)
+        self.contexts, self.last = contexts[opens], lasts[starts]
+        self.counts = np.add.reduceat(counts[order].astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
+        self.begins = elias_fano(np.append(np.flatnonzero(opens[starts]), len(starts)))
+
+    def count(self, contexts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """How often each n-gram was counted; 0 for those that the trie lacks."""
+        found = np.zeros(len(contexts), np.int64)
+        node = np.searchsorted(self.contexts, contexts)
+        rows = np.flatnonzero(node < len(self.contexts))
+        rows = rows[self.contexts[node[rows]] == contexts[rows]]
+        low, end = value_at(self.begins, node[rows]), value_at(self.begins, node[rows] + 1)
+        high, wanted = end.copy(), lasts[rows]
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) >> 1
+            less = self.last[middle] < wanted[open_]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[low[open_] < high[open_]]
+        hit = np.flatnonzero(low < end)
+        hit = hit[self.last[low[hit]] == wanted[hit]]
+        found[rows[hit]] = self.counts[low[hit]]
+        return found

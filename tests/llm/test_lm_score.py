@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from teamusage.llm.lm_score import lm_scores, runs_of
-from teamusage.llm.ngram_trie import Trie, build, elias_fano, value_at
+from teamusage.llm.lm_score import Grams, chances, lm_scores
+from teamusage.llm.ngram_trie import Trie, elias_fano, value_at
 
 
 def test_elias_fano_returns_every_value():
@@ -14,17 +14,38 @@ def test_elias_fano_returns_every_value():
     assert value_at(elias_fano(values), np.arange(5000)).tolist() == values.tolist()
 
 
-def test_trie_chances_add_up_to_one():
-    symbols = np.random.default_rng(2).integers(0, 9, 400).astype(np.uint16) ** 2
-    runs, known = runs_of(symbols, np.array([150, 250]))
-    levels = []
-    for n in range(3):
-        grams = Counter(sum(int(x) << 16 * i for i, x in enumerate(r[::-1][:n + 1])) for r, k in zip(runs, known) if k >= n)
-        levels.append((np.array(sorted(grams), np.uint64), np.array([grams[g] for g in sorted(grams)])))
-    trie = Trie(build(levels))
-    for context, length in (((4, 9), 2), ((1, 1), 2), ((0, 16), 1), ((0, 0), 0), ((500, 500), 2)):
-        rows = np.array([[*context, last] for last in range(1 << 16)], np.uint16)
-        assert (10 ** trie.log10_of_runs(rows, np.full(len(rows), length))).sum() == pytest.approx(1, abs=0.08)
+def test_chances_of_all_symbols_add_up_to_one():
+    stream = np.random.default_rng(2).integers(1, 9, 400).astype(np.uint64) ** 2
+    sizes = np.array([150, 250])
+    stream[[149, 399]] = 0  # the end of a text
+    tries = []
+    for level in (1, 2):
+        grams = Grams(stream, sizes, level)
+        tries.append(Trie(grams.contexts, grams.lasts, grams.count(np.ones(400, bool))))
+    words = Counter(stream.tolist())
+    for context in ([4, 9], [1, 1], [16], [], [500, 500]):
+        total = 0
+        for last in [*words, 7]:  # 7 stands for all unseen symbols, with a count of 1
+            text = np.array([*context, last], np.uint64)
+            counts = [np.array([words.get(x, 1) for x in text.tolist()]) * (text != 500)]
+            for level, trie in enumerate(tries, 1):
+                grams = Grams(text, np.array([len(text)]), level)
+                counts.append(grams.spread(trie.count(grams.contexts, grams.lasts), len(text)))
+            total += chances(counts, np.array([0]), 400)[-1]
+        assert total == pytest.approx(1, abs=1e-9)
+
+
+def test_model_keeps_rare_ngrams_of_a_large_corpus(spark):
+    """What two documents share is known however much other text there is."""
+    rng = random.Random(4)
+    said = [f"w{i}" for i in range(40)]
+    shuffled = rng.sample(said, len(said))
+    others = [(i, " ".join(rng.choices(["a", "b", "c", "d"], k=4000)), False) for i in range(10, 710)]
+    rows = [(0, " ".join(said), False), (1, " ".join(said), False), (2, " ".join(said), True), (3, " ".join(shuffled), True)]
+    docs = spark.createDataFrame(rows + others, "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r for r in lm_scores(docs).where("doc_id < 4").collect()}
+    assert got[2].base_score == pytest.approx(got[3].base_score)
+    assert got[2].score > got[3].score + 20
 
 
 def test_scores_match_plain_counts_and_the_model_beats_them(spark):
