@@ -95,14 +95,18 @@ def merge_responses(store: VersionedStore, increment: DataFrame, src: SourceTabl
 
 
 def upsert_recruiting_forms(store: VersionedStore | PartitionedStore, increment: DataFrame,
-                            src: SourceTables, scope: Scope = Scope()) -> DataFrame:
+                            src: SourceTables, scope: Scope = Scope(), whole: bool = False) -> DataFrame:
     """Upsert new ``recruiting_form`` rows by form id into the stored table.
 
     With a ``PartitionedStore`` split by id block, only the blocks the new
-    forms fall in are read and rewritten.
+    forms fall in are read and rewritten. ``whole`` is for an increment that
+    is the whole source table: forms equal to their stored row are then left
+    out, so blocks without a new or changed form stay as they are.
     """
     rows = recruiting_forms.placed_forms(increment, src, scope)
     store.initialize(rows.limit(0))
+    if whole:
+        rows = rows.subtract(store.read().select(rows.columns))
     store.upsert(rows, ["id"])
     return store.read()
 
@@ -112,11 +116,11 @@ def catch_up(store: VersionedStore, merge, table: DataFrame, src: SourceTables,
     """Build a store from the rows of ``table`` with id below ``cutoff``,
     then merge the rest: the way a store is backfilled up to an id mark
     and brought current from there. A store that exists only gets the rows
-    that it lacks."""
+    that it lacks, and one kept by upserts also those that have changed."""
     stored = store.read()
     if stored is not None:
         if isinstance(store, PartitionedStore):
-            table = table.join(stored.select("id"), "id", "left_anti").select(table.columns)
+            return merge(store, table, src, scope, whole=True)
         return merge(store, table, src, scope)
     merge(store, table.where(F.col("id") < F.lit(cutoff)), src, scope)
     return merge(store, table.where(F.col("id") >= F.lit(cutoff)), src, scope)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from teamusage.operators.merge import unseen, upsert_rows
+from teamusage.params import Scope
 from teamusage.plans import incremental, paperwork, questionnaires, recruiting_forms, recruits
-from teamusage.sources.store import VersionedStore
+from teamusage.sources.store import PartitionedStore, VersionedStore
 from teamusage.sources.tables import SourceTables
 from tests.conftest import extract
 
@@ -99,8 +100,6 @@ def test_compacting_the_ledger_keeps_counts_and_merges(spark, scratch_dir):
 
 
 def test_form_upsert_by_id_block_equals_rebuild(spark, scratch_dir):
-    from teamusage.sources.store import PartitionedStore
-
     src = SourceTables(spark, extract("odd"))
     rows = src.table("recruiting_form")
     cutoff = int(rows.approxQuantile("id", [0.5], 0.0)[0])
@@ -111,3 +110,14 @@ def test_form_upsert_by_id_block_equals_rebuild(spark, scratch_dir):
     want = bag(recruiting_forms.recruiting_forms(src))
     assert bag(store.read()) == want
     assert bag(incremental.upsert_recruiting_forms(store, second, src)) == want
+
+
+def test_catch_up_takes_changed_forms(spark, scratch_dir):
+    src = SourceTables(spark, extract("sf0.001"))
+    rows = src.table("recruiting_form")
+    store = PartitionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir, by_id_block=True)
+    incremental.catch_up(store, incremental.upsert_recruiting_forms, rows, src, 100)
+    changed = rows.withColumn("status", F.when(F.col("id") % 3 == 0, "CHANGED").when(F.col("id") % 3 == 1, F.col("status")))
+    want = bag(recruiting_forms.placed_forms(changed, src, Scope()))
+    assert bag(store.read()) != want
+    assert bag(incremental.catch_up(store, incremental.upsert_recruiting_forms, changed, src, 100)) == want
