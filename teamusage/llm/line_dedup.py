@@ -1,8 +1,9 @@
 """Fuzzy line dedup: of lines that repeat with small edits, one stays.
 
 Lines are normalised (lower case, ASCII punctuation and extra space gone) and
-equal ones are counted as one. Each distinct line gets a 64-bit SimHash of its
-words. Lines that agree in one of four 16-bit blocks meet, which includes any
+equal ones, however short, are counted as one. Each distinct line that is long
+enough for a comparison gets a 64-bit SimHash of its words; in scripts without
+spaces each character is a word. Lines that agree in one of four 16-bit blocks meet, which includes any
 two at most three bits apart; those within ``MOST_BITS`` are candidates, and
 an edit similarity of 0.8 or more links them. Of every group that links
 connect, the first occurrence stays: smallest document id, then line.
@@ -14,6 +15,7 @@ bits. Only lines with a candidate left are read again and compared in full.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -27,7 +29,11 @@ from teamusage.llm.links import components, hamming_links
 from teamusage.llm.simhash_dedup import flat_runs, majority_bits
 from teamusage.llm.work import stored
 
-MIN_WORDS = 5  # shorter lines say too little to be called copies
+MIN_WORDS = 5  # shorter lines say too little to be called copies unless they are equal
+CHARACTERS_A_WORD = 2  # about so many characters of a script without spaces say as much as a word
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 MIN_SIMILARITY = 0.8
 MOST_BITS = 8
 BLOCKS = 4
@@ -36,10 +42,18 @@ NO_ID = 2**63 - 1
 
 
 def words_of(line: str) -> list[bytes]:
-    """The words of a normalised line."""
+    """The words of a normalised line, and each character of a script without spaces."""
+    if not line.isascii():
+        line = UNSPACED.sub(r" \g<0> ", line)
     return line.lower().encode().translate(NO_PUNCTUATION).split()
 
 
+def comparable(line: str, words: list[bytes], min_words: int) -> bool:
+    """Whether a line says as much as ``min_words`` words."""
+    single = 0 if line.isascii() else len(UNSPACED.findall(line))
+    return len(words) - single + single / CHARACTERS_A_WORD >= min_words
+
+
 def edits(left: list, right: list) -> int:
     """Fewest insertions, deletions and replacements of words between two lines.
 
@@ -83,27 +97,32 @@ def odd_words(hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
 def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
     """``row``, ``doc_id``, ``line_no``, ``line`` (hash of the normalised line),
     ``bits`` (its SimHash), ``odd_0`` and ``odd_1`` (``odd_words``) and ``size``
-    in words of every line with ``min_words`` words or more."""
+    in words of every line with a word. Lines that are not ``comparable`` have
+    only their hash; the other four are null."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            at, numbers, lines = [], [], []
+            at, numbers, lines, long = [], [], [], []
 
-            def hashed(batch=batch, at=at, numbers=numbers, lines=lines) -> Iterator[list[int]]:
+            def hashed(batch=batch, at=at, numbers=numbers, lines=lines, long=long) -> Iterator[list[int]]:
                 for i, text in enumerate(batch.column("text")):
                     for number, line in enumerate((text.as_py() or "").split("\n")):
                         found = words_of(line)
-                        if len(found) >= min_words:
+                        if found:
                             at.append(i)
                             numbers.append(number)
                             lines.append(digest(b" ".join(found)) - 2**63)
-                            yield list(map(digest, found))
+                            long.append(comparable(line, found, min_words))
+                            if long[-1]:
+                                yield list(map(digest, found))
 
             signs = [(majority_bits(*some).view(np.int64), *odd_words(*some), some[1]) for some in flat_runs(hashed())]
+            whole = np.array(long, bool)
+            place = pa.array(np.cumsum(whole, dtype=np.int64) - 1, mask=~whole)
             taken = batch.select(["row", "doc_id"]).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*taken.columns, pa.array(numbers, pa.int32()), pa.array(lines, pa.int64()),
-                 *(pa.array(np.concatenate(column)) for column in zip(*signs, strict=True))],
+                 *(pa.array(np.concatenate(column)).take(place) for column in zip(*signs, strict=True))],
                 ["row", "doc_id", "line_no", "line", "bits", "odd_0", "odd_1", "size"])
 
     return docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(
@@ -153,8 +172,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     ``n_dropped``, the lines before and those taken out.
 
     Every row stays, also one that loses all lines (its text is then empty).
-    Null texts stay null with no lines. Lines of fewer than ``min_words``
-    words stay. Rows equal in ``doc_id`` and ``text`` are one document, and
+    Null texts stay null with no lines. Lines without a word stay; those of
+    fewer than ``min_words`` words go only if they equal an earlier one. Rows equal in ``doc_id`` and ``text`` are one document, and
     all keep the same lines. Columns of the new names are replaced.
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
@@ -164,7 +183,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     place = F.struct("doc_id", "row", "line_no")
     same = [F.min(c).alias(c) for c in ("bits", "odd_0", "odd_1", "size")]
     lines = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), *same), "distinct-lines")
-    groups = components(similar_lines(own, lines, similarity))
+    groups = components(similar_lines(own, lines.where("size is not null"), similarity))
 
     repeated = (lines.join(groups.withColumnRenamed("node", "line"), "line", "left")
                 .where((F.col("root").isNotNull()) | (F.col("places") > 1))

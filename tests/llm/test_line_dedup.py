@@ -39,13 +39,21 @@ def test_first_of_similar_lines_stays(spark):
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in out.collect()}
     assert out.count() == len(rows)
     assert got[3] == (rows[1][1], 4, 0)
-    assert got[7] == ("Own line number seven has words\nshort one", 3, 1)
+    assert got[7] == ("Own line number seven has words", 3, 2)
     assert got[9] == ("", 1, 1) and got[None] == ("", 1, 1)
     assert got[11] == (None, 0, 0) and got[12] == ("", 1, 0) and got[13][2] == 0
     assert got[20] == ("one line said again and again", 3, 2)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_lines(spark):
+    rows = [(1, "Thanks!\n---\n\n今天下午我们去公园散步看花"), (2, "thanks\n---\n\nthank you"),
+            (3, "今天下午我们去公园散步看花\n谢谢"), (4, "谢谢。\n谢谢\nthank us")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("---\n\nthank you", 1), 3: ("谢谢", 1), 4: ("谢谢。\nthank us", 1)}
+
+
 def groups_by_all_pairs(lines):
     """The first line of each line's group, by comparing every line with every other."""
     words = [words_of(line) for line in lines]
