@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from teamusage.llm import (
     byte_bpe,
     language_id,
+    license_scan,
     line_dedup,
     lm_score,
     quality,
@@ -91,3 +92,23 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector, within its label."""
     return vector_dedup.vector_groups(read(spark, source_dir, "embeddings"))
+
+
+def licence_digest(docs: DataFrame) -> DataFrame:
+    """Per document: where the three general phrases stand, the labels that they and all other licence wording
+    give, and how much of a licence text the document holds at most."""
+    base = F.filter("found", lambda f: f["kind"] == "phrase")
+
+    def joined(finds: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda f: f["label"]))), ",")
+
+    starts = F.transform(base, lambda f: f["first_word"])
+    return license_scan.scan_licenses(docs).select(
+        F.col("id").alias("doc_id"), "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.col("found")).alias("labels"), "score")
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence wording of every document."""
+    return licence_digest(read(spark, source_dir, "documents"))
