@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from teamusage.llm import (
     byte_bpe,
+    filter_audit,
     language_id,
     license_scan,
     line_dedup,
@@ -112,3 +113,8 @@ def licence_digest(docs: DataFrame) -> DataFrame:
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence wording of every document."""
     return licence_digest(read(spark, source_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How five document filters interact, per language and order."""
+    return filter_audit.filter_audit(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))

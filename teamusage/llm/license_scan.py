@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teamusage.llm.license_texts import NAMES, NOTICES, PHRASES
+from teamusage.llm.work import word_pieces
 
 LEAST_RUN = 3  # words of a run that may join a chain
 LARGEST_GAP = 12  # words of a document between two runs of a chain
 LEAST_COVERED = 0.7  # share of a notice's words that a chain must cover to count
-BYTES_AT_ONCE = 1 << 20
 
 # ASCII letters in lower case; all ASCII bytes that are neither letter nor digit become spaces.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -170,13 +170,8 @@ class LicenseScanner:
     def numbered(self, text: str) -> np.ndarray:
         """The number of each word of the text, 0 for words of no licence text; a bounded piece at a time."""
         data = text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES)
-        parts, start = [], 0
-        while start < len(data):
-            end = data.find(b" ", start + BYTES_AT_ONCE)
-            end = len(data) if end < 0 else end
-            words = data[start:end].split()
-            parts.append(np.fromiter(map(self.number.get, words, repeat(0)), np.uint16, len(words)))
-            start = end
+        parts = [np.fromiter(map(self.number.get, words, repeat(0)), np.uint16, len(words))
+                 for words in word_pieces(data)]
         return np.concatenate(parts) if parts else np.zeros(0, np.uint16)
 
     def scan(self, text: str | None) -> tuple[int, list[dict], float]:

@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teamusage.sources.store import work_folder
 
+BYTES_AT_ONCE = 1 << 20
+_SPACE = re.compile(rb"[\x09-\x0D ]")
+
+
+def word_pieces(data: bytes) -> Iterator[list[bytes]]:
+    """The words of a text between ASCII spaces, a bounded piece of it at a time."""
+    start = 0
+    while start < len(data):
+        space = _SPACE.search(data, start + BYTES_AT_ONCE)
+        end = space.start() if space else len(data)
+        yield data[start:end].split()
+        start = end
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back: later
