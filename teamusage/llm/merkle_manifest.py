@@ -62,8 +62,9 @@ def numbered(rows: DataFrame, tree: Column, order: list[str]) -> DataFrame:
 def _above(nodes: DataFrame) -> tuple[DataFrame, Window]:
     """``nodes`` with ``node_0`` to ``node_LEVELS``, each on the row of its first leaf, and the digests
     before and after each among its siblings (``left_`` and ``right_``, null once the tree has one node)."""
-    block = Window.partitionBy("tree", F.expr(f"at div {BLOCK}")).orderBy("at")
-    nodes = nodes.withColumn("node_0", F.col("digest"))
+    # The block is a column of its own, so that all windows share one shuffle and sort.
+    block = Window.partitionBy("tree", "block").orderBy("at")
+    nodes = nodes.withColumns({"block": F.expr(f"at div {BLOCK}"), "node_0": F.col("digest")})
     for level in range(LEVELS):
         step = FAN ** level
         node, slot = F.col(f"node_{level}"), F.expr(f"at div {step} % {FAN}")
@@ -81,7 +82,7 @@ def _above(nodes: DataFrame) -> tuple[DataFrame, Window]:
 def block_roots(nodes: DataFrame) -> DataFrame:
     """One node per block: the leaves of the next tier."""
     return _above(nodes)[0].where(F.col("at") % BLOCK == 0).select(
-        "tree", F.expr(f"at div {BLOCK}").alias("at"), F.ceil(F.col("size") / BLOCK).alias("size"),
+        "tree", F.col("block").alias("at"), F.ceil(F.col("size") / BLOCK).alias("size"),
         F.col(f"node_{LEVELS}").alias("digest"))
 
 
@@ -111,10 +112,9 @@ def with_paths(nodes: DataFrame, above: DataFrame) -> DataFrame:
         own = F.array(F.struct(F.col(f"left_{level}").alias("left"), F.col(f"right_{level}").alias("right")))
         nodes = nodes.withColumn("inherited", F.when(F.col("at") % step == 0, inherited)).withColumn(
             f"path_{level}", F.when(F.col("size") > step, F.concat(own, "inherited")).otherwise(F.col("inherited")))
-    upper = above.withColumnsRenamed({"at": "upper_at", "path": "upper_path"})
-    return nodes.select(*kept, "path_0", F.expr(f"at div {BLOCK}").alias("upper_at")).join(
-        upper, ["tree", "upper_at"]).withColumn("path", F.concat("path_0", "upper_path")).drop(
-        "path_0", "upper_at", "upper_path")
+    upper = above.withColumnsRenamed({"at": "block", "path": "upper_path"})
+    return nodes.select(*kept, "block", "path_0").join(upper, ["tree", "block"]).withColumn(
+        "path", F.concat("path_0", "upper_path")).drop("path_0", "block", "upper_path")
 
 
 def _down(found: list[DataFrame], top: DataFrame) -> DataFrame:
