@@ -26,11 +26,17 @@ from teamusage.plans import (
     usage_summary,
 )
 from teamusage.operators.search import table_search
+from teamusage.plans.nightly import Views
 from teamusage.sources.tables import SourceTables
 
 
-def sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    """The source tables in folder ``source_dir``, or in a catalog schema given as ``catalog:<schema>``."""
+def sources(spark: SparkSession, source_dir: str | SourceTables) -> SourceTables:
+    """The source tables in folder ``source_dir``, or in a catalog schema given as ``catalog:<schema>``.
+
+    A handle is returned as it is, so every job also takes tables in hand.
+    """
+    if isinstance(source_dir, SourceTables):
+        return source_dir
     if source_dir.startswith("catalog:"):
         return SourceTables(spark, catalog_schema=source_dir.removeprefix("catalog:"))
     return SourceTables(spark, source_dir)
@@ -402,6 +408,35 @@ def usage_datasets_refresh(spark: SparkSession, source_dir: str, scope: Scope =
                    f"{root}/tables", scope, database_location=f"{root}/catalog")
 
 
+def calendar_events_daily(spark: SparkSession, source_dir: str | SourceTables, scope: Scope = Scope(),
+                          database: str | None = None, work: str | None = None) -> DataFrame:
+    """Calendar entries per day, school, team and category, published as a table."""
+    from teamusage.plans.calendar import calendar_events_daily as daily
+    from teamusage.sources.catalog import ensure_database
+    from teamusage.sources.store import publish
+
+    root = _work(spark, "calendar_events_daily", work)
+    database = database or _run_name("usage_calendar")
+    ensure_database(spark, database, f"{root}/catalog")
+    table = f"{database}.calendar_events_daily"
+    publish(spark, daily(sources(spark, source_dir), scope), table, f"{root}/tables")
+    return spark.table(table)
+
+
+def nightly_update(spark: SparkSession, source_dir: str | SourceTables, root: str, scope: Scope = Scope(),
+                   views: Views | None = None) -> DataFrame:
+    """Take an extract into the tables stored in ``root`` and bring all datasets there up to date.
+
+    Returns the totals of each dataset. Use the same ``scope`` every night.
+    """
+    from teamusage.plans import nightly
+    from teamusage.sources.releases import Releases
+
+    releases = Releases(spark, root)
+    release = releases.open(nightly.take_in(releases, sources(spark, source_dir), scope, views))
+    return nightly.dataset_totals(spark, {n: nightly.dataset(release, n, scope) for n in nightly.DATASETS})
+
+
 def dataset_materialize(spark: SparkSession, source_dir: str, folder: str | None = None,
                         scope: Scope = Scope()) -> DataFrame:
     """Store the daily recruits dataset in a folder and read it back."""
