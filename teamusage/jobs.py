@@ -8,10 +8,13 @@ given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from teamusage.params import Filters, Scope
 from teamusage.plans import (
+    account_use,
     activity_logs,
     approx,
     eligibility,
@@ -331,6 +334,26 @@ def repeated_recruits(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_recruits(sources(spark, source_dir))
 
 
+# Use of the product by each account.
+
+def account_health(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                   day: dt.date = account_use.LAST_DAY, days: int = 90) -> DataFrame:
+    """Recent use of each product area by each eligible school, against the period before."""
+    return account_use.account_health(sources(spark, source_dir), scope, day, days)
+
+
+def growth_summary(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                   start: dt.date = account_use.FIRST_MONTH, day: dt.date = account_use.LAST_DAY) -> DataFrame:
+    """Schools that started, kept, resumed or stopped using each area, per month."""
+    return account_use.growth_summary(sources(spark, source_dir), scope, start, day)
+
+
+def division_benchmark(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                       day: dt.date = account_use.LAST_DAY, days: int = 365) -> DataFrame:
+    """Each school's recent use per team beside the other schools of its division."""
+    return account_use.division_benchmark(sources(spark, source_dir), scope, day, days)
+
+
 # Browsable raw tables.
 
 def roster_search(spark: SparkSession, source_dir: str, scope: Scope = Scope(), text: str = "",

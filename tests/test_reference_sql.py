@@ -9,7 +9,7 @@ from tests.compare import diff, duckdb_over
 from tests.conftest import extract
 
 # Reference SQL that only feeds others, not a job of its own.
-HELPERS = {"opening_selection", "kept_recruits"}
+HELPERS = {"opening_selection", "kept_recruits", "daily_area_use", "monthly_area_use"}
 READ_ONLY = [n for n in available() if n not in HELPERS]
 
 
