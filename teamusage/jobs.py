@@ -460,6 +460,46 @@ def nightly_update(spark: SparkSession, source_dir: str | SourceTables, root: st
     return nightly.dataset_totals(spark, {n: nightly.dataset(release, n, scope) for n in nightly.DATASETS})
 
 
+def school_report_packs(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                        filters: Filters | None = None, work: str | None = None) -> DataFrame:
+    """The summary tables of every pickable school over a date range, stored as one pack per school.
+
+    With the ``work`` folder of an earlier run, the new packs replace the earlier ones.
+    """
+    from teamusage.plans import packs
+    from teamusage.sources.releases import Releases
+
+    f = (filters or Filters()).with_default_dates()
+    releases = Releases(spark, _work(spark, "school_report_packs", work))
+    return packs.write_packs(releases, packs.all_sections(sources(spark, source_dir), scope, f.start, f.end))
+
+
+def browse_tables_export(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
+                         work: str | None = None) -> DataFrame:
+    """The tables that users browse as text files in display order; what was read back per column.
+
+    With the ``work`` folder of an earlier run, the new files replace the earlier ones.
+    """
+    from teamusage.plans import exports
+    from teamusage.sources.releases import Releases
+
+    releases = Releases(spark, _work(spark, "browse_tables_export", work))
+    exports.export_tables(releases, exports.browse_tables(sources(spark, source_dir), scope))
+    return exports.columns_read_back(releases.open())
+
+
+def usage_datasets_release(spark: SparkSession, source_dir: str | SourceTables, root: str,
+                           scope: Scope = Scope()) -> DataFrame:
+    """Publish all datasets in ``root`` as one set; every figure that differs from the set before."""
+    from teamusage.plans.refresh import dataset_builders
+    from teamusage.plans.release import changed_figures, publish_set
+    from teamusage.sources.releases import Releases
+
+    releases = Releases(spark, root)
+    before = releases.open()
+    return changed_figures(before, publish_set(releases, dataset_builders(sources(spark, source_dir), scope)))
+
+
 def dataset_materialize(spark: SparkSession, source_dir: str, folder: str | None = None,
                         scope: Scope = Scope()) -> DataFrame:
     """Store the daily recruits dataset in a folder and read it back."""
