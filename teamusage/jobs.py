@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from teamusage.params import Filters, Scope
 from teamusage.plans import (
@@ -515,55 +516,46 @@ def _median_id(df: DataFrame) -> int:
     return int(q[0]) if q else 0
 
 
-def _catch_up_job(spark, source_dir, purpose, table, merge, scope, cutoff, work, by_id_block=False):
-    """Backfill a new store up to ``cutoff`` (default: the median id), then merge the
-    rest. With the ``work`` folder of an earlier run, merge only what is new."""
-    from teamusage.plans.incremental import catch_up
-    from teamusage.sources.store import PartitionedStore, VersionedStore
+def _catch_up_job(spark: SparkSession, source_dir: str | SourceTables, dataset: str, scope: Scope,
+                  cutoff: int | None, work: str | None) -> DataFrame:
+    """Store a dataset made from rows up to an id mark (default: the median id), then correct it for
+    the whole table. With the ``work`` folder of an earlier run, correct what was stored then."""
+    from teamusage.plans import nightly
+    from teamusage.sources.releases import Releases
 
     src = sources(spark, source_dir)
-    rows = src.table(table)
-    root = f"{_work(spark, purpose, work)}/store"
-    name = _store_name(purpose, root)
-    store = PartitionedStore(spark, name, root, by_id_block=True) if by_id_block else VersionedStore(spark, name, root)
-    mark = cutoff if cutoff is not None else _median_id(rows)
-    return catch_up(store, merge, rows, src, mark, scope)
+    releases = Releases(spark, f"{_work(spark, f'{dataset}_upsert', work)}/store")
+    if not releases.latest():
+        table = nightly.source_table(dataset)
+        rows = src.table(table)
+        mark = cutoff if cutoff is not None else _median_id(rows)
+        nightly.take_in(releases, src.with_table(table, rows.where(F.col("id") < mark)), scope, datasets=(dataset,))
+    number = nightly.take_in(releases, src, scope, datasets=(dataset,), whole=True)
+    return nightly.dataset(releases.open(number), dataset, scope)
 
 
 def recruits_daily_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                           cutoff: int | None = None, work: str | None = None) -> DataFrame:
     """Daily recruits stored up to an id mark, then brought current by merging."""
-    from teamusage.plans.incremental import merge_recruits
-
-    return _catch_up_job(spark, source_dir, "recruits_daily_upsert", "prospective_student_athlete",
-                         merge_recruits, scope, cutoff, work)
+    return _catch_up_job(spark, source_dir, "recruits_daily", scope, cutoff, work)
 
 
 def paperwork_status_monthly_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                                     cutoff: int | None = None, work: str | None = None) -> DataFrame:
     """Monthly paperwork stored up to an id mark, then brought current by merging."""
-    from teamusage.plans.incremental import merge_paperwork
-
-    return _catch_up_job(spark, source_dir, "paperwork_status_monthly_upsert", "paperwork_form",
-                         merge_paperwork, scope, cutoff, work)
+    return _catch_up_job(spark, source_dir, "paperwork_status_monthly", scope, cutoff, work)
 
 
 def questionnaire_activity_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                                   cutoff: int | None = None, work: str | None = None) -> DataFrame:
     """Questionnaire activity stored up to a response id mark, then merged."""
-    from teamusage.plans.incremental import merge_responses
-
-    return _catch_up_job(spark, source_dir, "questionnaire_activity_upsert",
-                         "psa_questionnaire_response", merge_responses, scope, cutoff, work)
+    return _catch_up_job(spark, source_dir, "questionnaire_activity", scope, cutoff, work)
 
 
 def recruiting_forms_upsert(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                             cutoff: int | None = None, work: str | None = None) -> DataFrame:
     """Recruiting forms stored up to an id mark, then upserted by id."""
-    from teamusage.plans.incremental import upsert_recruiting_forms
-
-    return _catch_up_job(spark, source_dir, "recruiting_forms_upsert", "recruiting_form",
-                         upsert_recruiting_forms, scope, cutoff, work, by_id_block=True)
+    return _catch_up_job(spark, source_dir, "recruiting_forms", scope, cutoff, work)
 
 
 def _stream_job(spark, source_dir, purpose, table, start, scope, work, trigger):
@@ -594,12 +586,11 @@ def recruits_daily_stream(spark: SparkSession, source_dir: str, scope: Scope = S
 def paperwork_status_monthly_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                                     work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Monthly paperwork kept by a stream over the paperwork forms."""
-    from teamusage.plans.incremental import read_paperwork
     from teamusage.streaming import live_tables as live
 
     store = _stream_job(spark, source_dir, "paperwork_status_monthly_stream", "paperwork_form",
                         live.paperwork_status_monthly_stream, scope, work, trigger)
-    return read_paperwork(store, scope)
+    return paperwork.present_monthly(store.read(), scope)
 
 
 def questionnaire_activity_stream(spark: SparkSession, source_dir: str, scope: Scope = Scope(),

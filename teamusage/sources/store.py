@@ -20,13 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Ledger ids are stored in blocks of 2**20 consecutive ids (one folder per
-# block), so a merge reads only the blocks its new rows fall in.
-LEDGER_BLOCK_BITS = 20
-# Id blocks of a stored one-row-per-entity table are catalog partitions, so
-# they are coarser: 2**24 consecutive ids each.
-STORE_BLOCK_BITS = 24
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
@@ -111,15 +104,9 @@ def _read_places(spark: SparkSession, path: str) -> dict[str, str]:
 class VersionedStore:
     """A stored table that changes only by whole new versions.
 
-    Each version is one folder holding the table (``data``) and, for
-    incremental tables, the list of ledger segments that belong to it. A
-    ledger segment holds the source ids one merge counted; it is written
-    once, outside the version folders, and later versions list it again
-    instead of copying it. Catalog table ``table`` points at the current
-    version's ``data``, so switching the pointer switches the table and its
-    ledger at once: a merge that stops part way leaves the previous version
-    whole (its unlisted segment is ignored), and readers never see half of
-    a version.
+    Each version is one folder, and catalog table ``table`` points at the
+    current one: a change that stops part way leaves the previous version
+    whole, and readers never see half of a version.
     """
 
     def __init__(self, spark: SparkSession, table: str, root: str) -> None:
@@ -148,76 +135,11 @@ class VersionedStore:
     def _places(self) -> str:
         return f"{self.root}/{self.table.replace('.', '__')}/places"
 
-    def _ledger_root(self) -> str:
-        return f"{self.root}/{self.table.replace('.', '__')}/ledger"
-
-    def segments(self) -> list[str]:
-        """The ledger segments the current version lists."""
-        return self._segments()
-
-    def _segments(self) -> list[str]:
-        folder = self.version_folder()
-        if folder is None:
-            return []
-        listed = self.spark.read.parquet(f"{folder}/segments")
-        return sorted(r["segment"] for r in listed.collect())
-
-    def read_ledger(self, touching: DataFrame | None = None) -> DataFrame | None:
-        """Ids counted so far (``id``), or ``None`` when nothing was counted yet.
-
-        The ledger is one folder partitioned by segment (one per merge) and
-        id block; only segments listed by the current version count. With
-        ``touching`` (rows with an ``id``), only the blocks those ids fall in
-        are read, from the least to the greatest: new rows mostly carry new
-        ids, so partition pruning skips most of a large ledger.
-        """
-        segments = self._segments()
-        if not segments:
-            return None
-        ledger = (
-            self.spark.read.schema("id BIGINT, segment STRING, id_block BIGINT")
-            .parquet(self._ledger_root())
-            .where(F.col("segment").isin(segments))
-        )
-        if touching is not None:
-            block = F.shiftright("id", LEDGER_BLOCK_BITS)
-            least, most = touching.agg(F.min(block), F.max(block)).first()
-            if least is None:
-                return ledger.where(F.lit(False)).select("id")
-            ledger = ledger.where(F.col("id_block").between(least, most))
-        return ledger.select("id")
-
-    def compact_ledger(self) -> str | None:
-        """Fold every ledger segment into one, in a new version with the same
-        data. Earlier segments stay on disk but are no longer listed."""
-        ledger = self.read_ledger()
-        if ledger is None:
-            return None
-        data = self.read()
-        return self.commit(data, ledger, replace_segments=True)
-
-    def commit(self, data: DataFrame, ledger_ids: DataFrame | None = None,
-               replace_segments: bool = False) -> str:
-        """Write a new version (and a ledger segment of newly counted ids),
-        then point the table at it. With ``replace_segments`` the new
-        segment replaces the listed ones instead of adding to them."""
-        name = self.table.replace(".", "__")
-        segments = [] if replace_segments else self._segments()
-        if ledger_ids is not None:
-            segment = f"s{time.time_ns()}{uuid.uuid4().hex[:8]}"
-            (
-                ledger_ids.select(
-                    "id", F.shiftright("id", LEDGER_BLOCK_BITS).alias("id_block")
-                ).repartitionByRange("id").write.mode("errorifexists").partitionBy("id_block")
-                .parquet(f"{self._ledger_root()}/segment={segment}")
-            )
-            segments.append(segment)
-        folder = new_version_path(self.root, f"{name}/versions")
-        data.write.mode("errorifexists").parquet(f"{folder}/data")
-        self.spark.createDataFrame([(p,) for p in segments], "segment STRING").coalesce(1).write.parquet(
-            f"{folder}/segments"
-        )
+    def commit(self, data: DataFrame) -> str:
+        """Write a new version, then point the table at it."""
+        folder = new_version_path(self.root, f"{self.table.replace('.', '__')}/versions")
         location = f"{folder}/data"
+        data.write.mode("errorifexists").parquet(location)
         _note_places(self.spark, self._places(), {"data": location})
         if self.spark.catalog.tableExists(self.table):
             self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {_sql_text(location)}")
@@ -242,11 +164,9 @@ class PartitionedStore:
     """A stored table split into parts, where an upsert rewrites only the
     parts it touches.
 
-    By default the parts are months: the catalog table is partitioned by
-    ``month`` (``yyyy-MM`` of ``date_column``, or ``none`` for rows without
-    a date). ``by_id_block`` splits by blocks of consecutive ids instead, for
-    one-row-per-entity tables whose new rows carry new ids. Each part has its
-    own location. An upsert writes the touched parts whole to a new folder,
+    The parts are months: the catalog table is partitioned by ``month``
+    (``yyyy-MM`` of ``date_column``, or ``none`` for rows without a date).
+    Each part has its own location. An upsert writes the touched parts whole to a new folder,
     then points each touched partition at its new folder; untouched parts
     are neither read nor written. Each part switches atomically; a reader
     between two switches of one upsert may see one part updated and another
@@ -254,23 +174,19 @@ class PartitionedStore:
     again after a stop completes it.
     """
 
+    BUCKET = "month"
+
     def __init__(self, spark: SparkSession, table: str, root: str,
-                 date_column: str = "created_date", by_id_block: bool = False) -> None:
+                 date_column: str = "created_date") -> None:
         self.spark = spark
         self.table = table
         self.root = root.rstrip("/")
         self.date_column = date_column
-        self.by_id_block = by_id_block
-        self.BUCKET = "id_block" if by_id_block else "month"
 
     def _places(self) -> str:
         return f"{self.root}/{self.table.replace('.', '__')}/places"
 
     def _bucket(self):
-        if self.by_id_block:
-            return F.coalesce(
-                F.shiftright(F.col("id"), STORE_BLOCK_BITS).cast("string"), F.lit("none")
-            )
         return F.coalesce(F.date_format(F.col(self.date_column), "yyyy-MM"), F.lit("none"))
 
     def read(self) -> DataFrame | None:

@@ -1,58 +1,54 @@
-"""Incremental merges equal a full rebuild, repeat nothing and survive a stop."""
+"""Datasets kept by merging equal a full rebuild, also in later runs, and survive a stop."""
 
 import collections
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from teamusage.operators.merge import unseen, upsert_rows
-from teamusage.params import Scope
-from teamusage.plans import incremental, paperwork, questionnaires, recruiting_forms, recruits
-from teamusage.sources.store import PartitionedStore, VersionedStore
+from teamusage import jobs
+from teamusage.operators.merge import upsert_rows
+from teamusage.sources.releases import Releases
+from teamusage.sources.store import VersionedStore
 from teamusage.sources.tables import SourceTables
 from tests.conftest import extract
 
-
-def bag(df):
-    return collections.Counter(tuple(r) for r in df.collect())
-
-
+# Each merged dataset, with its job, the table whose rows it takes and the one that places them.
 CASES = [
-    ("prospective_student_athlete", incremental.merge_recruits, recruits.recruits_daily, None),
-    ("paperwork_form", incremental.merge_paperwork, paperwork.paperwork_status_monthly, None),
-    ("psa_questionnaire_response", incremental.merge_responses, questionnaires.questionnaire_activity, None),
-    ("recruiting_form", incremental.upsert_recruiting_forms, recruiting_forms.recruiting_forms, None),
+    ("recruits_daily", "prospective_student_athlete", "coach"),
+    ("paperwork_status_monthly", "paperwork_form", "paperwork_form_batch"),
+    ("questionnaire_activity", "psa_questionnaire_response", "psa_questionnaire"),
+    ("recruiting_forms", "recruiting_form", "recruiting_form_batch"),
 ]
 
 
-@pytest.mark.parametrize("table,merge,full,_", CASES, ids=[c[0] for c in CASES])
-def test_merges_equal_rebuild(spark, scratch_dir, table, merge, full, _):
-    src = SourceTables(spark, extract("odd"))
-    rows = src.table(table)
-    cutoff = int(rows.approxQuantile("id", [0.5], 0.0)[0])
-    first = rows.where(F.col("id") < cutoff)
-    # The second increment repeats a slice of the first, as a re-extract would.
-    second = rows.where(F.col("id") >= cutoff).unionByName(first.where(F.col("id") % 5 == 0))
-    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
-    merge(store, first, src)
-    after = merge(store, second, src)
-    want = bag(full(src))
-    assert bag(after) == want
-    again = merge(store, second, src)
-    assert bag(again) == want
+def bag(df):
+    return collections.Counter(tuple(r) for r in df.collect())
 
 
-def test_catch_up_matches_rebuild(spark, scratch_dir):
-    src = SourceTables(spark, extract("sf0.001"))
-    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
-    got = incremental.catch_up(store, incremental.merge_recruits, src.table("prospective_student_athlete"),
-                               src, 700)
-    assert bag(got) == bag(recruits.recruits_daily(src))
+@pytest.mark.parametrize("name,table,parent", CASES, ids=[c[0] for c in CASES])
+def test_merges_equal_a_rebuild_in_every_run(spark, scratch_dir, name, table, parent):
+    src = SourceTables(spark, extract("odd"))
+    upsert, rebuild = getattr(jobs, f"{name}_upsert"), getattr(jobs, name)
+    rows, parents = src.table(table), src.table(parent)
+    status = next((c for c in rows.columns if c.endswith("status")), None)
+    changed = F.when(F.col("id") % 3 == 0, "APPROVED").otherwise(F.col(status))
+    runs = [
+        # Some parents have not come yet.
+        src.with_table(parent, parents.where(F.col("id") % 2 == 0)),
+        src,
+        # Some rows changed and others left the source.
+        src.with_table(table, rows.where(F.col("id") % 5 != 0).withColumn(status, changed)),
+    ]
+    for run in runs:
+        want = bag(rebuild(spark, run))
+        assert bag(upsert(spark, run, work=scratch_dir)) == want and want
+    number = Releases(spark, f"{scratch_dir}/store").latest()
+    assert bag(upsert(spark, runs[-1], work=scratch_dir)) == want
+    assert Releases(spark, f"{scratch_dir}/store").latest() == number
 
 
 def test_failed_commit_keeps_previous_version(spark, scratch_dir):
-    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
+    store = VersionedStore(spark, "t_failed_commit", scratch_dir)
     store.commit(spark.range(3))
     broken = spark.range(5).select(F.lit("not a number").cast("int").alias("id"))
     with pytest.raises(Exception):
@@ -60,64 +56,7 @@ def test_failed_commit_keeps_previous_version(spark, scratch_dir):
     assert sorted(r[0] for r in store.read().collect()) == [0, 1, 2]
 
 
-def test_unseen_drops_ledger_ids_and_repeats(spark):
-    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], "id bigint, v string")
-    ledger = spark.createDataFrame([(2,)], "id bigint")
-    assert sorted(tuple(r) for r in unseen(rows, ledger).collect()) == [(1, "a"), (3, "c")]
-
-
 def test_upsert_rows_matches_null_keys(spark):
     cur = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v bigint")
     upd = spark.createDataFrame([(None, 5)], "k string, v bigint")
     assert bag(upsert_rows(cur, upd, ["k"])) == collections.Counter([(None, 5), ("a", 2)])
-
-
-def test_ledger_reads_only_touched_blocks(spark, scratch_dir):
-    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
-    store.commit(spark.range(1), spark.range(0, 3_000_000).select("id"))
-    probe = spark.createDataFrame([(5,), (2_500_000,)], "id bigint")
-    ledger = store.read_ledger(touching=probe)
-    plan = ledger._jdf.queryExecution().executedPlan().toString()
-    part = next(line for line in plan.splitlines() if "PartitionFilters" in line)
-    assert "id_block" in part and "segment" in part
-    # All blocks between those of the least and the greatest new id are read.
-    assert ledger.count() == 3_000_000
-
-
-def test_compacting_the_ledger_keeps_counts_and_merges(spark, scratch_dir):
-    src = SourceTables(spark, extract("sf0.001"))
-    rows = src.table("prospective_student_athlete")
-    store = VersionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir)
-    parts = [rows.where((F.col("id") % 3) == k) for k in range(3)]
-    incremental.merge_recruits(store, parts[0], src)
-    incremental.merge_recruits(store, parts[1], src)
-    before = bag(store.read())
-    store.compact_ledger()
-    assert len(store.segments()) == 1
-    assert bag(store.read()) == before
-    after = incremental.merge_recruits(store, rows, src)
-    assert bag(after) == bag(recruits.recruits_daily(src))
-
-
-def test_form_upsert_by_id_block_equals_rebuild(spark, scratch_dir):
-    src = SourceTables(spark, extract("odd"))
-    rows = src.table("recruiting_form")
-    cutoff = int(rows.approxQuantile("id", [0.5], 0.0)[0])
-    store = PartitionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir, by_id_block=True)
-    incremental.upsert_recruiting_forms(store, rows.where(F.col("id") < cutoff), src)
-    second = rows.where(F.col("id") >= cutoff).unionByName(rows.where(F.col("id") < cutoff).limit(40))
-    incremental.upsert_recruiting_forms(store, second, src)
-    want = bag(recruiting_forms.recruiting_forms(src))
-    assert bag(store.read()) == want
-    assert bag(incremental.upsert_recruiting_forms(store, second, src)) == want
-
-
-def test_catch_up_takes_changed_forms(spark, scratch_dir):
-    src = SourceTables(spark, extract("sf0.001"))
-    rows = src.table("recruiting_form")
-    store = PartitionedStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch_dir, by_id_block=True)
-    incremental.catch_up(store, incremental.upsert_recruiting_forms, rows, src, 100)
-    changed = rows.withColumn("status", F.when(F.col("id") % 3 == 0, "CHANGED").when(F.col("id") % 3 == 1, F.col("status")))
-    want = bag(recruiting_forms.placed_forms(changed, src, Scope()))
-    assert bag(store.read()) != want
-    assert bag(incremental.catch_up(store, incremental.upsert_recruiting_forms, changed, src, 100)) == want

@@ -8,7 +8,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from teamusage.plans import incremental, materials, paperwork, questionnaires, recruiting_forms, recruits
+from teamusage.params import Scope
+from teamusage.plans import materials, paperwork, questionnaires, recruiting_forms, recruits
 from teamusage.sources.store import PartitionedStore, VersionedStore
 from teamusage.sources.tables import SourceTables
 from teamusage.streaming import live_tables as live
@@ -27,7 +28,7 @@ def land(df, folder, name):
 STREAMS = [
     ("prospective_student_athlete", live.recruits_daily_stream, recruits.recruits_daily, None),
     ("paperwork_form", live.paperwork_status_monthly_stream, paperwork.paperwork_status_monthly,
-     incremental.read_paperwork),
+     lambda store: paperwork.present_monthly(store.read(), Scope())),
     ("psa_questionnaire_response", live.questionnaire_activity_stream,
      questionnaires.questionnaire_activity, None),
     ("recruiting_material", live.recruiting_materials_daily_stream, materials.recruiting_materials_daily, None),
