@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from teamusage.llm.work import task_count
 
@@ -28,6 +30,8 @@ SHARE = 1.5  # words of the mix, by words of all documents
 MOST_REPEATS = 2
 BLOCK_WORDS = 256
 SHARD_SLOTS = 16_384
+BUCKET_WORDS = 1 << 20  # words, of all sources, in one bucket: the rows that are put in order together
+PART_BYTES = 8 << 20
 
 
 def source_targets(sizes: list[int], weights: list[float], share: float, repeats: int) -> list[float]:
@@ -84,6 +88,19 @@ def sized(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
+def text_parts(text: str, size: int, start: int, block_words: int) -> list[str]:
+    """A text of ``size`` words, cut into the parts that lie in each block when ``start`` words lie before it.
+
+    Cuts are at the starts of words, so that the parts add up to the text.
+    """
+    inner = range(block_words - start % block_words, size, block_words)
+    if not inner:
+        return [text]
+    starts = np.fromiter((m.start() for m in FIND_WORD.finditer(text)), np.int64, size)
+    cuts = [0, *starts[inner].tolist(), len(text)]
+    return [text[a:b] for a, b in pairwise(cuts)]
+
+
 class Mix:
     """The plan of a mix over ``docs``, which need ``doc_id``, ``text`` and ``source``.
 
@@ -103,7 +120,9 @@ class Mix:
         self.targets = source_targets(self.sizes, [weights[i % len(weights)] for i in range(len(totals))],
                                       share, repeats)
         self.blocks = [-(-n // block_words) for n in self.sizes]
-        wanted = [min(round(t / block_words), repeats * b) for t, b in zip(self.targets, self.blocks, strict=True)]
+        # In blocks of the source's own mean length: its last one is shorter, which tells in a small source.
+        wanted = [min(max(1, round(t * b / n)), repeats * b) if t else 0
+                  for t, b, n in zip(self.targets, self.blocks, self.sizes, strict=True)]
         self.draws = shard_draws(np.array(wanted, np.int64), shard_slots, seed)
 
     def numbered(self, docs: DataFrame, *columns: str) -> DataFrame:
@@ -114,7 +133,7 @@ class Mix:
             [(i, s, n, t) for i, (s, n, t) in enumerate(zip(self.sources, self.sizes, self.targets, strict=True))],
             "source_no int, source_name string, source_size long, target double")
         order = F.xxhash64("doc_id", "text")
-        rows = (sized(docs).withColumn("bucket", F.pmod(order, F.lit(4 * task_count(docs))))
+        rows = (sized(docs).withColumn("bucket", F.pmod(order, F.lit(1 + sum(self.sizes) // BUCKET_WORDS)))
                 .withColumn("order", order)
                 .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("source_name")))
                 .select(*columns, "source_no", "source_size", "target", "size", "bucket", "order"))
@@ -177,25 +196,37 @@ class Mix:
         with the part of the text that lies in the slot's block and its length
         in ``n_chars`` if there is such a column."""
         kept = [c for c in self.docs.columns if c.lower() not in ("shard", "slot")]
-        text, first, last = "text", "from_word", "to_word"
-
-        @F.pandas_udf("string")
-        def part(texts, sizes, firsts, lasts):  # cut at the starts of words, so that parts add up to the text
-            def one(t: str, size: int, a: int, b: int) -> str:
-                if a == 0 and b == size:
-                    return t
-                starts = [m.start() for m in FIND_WORD.finditer(t)]
-                return t[starts[a] if a else 0:starts[b] if b < size else len(t)]
-            return type(texts)([one(*x) for x in zip(texts, sizes, firsts, lasts, strict=True)], dtype=object)
-
         inner = {c: f"own_{i}" for i, c in enumerate(kept)}  # a document's columns may have any name
-        packed = self.docs.select("doc_id", text, "source", F.struct(
-            *[F.col(f"`{c}`").alias(inner[c]) for c in kept]).alias("own"))
-        pieces = self.pieces(self.numbered(packed, "own")).withColumn(
-            "part", part(f"own.{inner[text]}", "size", first, last))
-        slim = pieces.select("source_no", "block", "part", F.col("own").dropFields(inner[text]).alias("own"))
+        packed = self.docs.select("doc_id", "text", "source", F.struct(
+            *[F.col(f"`{c}`").alias(inner[c]) for c in kept if c != "text"]).alias("own"))
+        numbered = self.numbered(packed, "own", "text").where("size > 0").select(
+            "source_no", "start", "size", "text", "own")
+        block_words = self.block_words
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                source, own = batch.column("source_no"), batch.column("own")
+                rows, blocks, parts, length = [], [], [], 0
+                ranges = zip(batch.column("start").to_pylist(), batch.column("size").to_pylist(), strict=True)
+                for row, (start, size) in enumerate(ranges):
+                    text = batch.column("text")[row].as_py()
+                    found = text_parts(text, size, start, block_words)
+                    rows += [row] * len(found)
+                    blocks += range(start // block_words, start // block_words + len(found))
+                    parts += found
+                    length += len(text)
+                    if length >= PART_BYTES or row == batch.num_rows - 1:
+                        at = pa.array(rows, pa.int64())
+                        yield pa.RecordBatch.from_arrays(
+                            [source.take(at), pa.array(blocks, pa.int64()), pa.array(parts, pa.string()), own.take(at)],
+                            ["source_no", "block", "part", "own"])
+                        rows, blocks, parts, length = [], [], [], 0
+
+        slim = numbered.mapInArrow(cut, StructType([
+            StructField("source_no", IntegerType()), StructField("block", LongType()), StructField("part", StringType()),
+            StructField("own", packed.schema["own"].dataType)]))
         mixed = slim.join(self.slots(), ["source_no", "block"])
-        columns = {c: F.col(f"own.{inner[c]}") for c in kept if c != text} | {text: F.col("part")}
+        columns = {c: F.col(f"own.{inner[c]}") for c in kept if c != "text"} | {"text": F.col("part")}
         if "n_chars" in columns:
             columns["n_chars"] = F.length("part").cast(self.docs.schema["n_chars"].dataType)
         return mixed.select("shard", "slot", *[columns[c].alias(c) for c in kept])

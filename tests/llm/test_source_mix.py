@@ -58,3 +58,20 @@ def test_texts_of_the_mix_are_the_words_that_it_counts(spark):
         counted[r.doc_id] += r.taken
     assert +words == +counted and max(per_slot.values()) <= 16
     assert Mix(docs.limit(0)).texts().count() == 0 and Mix(docs.limit(0)).taken().count() == 0
+
+
+@pytest.mark.parametrize("words", [[90, 5000], [300, 5000], [1, 7, 256, 9000]])
+def test_small_sources_come_near_their_targets(spark, words):
+    rows = [(i, "w " * n, f"s{i}", 1, 7, "x") for i, n in enumerate(words)]
+    for r in Mix(spark.createDataFrame(rows, SCHEMA)).taken().collect():
+        assert abs(r.taken - r.target) <= max(1, 0.3 * r.target) and r.taken > 0
+
+
+def test_the_mix_does_not_depend_on_the_number_of_partitions(spark):
+    got = []
+    for partitions in ("8", "3"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        mix = Mix(docs_of(spark), block_words=16, shard_slots=50)
+        got.append((sorted(map(str, mix.taken().collect())), sorted(map(str, mix.texts().collect()))))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got[0] == got[1]
