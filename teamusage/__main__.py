@@ -29,6 +29,8 @@ def job_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        # Jobs that keep a store of their own need its folder, so they are called from Python.
+        and "root" not in inspect.signature(fn).parameters
         and name not in ("sources", "opening_filters", "database_extract")
     )
 
