@@ -3,12 +3,16 @@
 Lines are normalised (lower case, ASCII punctuation and extra space gone) and
 equal ones, however short, are counted as one. Each distinct line that is long
 enough for a comparison gets a 64-bit SimHash of its words; in scripts without
-spaces each character is a word. Lines that agree in one of four 16-bit blocks meet, which includes any
-two at most three bits apart; those within ``MOST_BITS`` are candidates, and
-an edit similarity of 0.8 or more links them. Of every group that links
-connect, the first occurrence stays: smallest document id, then line.
+spaces each character is a word. An edit similarity of 0.8 or more links two lines.
+Of every group that links connect, the first occurrence stays: smallest document id,
+then line.
 
-Most candidates are no copies. A sketch of which words occur an odd number of
+Lines at that similarity differ in a dozen bits of their SimHash, too many for
+them to share a block of it. So the blocks are cut from the words (``blocks``):
+one edit in a short line, or edits to a fifth of a long one, leave some block whole.
+Lines that share a block and are within ``MOST_BITS`` are candidates.
+
+Many candidates are no copies. A sketch of which words occur an odd number of
 times rules those out without their words: an edit changes at most two of its
 bits. Only lines with a candidate left are read again and compared in full.
 """
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 
 from teamusage.llm.links import components, hamming_links
 from teamusage.llm.simhash_dedup import flat_runs, majority_bits
-from teamusage.llm.work import stored
+from teamusage.llm.work import mixed, stored
 
 MIN_WORDS = 5  # shorter lines say too little to be called copies unless they are equal
 CHARACTERS_A_WORD = 2  # about so many characters of a script without spaces say as much as a word
@@ -35,8 +39,11 @@ CHARACTERS_A_WORD = 2  # about so many characters of a script without spaces say
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
                       "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 MIN_SIMILARITY = 0.8
-MOST_BITS = 8
-BLOCKS = 4
+MOST_BITS = 28  # lines at the similarity above differ in 12 to 25 bits, unrelated ones in about 32
+SHORT = 10  # words from which a line may have two edits
+RUN = 4
+RUNS = 8  # runs that stand for a line; more find more similar lines and move more rows
+LINE_BITS = np.uint64(17)  # tell the lines of one call of flat_runs apart
 NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 NO_ID = 2**63 - 1
 
@@ -94,11 +101,43 @@ def odd_words(hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
             for half in (False, True)]
 
 
+def blocks(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A list of keys for each run of word hashes; similar lines share one.
+
+    A line of fewer than ``SHORT`` words gives its words as a whole and with each
+    one left out, so a line with one edit always shares a key. A longer
+    one gives the ``RUNS`` smallest hashes of ``RUN`` neighbouring words: which
+    these are hardly depends on the rest of the line.
+    """
+    line, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    spread = mixed(hashes)
+    whole = np.add.reduceat(spread, starts) if len(sizes) else spread
+    short = sizes < SHORT
+    one_out = short[line]
+    owners, keys = [np.flatnonzero(short), line[one_out]], [whole[short], (whole[line] - spread)[one_out]]
+
+    # Lines a little below the limit can be similar to ones above it.
+    last = np.arange(len(line)) + RUN <= (starts + sizes)[line]
+    at = np.flatnonzero(last & (sizes[line] >= MIN_SIMILARITY * SHORT))
+    runs = mixed(sum(spread[at + i] * np.uint64(2 * i + 1) for i in range(RUN)))
+    runs = np.unique(line[at].astype(np.uint64) << (np.uint64(64) - LINE_BITS) | runs >> LINE_BITS)
+    owner = (runs >> (np.uint64(64) - LINE_BITS)).astype(np.int64)
+    least = np.arange(len(runs)) - np.searchsorted(owner, owner) < RUNS
+    owners.append(owner[least])
+    keys.append(runs[least] << LINE_BITS)
+
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    ends = np.cumsum(np.bincount(owner, minlength=len(sizes)))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                    pa.array(np.concatenate(keys)[order].view(np.int64)))
+
+
 def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
     """``row``, ``doc_id``, ``line_no``, ``line`` (hash of the normalised line),
-    ``bits`` (its SimHash), ``odd_0`` and ``odd_1`` (``odd_words``) and ``size``
-    in words of every line with a word. Lines that are not ``comparable`` have
-    only their hash; the other four are null."""
+    ``bits`` (its SimHash), ``odd_0`` and ``odd_1`` (``odd_words``), ``size`` in
+    words and ``blocks`` of every line with a word. Lines that are not
+    ``comparable`` have only their hash; the other five are null."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
@@ -116,32 +155,30 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
                             if long[-1]:
                                 yield list(map(digest, found))
 
-            signs = [(majority_bits(*some).view(np.int64), *odd_words(*some), some[1]) for some in flat_runs(hashed())]
+            signs = [(majority_bits(*some).view(np.int64), *odd_words(*some), some[1], blocks(*some)) for some in flat_runs(hashed())]
             whole = np.array(long, bool)
             place = pa.array(np.cumsum(whole, dtype=np.int64) - 1, mask=~whole)
             taken = batch.select(["row", "doc_id"]).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*taken.columns, pa.array(numbers, pa.int32()), pa.array(lines, pa.int64()),
-                 *(pa.array(np.concatenate(column)).take(place) for column in zip(*signs, strict=True))],
-                ["row", "doc_id", "line_no", "line", "bits", "odd_0", "odd_1", "size"])
+                 *(pa.concat_arrays(map(pa.array, column)).take(place) for column in zip(*signs, strict=True))],
+                ["row", "doc_id", "line_no", "line", "bits", "odd_0", "odd_1", "size", "blocks"])
 
     return docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(
-        signed, "row long, doc_id long, line_no int, line long, bits long, odd_0 long, odd_1 long, size long")
+        signed, "row long, doc_id long, line_no int, line long, bits long, odd_0 long, odd_1 long, size long, "
+                "blocks array<long>")
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that connect what all candidates with the edit
-    similarity connect: 1 - edits / words of the longer line."""
+    similarity connect: 1 - edits / words of the longer line. The blocks are
+    made for a similarity of ``MIN_SIMILARITY`` or more."""
     def most_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (1 - similarity) * np.maximum(left["size"], right["size"]) + 1e-9
 
     def likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         changed = sum(np.bitwise_count((left[c] ^ right[c]).view(np.uint64)).astype(int) for c in ("odd_0", "odd_1"))
-        near = np.maximum(changed / 2, np.abs(left["size"] - right["size"])) <= most_edits(left, right)
-        for block in range(BLOCKS - 1):  # a pair that shares several blocks counts in the first
-            same = (left["bits"] ^ right["bits"]) >> 16 * block & 0xFFFF == 0
-            near &= ~(same & (left["key"] >> 16 > block))
-        return near
+        return np.maximum(changed / 2, np.abs(left["size"] - right["size"])) <= most_edits(left, right)
 
     def sure(left: np.void, right: np.void) -> bool:
         return edits(*(np.frombuffer(line["words"], np.uint32).tolist() for line in (left, right))) <= most_edits(left, right)
@@ -151,20 +188,22 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
         return pa.array([np.array([xxhash.xxh32_intdigest(w) for w in words_of(line.as_py())], np.uint32).tobytes()
                          for line in column], pa.binary())
 
-    blocks = F.array(*[F.shiftrightunsigned("bits", 16 * i).bitwiseAND(0xFFFF) + (i << 16) for i in range(BLOCKS)])
-    met = [F.explode(blocks).alias("key"), F.col("line").alias("node"), F.lit(False).alias("guest"),
-           "bits", "odd_0", "odd_1", "size"]
-    maybe = hamming_links(lines.select(met), MOST_BITS, likely)
+    # Most keys belong to one line, so only keys and lines move until those are gone.
+    keys = lines.select("line", F.explode(F.array_distinct("blocks")).alias("key"))
+    shared = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
+    met = stored(shared.join(lines, "line").select(
+        "key", F.col("line").alias("node"), F.lit(False).alias("guest"), "bits", "odd_0", "odd_1", "size"), "lines-that-meet")
+    maybe = hamming_links(met, MOST_BITS, likely)
     wanted = maybe.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line")
     # Stored, so that Spark knows its size and moves no texts while it is small.
-    wanted = stored(wanted.groupBy("first.row").agg(F.collect_list(F.struct(
-        "line", "first.line_no", "bits", "odd_0", "odd_1", "size")).alias("wanted")), "lines-to-compare")
+    wanted = stored(wanted.groupBy("first.row").agg(
+        F.collect_list(F.struct("line", "first.line_no")).alias("wanted")), "lines-to-compare")
     read = (docs.select("row", "text").join(wanted, "row")
             .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
             .select("one.*", F.element_at("lines", F.col("one.line_no") + 1).alias("said")))
     # A document that the table holds twice gives its lines twice.
     read = stored(read.withColumn("words", word_numbers("said")).drop("said").dropDuplicates(["line"]), "line-words")
-    return hamming_links(read.select(*met, "words"), MOST_BITS, likely, sure)
+    return hamming_links(met.join(read.select(F.col("line").alias("node"), "words"), "node"), MOST_BITS, likely, sure)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -181,7 +220,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
                       F.struct(*[F.col(f"`{c}`").alias(f"own_{i}") for i, c in enumerate(columns) if c != "text"]).alias("own"))
     signed = stored(line_signatures(own, min_words), "lines")
     place = F.struct("doc_id", "row", "line_no")
-    same = [F.min(c).alias(c) for c in ("bits", "odd_0", "odd_1", "size")]
+    same = [F.min(c).alias(c) for c in ("bits", "odd_0", "odd_1", "size", "blocks")]
     lines = stored(signed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), *same), "distinct-lines")
     groups = components(similar_lines(own, lines.where("size is not null"), similarity))
 

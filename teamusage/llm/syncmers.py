@@ -17,20 +17,16 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from teamusage.llm.work import mixed
+
 INNER = 8
 SPAN = 40
 WINDOW = SPAN - INNER + 1
-MIX = np.uint64(0x9E3779B97F4A7C15)
 ANCHOR = np.dtype([("gap", "u1"), ("code", "<u2")])
 LONGEST_GAP = 255
 SLACK = 8  # neighbouring anchors may be this much closer or farther in the other text
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = x * MIX
-    return (x ^ (x >> np.uint64(32))) * MIX
-
-
 def fingerprint(text: str | None) -> str:
     """The anchors of a whole text in base64. A text shorter than a span is one
     anchor; a null or empty text has none. Runs of equal anchors count once."""

@@ -6,12 +6,14 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teamusage.sources.store import work_folder
 
 BYTES_AT_ONCE = 1 << 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = re.compile(rb"[\x09-\x0D ]")
 
 
@@ -25,6 +27,12 @@ def word_pieces(data: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers spread over the whole range; equal ones stay equal."""
+    x = x * _MIX
+    return (x ^ (x >> np.uint64(32))) * _MIX
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back: later
     steps reread the files instead of recomputing, also when executors are

@@ -2,11 +2,9 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from teamusage.llm import links
-from teamusage.llm.line_dedup import MOST_BITS, drop_repeated_lines, edits, words_of
-from teamusage.llm.simhash_dedup import simhashes
+from teamusage.llm.line_dedup import MIN_WORDS, drop_repeated_lines, edits, words_of
 
 LONG = "the quick brown fox jumps over the lazy dog near the old stone bridge at noon today"
 
@@ -57,18 +55,37 @@ def test_short_and_unspaced_lines(spark):
 def groups_by_all_pairs(lines):
     """The first line of each line's group, by comparing every line with every other."""
     words = [words_of(line) for line in lines]
-    bits = simhashes([xxhash.xxh64_intdigest(w) for w in found] for found in words).tolist()
     root = list(range(len(lines)))
     for i, j in combinations(root[:], 2):
-        apart = (bits[i] ^ bits[j]) & (1 << 64) - 1
-        meets = any(apart >> 16 * block & 0xFFFF == 0 for block in range(4))
-        if (meets and apart.bit_count() <= MOST_BITS
-                and 5 * edits(words[i], words[j]) <= max(len(words[i]), len(words[j]))):
+        if 5 * edits(words[i], words[j]) <= max(len(words[i]), len(words[j])):
             low, high = sorted((root[i], root[j]))
             root = [low if r == high else r for r in root]
     return root
 
 
+def test_lines_at_the_least_similarity_are_found(spark):
+    """Made-up lines of each length with as many edits as the similarity allows."""
+    rng = random.Random(11)
+    rows, copies = [], {}
+    for size in (5, 7, 9, 10, 14, 20, 40, 150):
+        for _ in range(60):
+            line = [f"w{rng.randrange(100_000)}" for _ in range(size)]
+            copy = line[:]
+            for at in rng.sample(range(size), size // 5):
+                copy[at] = rng.choice([f"new{rng.randrange(100_000)}", "", f"{copy[at]} more"])
+            copy = " ".join(copy).split()
+            if len(copy) < MIN_WORDS or 5 * edits(line, copy) > max(size, len(copy)):
+                continue
+            copies[len(rows) + 1] = size
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    dropped = {r.doc_id for r in out.where("n_dropped = 1").collect()}
+    assert dropped <= set(copies)
+    for size in set(copies.values()):
+        found = [doc_id in dropped for doc_id, n in copies.items() if n == size]
+        assert len(found) > 30 and sum(found) >= 0.9 * len(found), (size, sum(found), len(found))
+
+
 @pytest.mark.parametrize("chunk_rows", [links.CHUNK_ROWS, 40])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, chunk_rows):
     """Lines with the same words in another order have near fingerprints but are no copies."""
