@@ -39,7 +39,7 @@ CHARACTERS_A_WORD = 2  # about so many characters of a script without spaces say
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
                       "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 MIN_SIMILARITY = 0.8
-MOST_BITS = 28  # lines at the similarity above differ in 12 to 25 bits, unrelated ones in about 32
+MOST_BITS = 22  # lines at the similarity above differ in about 12 bits, unrelated ones in about 32
 SHORT = 10  # words from which a line may have two edits
 RUN = 4
 RUNS = 8  # runs that stand for a line; more find more similar lines and move more rows
@@ -181,7 +181,10 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
         return np.maximum(changed / 2, np.abs(left["size"] - right["size"])) <= most_edits(left, right)
 
     def sure(left: np.void, right: np.void) -> bool:
-        return edits(*(np.frombuffer(line["words"], np.uint32).tolist() for line in (left, right))) <= most_edits(left, right)
+        one, other = (np.frombuffer(line["words"], np.uint32).tolist() for line in (left, right))
+        most = most_edits(left, right)
+        # Each word that the other line lacks takes an edit, which is quick to see.
+        return len(set(one).difference(other)) <= most and edits(one, other) <= most
 
     @F.arrow_udf("binary")
     def word_numbers(column: pa.Array) -> pa.Array:
@@ -192,7 +195,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
     keys = lines.select("line", F.explode(F.array_distinct("blocks")).alias("key"))
     shared = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
     met = stored(shared.join(lines, "line").select(
-        "key", F.col("line").alias("node"), F.lit(False).alias("guest"), "bits", "odd_0", "odd_1", "size"), "lines-that-meet")
+        "key", F.col("line").alias("node"), "bits", "odd_0", "odd_1", "size"), "lines-that-meet")
     maybe = hamming_links(met, MOST_BITS, likely)
     wanted = maybe.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line")
     # Stored, so that Spark knows its size and moves no texts while it is small.

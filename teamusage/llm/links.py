@@ -22,7 +22,8 @@ from teamusage.llm.work import task_count
 CHUNK_ROWS = 8192
 TILE = 1024
 FEW = 64  # keys of at most so many rows are compared together
-NUMPY_KINDS = {"bigint": "i8", "int": "i4", "boolean": "?", "binary": "O"}
+WORTH_A_CUT = 0.95  # a node of a vantage-point tree is cut if at most this share of its comparisons is left
+NUMPY_KINDS = {"bigint": "i8", "int": "i4", "binary": "O"}
 
 Likely = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Sure = Callable[[np.void, np.void], bool]
@@ -118,15 +119,46 @@ class Forest:
             self.add(rows[hit], cols[nearest])
 
 
+def vantage_shards(bits: np.ndarray, rows: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The leaves of a vantage-point tree over ``rows``: home rows and guests.
+
+    Two rows at most ``most`` bits apart are either at home in one leaf, or one
+    is a guest where the other is at home; no pair meets twice. A node keeps
+    the rows within a radius of its vantage point apart from the rest. By the
+    triangle inequality only rows within ``most`` of the radius can have a
+    partner across, so only those visit. A node is left whole where the visits
+    would cost what the cut saves, as with large ``most``.
+    """
+    waiting = [(rows, rows[:0])]
+    while waiting:
+        homes, guests = waiting.pop()
+        if len(homes) > FEW:
+            vantage = bits[homes[len(homes) // 2]]
+            apart, away = (np.bitwise_count(bits[some] ^ vantage).astype(int) for some in (homes, guests))
+            radius = int(np.median(apart))
+            inside = apart <= radius
+            halves = [(homes[inside], np.concatenate([guests[away <= radius + most], homes[~inside & (apart <= radius + most)]])),
+                      (homes[~inside], guests[away > radius - most])]
+            if sum(map(comparisons, halves)) < WORTH_A_CUT * comparisons((homes, guests)):
+                waiting += halves
+                continue
+        yield homes, guests
+
+
+def comparisons(shard: tuple[np.ndarray, np.ndarray]) -> float:
+    homes, guests = map(len, shard)
+    return homes * (homes / 2 + guests)
+
+
 def forest_of(table: np.ndarray, most: int, likely: Likely | None = None, sure: Sure | None = None) -> list[tuple[int, int]]:
     """Links between positions in ``table`` that connect what all its pairs of
-    equal key and part connect that pass: at ``most`` differing bits, not two
-    guests, not both on side 1 or both on side 2, ``likely`` and ``sure``."""
-    bits, side, guest = table["bits"].view(np.uint64), table["side"], table["guest"]
+    equal key and part connect that pass: at ``most`` differing bits, not both
+    on side 1 or both on side 2, ``likely`` and ``sure``."""
+    bits, side = table["bits"].view(np.uint64), table["side"]
     forest = Forest(len(table), sure and (lambda i, j: sure(table[i], table[j])))
 
     def passing(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        met = ~(guest[i] & guest[j]) & ((side[i] == 0) | (side[i] != side[j]))
+        met = (side[i] == 0) | (side[i] != side[j])
         return met & likely(table[i], table[j]) if likely else met
 
     change = np.flatnonzero((np.diff(table["key"]) != 0) | (np.diff(table["part"]) != 0)) + 1
@@ -147,18 +179,26 @@ def forest_of(table: np.ndarray, most: int, likely: Likely | None = None, sure:
     order = np.argsort(apart, kind="stable")
     forest.add(i[order], j[order])
 
+    def compare(rows: np.ndarray, cols: np.ndarray, own: bool) -> None:
+        sides = {side[rows].min(), side[rows].max(), side[cols].min(), side[cols].max()}
+        if len(sides) == 1 and sides != {0}:  # none of these meet
+            return
+        apart = np.bitwise_count(bits[rows][:, None] ^ bits[cols][None, :])
+        near = apart <= most
+        if own:
+            near &= rows[:, None] < cols[None, :]
+        i, j = np.nonzero(near)
+        near[i, j] = passing(rows[i], cols[j])
+        forest.connect(rows, cols, near, apart)
+
     for start, end in zip(cuts[:-1][sizes > FEW], cuts[1:][sizes > FEW], strict=True):
-        for a in range(start, end, TILE):
-            rows = np.arange(a, min(a + TILE, end))
-            for b in range(a, end, TILE):
-                cols = np.arange(b, min(b + TILE, end))
-                if side[a] and side[a] == side[cols[-1]]:  # rows are sorted by side: none of these meet
-                    continue
-                apart = np.bitwise_count(bits[rows][:, None] ^ bits[cols][None, :])
-                near = (apart <= most) & (rows[:, None] < cols[None, :])
-                i, j = np.nonzero(near)
-                near[i, j] = passing(rows[i], cols[j])
-                forest.connect(rows, cols, near, apart)
+        for homes, guests in vantage_shards(bits, np.arange(start, end), most):
+            for a in range(0, len(homes), TILE):
+                rows = homes[a:a + TILE]
+                for b in range(a, len(homes), TILE):
+                    compare(rows, homes[b:b + TILE], own=True)
+                for b in range(0, len(guests), TILE):
+                    compare(rows, guests[b:b + TILE], own=False)
     return forest.kept
 
 
@@ -166,8 +206,7 @@ def hamming_links(rows: DataFrame, most: int, likely: Likely | None = None, sure
     """Links (``a``, ``b``) between rows of equal ``key`` whose ``bits`` differ
     in at most ``most`` places.
 
-    ``rows``: long ``key``, long ``bits``, long ``node``, boolean ``guest``
-    (guests are compared with rows that are none) and columns for further
+    ``rows``: long ``key``, long ``bits``, long ``node`` and columns for further
     checks. ``likely`` takes two equally long arrays of rows and says which
     pairs may link; ``sure`` decides on one pair and can be slow. The result
     connects exactly the nodes that all passing pairs connect within each key,

@@ -4,18 +4,16 @@ Each text becomes a 64-bit fingerprint: a bit is set where more than half of
 the text's word shingles have it set in their hash. Texts whose fingerprints
 differ in few bits are near copies.
 
-The search is exact. Two fingerprints at most ``4 * r + 3`` bits apart are at
-most ``r`` bits apart in one of four 16-bit bands. In each band a
-vantage-point tree deals the fingerprints to shards: a node keeps the values
-within a radius of its vantage point on one side and the rest on the other.
-By the triangle inequality only values within ``r`` of that radius can have a
-partner across, so only those also visit the other side, as guests. Each
-shard is then compared as a whole, on the full 64 bits.
+The search is exact. Fingerprints are cut into two blocks more than the bits
+that may differ, so near ones agree in at least two blocks, and those that
+agree in any two meet. Where many meet, a vantage-point tree parts them by
+Hamming distance and compares only shards that can hold near pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +25,6 @@ from teamusage.llm.links import components, hamming_links
 from teamusage.llm.work import stored
 
 HASH_SEED = 42
-BANDS = 4
-SAMPLE_ROWS = 4096  # fingerprints that the tree's vantage points and radii are fitted on
-SHARD_ROWS = 64  # aim for the rows of a shard; a band has too few values for more than 2**12 shards
-MOST_LEVELS = 12
 HASHES_AT_ONCE = 100_000
 
 # For each byte, its eight bits in eight byte lanes, so that up to 255 of them can be added at once.
@@ -95,62 +89,13 @@ def fingerprints(docs: DataFrame, words: int, id_column: str = "doc_id",
         hashed, "id long, bits long")
 
 
-class VantageTree:
-    """Deals 16-bit values to shards by Hamming distance from vantage points."""
-
-    def __init__(self, sample: np.ndarray, levels: int, reach: int, seed: int = 7):
-        self.reach = reach
-        rng = np.random.default_rng(seed)
-        every = np.arange(1 << 16, dtype=np.uint16)
-        # (values, whether each is a guest, the part of the sample here) of each node of a level
-        nodes = [(every, np.zeros(len(every), bool), sample)]
-        for _ in range(levels):
-            below = []
-            for values, guest, fitted in nodes:
-                vantage = rng.choice(fitted if len(fitted) else sample)
-                far = np.bitwise_count(values ^ vantage).astype(np.int64)
-                near = np.bitwise_count(fitted ^ vantage)
-                radius = int(np.median(near)) if len(near) else 8
-                inner, outer = far <= radius, far > radius
-                # One of each pair that the radius parts must cross: the outer one. A guest
-                # looks for partners on both sides.
-                into = inner | (far <= radius + reach)
-                beyond = outer | (guest & (far > radius - reach))
-                below += [(values[into], guest[into] | outer[into], fitted[near <= radius]),
-                          (values[beyond], guest[beyond], fitted[near > radius])]
-            nodes = below
-        value = np.concatenate([v for v, _, _ in nodes])
-        shard = np.repeat(np.arange(len(nodes)), [len(v) for v, _, _ in nodes])
-        guest = np.concatenate([g for _, g, _ in nodes])
-        order = np.argsort(value, kind="stable")
-        self.shard, self.guest = shard[order].astype(np.int32), guest[order]
-        self.start = np.searchsorted(value[order], np.arange((1 << 16) + 1))
-
-    def shards(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions in ``values``, each with a shard to visit and whether as a guest."""
-        first, count = self.start[values], self.start[values.astype(np.int64) + 1] - self.start[values]
-        at = np.repeat(np.arange(len(values)), count)
-        entry = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-        return at, self.shard[entry], self.guest[entry]
-
-
 def near_fingerprints(bits: DataFrame, most: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``bits`` at most ``most`` bits apart."""
-    sample = np.array([r[0] for r in bits.orderBy(F.xxhash64("bits"), "bits").limit(SAMPLE_ROWS).collect()], np.int64)
-    bands = sample.view(np.uint16)
-    levels = int(np.clip(np.log2(max(1, bits.count() / SHARD_ROWS)), 0, MOST_LEVELS))
-    tree = VantageTree(bands if len(bands) else np.zeros(1, np.uint16), levels, most // BANDS)
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = batch.column(0).to_numpy()
-            for band in range(BANDS):
-                at, shard, guest = tree.shards(np.ascontiguousarray(whole).view(np.uint16).reshape(-1, 4)[:, band])
-                yield pa.RecordBatch.from_arrays([pa.array((band << levels) + shard.astype(np.int64)),
-                                                  pa.array(whole[at]), pa.array(guest)], ["key", "bits", "guest"])
-
-    rows = bits.select("bits").mapInArrow(dealt, "key long, bits long, guest boolean")
-    return hamming_links(rows.withColumn("node", F.col("bits")), most)
+    edges = np.linspace(0, 64, most + 3).astype(int).tolist()
+    masks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+    keys = [F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(int(np.uint64(one | other).astype(np.int64))))
+            for i, (one, other) in enumerate(combinations(masks, 2))]
+    return hamming_links(bits.select(F.explode(F.array(*keys)).alias("key"), "bits", F.col("bits").alias("node")), most)
 
 
 def simhash_groups(docs: DataFrame, words: int = 4, most_bits: int = 4,

@@ -72,7 +72,7 @@ def test_lines_at_the_least_similarity_are_found(spark):
             line = [f"w{rng.randrange(100_000)}" for _ in range(size)]
             copy = line[:]
             for at in rng.sample(range(size), size // 5):
-                copy[at] = rng.choice([f"new{rng.randrange(100_000)}", "", f"{copy[at]} more"])
+                copy[at] = rng.choice([f"new{rng.randrange(100_000)}", "", f"{copy[at]} more{rng.randrange(100_000)}"])
             copy = " ".join(copy).split()
             if len(copy) < MIN_WORDS or 5 * edits(line, copy) > max(size, len(copy)):
                 continue

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import xxhash
 
+from teamusage.llm.links import vantage_shards
 from teamusage.llm.simhash_dedup import drop_near_duplicates, simhash_groups
 
 SCHEMA = "doc_id long, text string, bits int, root string"
@@ -60,18 +62,16 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_vantage_tree_meets_every_close_pair_once():
-    import numpy as np
-
-    from teamusage.llm.simhash_dedup import VantageTree
-
     rng = np.random.default_rng(3)
-    sample = rng.integers(0, 1 << 16, 500, dtype=np.uint16)
-    tree = VantageTree(sample, levels=7, reach=1)
-    at, shard, guest = tree.shards(np.arange(1 << 16, dtype=np.uint16))
-    homes = {int(a): int(s) for a, s, g in zip(at, shard, guest) if not g}
-    visits = {(int(a), int(s)) for a, s in zip(at, shard)}
-    assert len(homes) == 1 << 16
-    for value in rng.integers(0, 1 << 16, 400).tolist():
-        for bit in range(16):
-            other = value ^ (1 << bit)
-            assert (other, homes[value]) in visits or (value, homes[other]) in visits
+    centres = rng.integers(0, 1 << 63, 20, dtype=np.uint64)
+    bits = np.repeat(centres, 40) ^ (np.uint64(1) << rng.integers(0, 64, 800).astype(np.uint64))
+    bits = np.concatenate([bits, rng.integers(0, 1 << 63, 400, dtype=np.uint64)])
+    met, compared, leaves = np.zeros((1200, 1200), int), 0, 0
+    for homes, guests in vantage_shards(bits, np.arange(1200), 4):
+        met[np.ix_(homes, homes)] += 1
+        met[np.ix_(homes, guests)] += 1
+        met[np.ix_(guests, homes)] += 1
+        compared, leaves = compared + len(homes) * (len(homes) / 2 + len(guests)), leaves + 1
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= 4
+    assert near.sum() > 30_000 and (met[near] == 1).all() and met.max() == 1
+    assert leaves > 4 and compared < 0.8 * 1200 * 1200 / 2
