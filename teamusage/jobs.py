@@ -293,14 +293,14 @@ def paperwork_totals(spark: SparkSession, source_dir: str, scope: Scope = Scope(
                      filters: Filters | None = None) -> DataFrame:
     """One row of seven paperwork totals for the selected role, school and team."""
     src, f = _selected(spark, source_dir, scope, filters)
-    return reports.paperwork_totals(paperwork.paperwork_status_monthly(src, scope, f.start, f.end), f)
+    return reports.paperwork_totals(reports.selected_paperwork(src, scope, f), f)
 
 
 def paperwork_totals_by_role(spark: SparkSession, source_dir: str, scope: Scope = Scope(),
                              filters: Filters | None = None) -> DataFrame:
     """The seven paperwork totals for the selected school and team, per role."""
     src, f = _selected(spark, source_dir, scope, filters)
-    return reports.paperwork_totals_by_role(paperwork.paperwork_status_monthly(src, scope, f.start, f.end), f)
+    return reports.paperwork_totals_by_role(reports.selected_paperwork(src, scope, f), f)
 
 
 def filter_options(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:

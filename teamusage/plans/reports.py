@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamusage.operators.aggregates import count_distinct_with_null, grand_total, sum_by
-from teamusage.params import NOTHING, Filters
-from teamusage.plans.paperwork import STATUS_COLUMNS
+from teamusage.params import NOTHING, Filters, Scope
+from teamusage.plans.eligibility import located_batches
+from teamusage.plans.paperwork import STATUS_COLUMNS, forms_in_months, monthly_counts_raw, present_monthly
+from teamusage.sources.tables import SourceTables
 
 
 def filter_equals(df: DataFrame, **values: object) -> DataFrame:
@@ -111,6 +113,18 @@ TOTAL_COLUMNS: tuple[str, ...] = (
 )
 
 
+def selected_paperwork(src: SourceTables, scope: Scope, f: Filters) -> DataFrame:
+    """The monthly paperwork dataset of the selected school, team and months.
+
+    Only forms of the selection's batches are counted, so those of other
+    schools leave before forms are told from their copies.
+    """
+    batches = filter_equals(located_batches(src, "paperwork_form_batch", scope), school=f.school, team=f.team)
+    forms = forms_in_months(src.table("paperwork_form"), f.start, f.end)
+    forms = forms.join(batches, forms["paperwork_form_batch_id"] == batches["batch_id"], "left_semi")
+    return present_monthly(monthly_counts_raw(forms, src, scope), scope)
+
+
 def _paperwork_kept(monthly: DataFrame, f: Filters, with_role: bool) -> DataFrame:
     kept = filter_equals(monthly, school=f.school, team=f.team, role=f.role if with_role else None)
     return filter_dates(kept, f.start, f.end)
