@@ -1,9 +1,12 @@
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import tiktoken
 
-from teamusage.llm.byte_bpe import PATTERN, boundaries, decode, encode, read_ranks, stitch
+from teamusage.llm.byte_bpe import PATTERN, boundaries, bytes_of, decode, encode, encoding, read_ranks, stitch
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -33,3 +36,21 @@ def test_stitched_chunks_have_the_boundaries_of_the_whole_text():
             chunks = [(s, text[s:s + size + 9], boundaries(text[s:s + size + 9])) for s in range(0, len(text), size)]
             ends = boundaries(text)
             assert list(stitch(chunks)) == [text[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def test_quick_pattern_splits_like_the_plain_one():
+    """Made-up strings of all the characters that the alternatives of the pattern tell apart."""
+    rng = random.Random(6)
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
+    for _ in range(20_000):
+        text = "".join(rng.choices(" \n\t\r\u00a0'sdmtlverSL19٣!#é数🙂\u0301", k=rng.randint(1, 12)))
+        assert encoding(RANKS).encode_ordinary(text) == plain.encode_ordinary(text), text
+
+
+def test_ids_without_a_token_fail():
+    tokens = pa.array([b"a", None, b"bc"])
+    assert bytes(bytes_of(np.array([2, 0, 2], np.uint32), tokens)) == b"bcabc"
+    assert bytes(bytes_of(np.array([], np.uint32), tokens)) == b""
+    for unknown in (1, 3):
+        with pytest.raises((KeyError, pa.ArrowIndexError)):
+            bytes_of(np.array([0, unknown], np.uint32), tokens)
