@@ -83,7 +83,7 @@ def test_lines_at_the_least_similarity_are_found(spark):
     assert dropped <= set(copies)
     for size in set(copies.values()):
         found = [doc_id in dropped for doc_id, n in copies.items() if n == size]
-        assert len(found) > 30 and sum(found) >= 0.9 * len(found), (size, sum(found), len(found))
+        assert len(found) > 30 and all(found), (size, sum(found), len(found))
 
 
 @pytest.mark.parametrize("chunk_rows", [links.CHUNK_ROWS, 40])
