@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from teamusage.llm.lm_score import Grams, chances, lm_scores
+from teamusage.llm.lm_score import Grams, chances, lm_scores, packed, unpacked
 from teamusage.llm.ngram_trie import Trie, elias_fano, value_at
 
 
@@ -35,6 +35,18 @@ def test_chances_of_all_symbols_add_up_to_one():
         assert total == pytest.approx(1, abs=1e-9)
 
 
+def test_ngrams_travel_in_few_bytes():
+    """Contexts and last symbols of a text with common and rare words; as plain hashes they take 16 bytes."""
+    stream = np.random.default_rng(5).zipf(1.3, 300_000) % 200_000 + 1
+    for level in (1, 2):
+        grams = Grams(stream.astype(np.uint64), np.array([200_000, 100_000]), level)
+        contexts, lasts = np.diff(grams.contexts, prepend=np.uint64(0)), grams.lasts
+        sent = packed(contexts, np.uint64), packed(lasts)
+        assert sum(map(len, sent)) < 8 * len(lasts)
+        assert np.cumsum(unpacked(sent[0], len(lasts), np.uint64), dtype=np.uint64).tolist() == grams.contexts.tolist()
+        assert unpacked(sent[1], len(lasts)).tolist() == lasts.tolist()
+
+
 def test_model_keeps_rare_ngrams_of_a_large_corpus(spark):
     """What two documents share is known however much other text there is."""
     rng = random.Random(4)
