@@ -34,6 +34,7 @@ STATUS_COLUMNS: tuple[str, ...] = (
     "rejected",
 )
 COUNT_COLUMNS: tuple[str, ...] = ("created",) + STATUS_COLUMNS
+FORMS_A_TASK = 500_000  # located forms whose copies one task collapses
 MONTHLY_KEYS: tuple[str, ...] = ("created_date", "school", "team", "raw_role")
 
 
@@ -111,9 +112,12 @@ def paperwork_form_located(src: SourceTables, scope: Scope = Scope()) -> DataFra
 
     Forms are placed first and copies collapse afterwards, so forms of
     ineligible schools or missing batches never reach the distinct shuffle.
+    Forms stream past the batches unsorted and are then dealt by id to as many
+    tasks as ``FORMS_A_TASK`` asks for, so a task's memory does not grow with the table.
     """
     forms = src.table("paperwork_form")
-    batches = located_batches(src, "paperwork_form_batch", scope)
+    tasks = max(int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions")), forms.count() // FORMS_A_TASK + 1)
+    batches = located_batches(src, "paperwork_form_batch", scope).hint("shuffle_hash")
     return forms.join(batches, forms["paperwork_form_batch_id"] == batches["batch_id"]).select(
         "id",
         "created_at",
@@ -123,7 +127,7 @@ def paperwork_form_located(src: SourceTables, scope: Scope = Scope()) -> DataFra
         "sport_team_id",
         "school",
         "team",
-    ).distinct()
+    ).repartition(tasks, "id").distinct()
 
 
 def paperwork_form_months(src: SourceTables) -> DataFrame:

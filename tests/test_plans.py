@@ -7,7 +7,7 @@ import pytest
 
 from teamusage import jobs
 from teamusage.params import Filters
-from teamusage.plans import reports
+from teamusage.plans import paperwork, reports
 from teamusage.sources.store import materialize
 from tests.conftest import extract
 
@@ -49,3 +49,13 @@ def test_month_range_of_paperwork_totals_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(created_at,2023-02-01" in plan and "< 2024-01-01 00:00:00)" in plan
     monthly = jobs.paperwork_status_monthly(spark, extract("sf0.01"))
     assert report.collect() == reports.paperwork_totals(monthly, picked).collect()
+
+
+def test_located_forms_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    """More forms make more tasks, not larger ones, and none are sorted to meet their batch."""
+    source_dir = extract("sf0.001")
+    n_forms = spark.read.parquet(f"{source_dir}/paperwork_form.parquet").count()
+    monkeypatch.setattr(paperwork, "FORMS_A_TASK", n_forms // 40)
+    located = jobs.paperwork_form_located(spark, source_dir)
+    assert located.rdd.getNumPartitions() >= 40
+    assert "SortMergeJoin" not in plan_text(located)
