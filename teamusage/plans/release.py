@@ -24,16 +24,20 @@ def publish_set(releases: Releases, datasets: dict[str, DataFrame]) -> Draft:
     return draft
 
 
-def _figures(release: Draft, name: str, column: str) -> DataFrame:
-    """Totals of a dataset per day, school, team and measure, in ``column``."""
-    rows = release.read(name)
-    keys = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in GROUP.items()]
-    counts = DATASETS[name]
-    measures = F.array(F.struct(F.lit("rows").alias("measure"), F.lit(1).cast("long").alias("n")),
-                       *[F.struct(F.lit(c).alias("measure"), F.col(c).alias("n")) for c in counts])
-    return rows.select(*keys, F.inline(measures)).groupBy(*GROUP, "measure").agg(F.sum("n").alias("n")).select(
-        F.lit(name).alias("dataset"), *GROUP, "measure",
-        *[(F.col("n") if c == column else F.lit(0)).cast("long").alias(c) for c in ("before", "after")])
+def _changed_in(before: Draft, after: Draft, name: str) -> DataFrame:
+    """The figures of one dataset that differ. Both sets meet as one row per group with all
+    measures side by side; only the differing ones become rows of their own."""
+    sides, measures, found = {"before": before, "after": after}, ("rows", *DATASETS[name]), []
+    for side, release in sides.items():
+        if name in release.names():
+            rows = release.read(name)
+            keys = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in GROUP.items()]
+            found.append(rows.withColumn("rows", F.lit(1)).select(*keys, *[
+                (F.col(m) if s == side else F.lit(0)).cast("long").alias(f"{s}_{m}") for s in sides for m in measures]))
+    sums = reduce(DataFrame.unionByName, found).groupBy(*GROUP).agg(
+        *[F.coalesce(F.sum(f"{s}_{m}"), F.lit(0)).alias(f"{s}_{m}") for s in sides for m in measures])
+    figures = F.array(*[F.struct(F.lit(m).alias("measure"), *[F.col(f"{s}_{m}").alias(s) for s in sides]) for m in measures])
+    return sums.select(F.lit(name).alias("dataset"), *GROUP, F.inline(figures)).where("before <> after")
 
 
 def changed_figures(before: Draft, after: Draft) -> DataFrame:
@@ -42,6 +46,5 @@ def changed_figures(before: Draft, after: Draft) -> DataFrame:
     A dataset without a date or team has null there. Both sets are summed per
     group first, so only totals are compared.
     """
-    totals = [_figures(before, n, "before") for n in before.names()] + [_figures(after, n, "after") for n in after.names()]
-    return reduce(DataFrame.unionByName, totals).groupBy("dataset", *GROUP, "measure").agg(
-        F.sum("before").alias("before"), F.sum("after").alias("after")).where("before <> after")
+    names = sorted({*before.names(), *after.names()})
+    return reduce(DataFrame.unionByName, [_changed_in(before, after, name) for name in names])
