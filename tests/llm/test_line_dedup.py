@@ -1,10 +1,20 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from teamusage.llm import links
-from teamusage.llm.line_dedup import MIN_WORDS, drop_repeated_lines, edits, words_of
+from teamusage.llm.line_dedup import (
+    MIN_WORDS,
+    Lines,
+    drop_repeated_lines,
+    edits,
+    edits_in_place,
+    meeting_keys,
+    partners,
+    words_of,
+)
 
 LONG = "the quick brown fox jumps over the lazy dog near the old stone bridge at noon today"
 
@@ -21,6 +31,43 @@ def test_edits_equal_the_plain_table():
         assert edits(a, b) == row[-1]
 
 
+def test_edits_in_place_are_never_too_few():
+    rng = random.Random(3)
+    for _ in range(300):
+        a, b = (np.array([rng.randrange(3) for _ in range(rng.randint(1, 30))]) for _ in range(2))
+        assert edits_in_place(a, b) >= edits(a.tolist(), b.tolist())
+    line = np.arange(40)
+    assert edits_in_place(line, np.delete(line, [7, 8])) == 2
+    assert edits_in_place(line, np.where(line % 10 == 0, 99, line)) == 4
+
+
+def test_lines_hash_the_same_words_wherever_they_stand(monkeypatch):
+    texts = ["One, two\n\nthree\tFOUR", "", "ΣΑΣ\n谢谢 you", "four\r one two", "\n", "two one\none-two"]
+    for piece in (1 << 18, 3):
+        monkeypatch.setattr("teamusage.llm.line_dedup.PIECE", piece)
+        found = Lines(texts)
+        expected = [(i, n, words_of(line)) for i, text in enumerate(texts)
+                    for n, line in enumerate(text.split("\n")) if words_of(line)]
+        assert list(zip(found.text, found.number, found.size, strict=True)) == [(i, n, len(w)) for i, n, w in expected]
+        for values, of in ((found.line, [tuple(w) for *_, w in expected]), (found.hashes, [w for *_, ws in expected for w in ws])):
+            assert len(dict(zip(of, values, strict=True))) == len(set(values.tolist())) == len(set(zip(of, values.tolist(), strict=True)))
+        assert found.says.tolist() == [2, 2, 1, 2, 3, 2, 2]
+
+
+def test_keys_of_unlike_lines_lead_nowhere():
+    """Made-up lines that share a rare pair of words in different places need no comparison."""
+    rng = np.random.default_rng(4)
+    lines = rng.integers(1, 1 << 60, (200, 40)).astype(np.uint64)
+    lines[::2, 2:4] = lines[1::2, 30:32]
+    lines[1] = np.where(np.arange(40) % 8 == 0, lines[1], lines[0])
+    sizes = np.full(len(lines), 40)
+    owner, keys, before, after = meeting_keys(lines.reshape(-1), sizes, np.full(1 << 10, 8, np.uint8))
+    assert np.bincount(owner).max() <= 17
+    place = (before << 8 | after).astype(np.uint64)
+    met = partners((keys >> np.uint64(32)).astype(np.uint32), owner.astype(np.uint64) << np.uint64(16) | place)[1]
+    assert set(met.tolist()) == {0, 1}
+
+
 def test_first_of_similar_lines_stays(spark):
     edited = LONG.replace("noon", "dawn")
     rows = [
